@@ -174,3 +174,30 @@ def heading_distance_quantiles(spark: SparkSession, folder: str,
     found = F.coalesce(F.col("v"), F.array(*[F.lit(None).cast("double") for _ in quantiles]))
     rows = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("q"), found.alias("value"))
     return agg.select(F.inline(rows), "n").select("q", "value", "n")
+
+
+def ingest_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Established and pending report rows in one table with kind, instance
+    and validity; with ``out`` stored partitioned by instance, invalid rows
+    quarantined beside it."""
+    from linkaudit.operators.ingest import report_table, store_report_table
+    reports, pending = tables(spark, folder, "link_reports", "pending_reports")
+    table = report_table(reports, pending)
+    if out is not None:
+        store_report_table(table, out)
+    return table
+
+
+INGEST_REPORTS_SQL = f"""
+SELECT 'established' AS kind, {SQL_INSTANCE} AS instance, file_name, line_no, source_id, target_id, candidates,
+       decision, target_repo, source_heading, target_heading, reviewer,
+       coalesce(regexp_matches(regexp_replace(source_id, '^[\\s\\x{{85}}\\x{{A0}}]+|[\\s\\x{{85}}\\x{{A0}}]+$', '', 'g'),
+                               '^[0-9]{{18}}$'), false) AS valid
+FROM link_reports
+UNION ALL
+SELECT 'pending', {SQL_INSTANCE}, file_name, line_no, source_id, NULL, NULL, NULL, NULL, source_heading, NULL,
+       NULL,
+       coalesce(regexp_matches(regexp_replace(source_id, '^[\\s\\x{{85}}\\x{{A0}}]+|[\\s\\x{{85}}\\x{{A0}}]+$', '', 'g'),
+                               '^[0-9]{{18}}$'), false)
+FROM pending_reports
+"""

@@ -340,9 +340,9 @@ def lookup_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOOKUP_SHARE_SQL = """
-WITH ids AS (SELECT DISTINCT regexp_replace(replace(list_filter(controlfield, x -> x.tag = '001')[1].value, '(IDREF)', ''),
+WITH ids AS (SELECT DISTINCT regexp_replace(replace(list_filter(controlfield, lambda x: x.tag = '001')[1].value, '(IDREF)', ''),
                     '^[\\s\\x{85}\\x{A0}]+|[\\s\\x{85}\\x{A0}]+$', '', 'g') AS id
-             FROM authority_records WHERE len(list_filter(controlfield, x -> x.tag = '001')) > 0),
+             FROM authority_records WHERE len(list_filter(controlfield, lambda x: x.tag = '001')) > 0),
 l AS (SELECT r.*, ids.id IS NOT NULL AS has_record FROM link_reports r LEFT JOIN ids ON r.target_id = ids.id
       WHERE decision = 'auto' AND target_repo = 'idref' AND source_heading <> '' AND target_heading <> '')
 SELECT count(*) FILTER (WHERE NOT has_record) AS lookups, count(*) AS rows,
@@ -367,9 +367,9 @@ def registry_fetch_list(spark: SparkSession, folder: str, out: str | None = None
 
 
 REGISTRY_FETCH_LIST_SQL = """
-WITH ids AS (SELECT DISTINCT regexp_replace(replace(list_filter(controlfield, x -> x.tag = '001')[1].value, '(IDREF)', ''),
+WITH ids AS (SELECT DISTINCT regexp_replace(replace(list_filter(controlfield, lambda x: x.tag = '001')[1].value, '(IDREF)', ''),
                     '^[\\s\\x{85}\\x{A0}]+|[\\s\\x{85}\\x{A0}]+$', '', 'g') AS id
-             FROM authority_records WHERE len(list_filter(controlfield, x -> x.tag = '001')) > 0),
+             FROM authority_records WHERE len(list_filter(controlfield, lambda x: x.tag = '001')) > 0),
 t AS (SELECT target_id, count(*) AS n_links FROM link_reports
       WHERE decision = 'auto' AND target_repo = 'idref' AND source_heading <> '' AND target_heading <> ''
         AND target_id IS NOT NULL GROUP BY target_id)

@@ -40,12 +40,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress store it there, so that
-    every executor sees it and it survives lost executors.  The setting must
-    be present; callers that run locally (tests) set it themselves.
+    every executor sees it and it survives lost executors.  When the setting
+    is absent, a ``_checkpoints`` folder in the session's warehouse location
+    is used and recorded in the setting.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
