@@ -1,9 +1,11 @@
 """Connected components of the graph that all link sets draw between local
 records and registry targets.
 
-Minimum-label propagation with pointer jumping: every node starts with its
-own name as label; each round a node takes the least label among itself and
-its neighbours, then the label of its label.  Labels only move along edges,
+Minimum-label propagation with hooking and pointer jumping: every node
+starts with its own name as label; each round a node takes the least label
+offered by itself and its neighbours, a node that is some node's label also
+takes the offers made to that node, and then every node takes the label of
+its label.  Labels only move along edges,
 so they stay inside a component, and at the fixed point every node carries
 the least node name of its component.  Rounds are bounded by the graph's
 diameter (pointer jumping shortens chains), each round is a join and a
@@ -13,6 +15,9 @@ the shared checkpoint folder so the lineage stays one round long.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,8 @@ from linkaudit.functions.identifiers import PLACEHOLDER_TARGET, embedded_source_
 from linkaudit.operators.decisions import is_nolink
 from linkaudit.session import checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def link_edges(reports: DataFrame, sure_links: DataFrame, experimental_links: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges between 's:<local id>' and 't:<registry id>'."""
@@ -31,28 +38,79 @@ def link_edges(reports: DataFrame, sure_links: DataFrame, experimental_links: Da
     return edges.select(F.concat(F.lit("s:"), "s").alias("src"), F.concat(F.lit("t:"), "t").alias("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def _propagate(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round.  Every edge (u, v) offers u's label to v and, hooking, to
+    the node that is v's label; each node keeps the least offer; then each
+    node takes the label of its label (pointer jumping).  Offers only travel
+    between nodes of one component, so labels never leave it."""
+    lu = labels.select(F.col("node").alias("u"), F.col("label").alias("lu"))
+    lv = labels.select(F.col("node").alias("v"), F.col("label").alias("lv"))
+    pairs = both.join(lu, both["src"] == lu["u"]).join(lv, both["dst"] == lv["v"])
+    offers = pairs.select(F.col("dst").alias("node"), F.col("lu").alias("label")).unionByName(
+        pairs.select(F.col("lv").alias("node"), F.col("lu").alias("label")))
+    propagated = offers.unionByName(labels.select("node", "label")).groupBy("node") \
+        .agg(F.min("label").alias("label"))
+    hop = propagated.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+    return propagated.join(hop, propagated["label"] == hop["via"], "left").select(
+        "node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
+
+
+class _RoundStore:
+    """Per-round label tables written under the shared checkpoint folder.
+
+    Writing each round as Parquet cuts the lineage after one computation
+    (an RDD checkpoint would compute the round twice).  Rounds older than
+    the previous one are removed as soon as they are no longer read; all of
+    them were made by this run.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark)}/linkaudit/components/{uuid.uuid4().hex}"
+        self.written: list[str] = []
+
+    def save(self, df: DataFrame, name: str, temporary: bool = True) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        if temporary:
+            self.written.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_before(self, keep: int) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.written[:-keep]:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.written = self.written[-keep:]
+
+
+def connected_components(edges: DataFrame, rounds_per_check: int = 1) -> DataFrame:
     """(node, component) for every node of an undirected edge list; the
-    component is the least node name reachable from the node."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    component is the least node name reachable from the node.
+
+    Labels only decrease, so when ``rounds_per_check`` rounds in a row leave
+    every label unchanged the labels are final.  Each check reads the stored
+    labels of the round, which also cuts the lineage.
+    """
+    store = _RoundStore(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")).checkpoint()
-    rounds = 0
+    both = store.save(both, "edges", temporary=False)
+    labels = store.save(both.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.col("src"), F.min("dst")).alias("label")), "labels-0")
+    checks = 0
     while True:
-        rounds += 1
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label"))
-        propagated = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        hop = propagated.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        jumped = propagated.join(hop, propagated["label"] == hop["via"], "left").select(
-            "node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
-        jumped = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        checks += 1
+        nxt = labels
+        for _ in range(rounds_per_check):
+            nxt = _propagate(both, nxt)
+        old = labels.select(F.col("node").alias("n_old"), F.col("label").alias("old"))
+        nxt = store.save(nxt.join(old, nxt["node"] == old["n_old"]).select("node", "label", "old"),
+                         f"labels-{checks}")
+        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt.select("node", "label")
+        store.drop_before(keep=1)
+        log.info("connected components: check %d, labels changed: %s", checks, bool(changed))
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
