@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import PLACEHOLDER_TARGET, embedded_source_id, strip_space
 from linkaudit.operators.decisions import is_nolink
+from linkaudit.operators.joins import hot_keys, salted_lookup
 from linkaudit.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -38,20 +39,24 @@ def link_edges(reports: DataFrame, sure_links: DataFrame, experimental_links: Da
     return edges.select(F.concat(F.lit("s:"), "s").alias("src"), F.concat(F.lit("t:"), "t").alias("dst")).distinct()
 
 
-def _propagate(both: DataFrame, labels: DataFrame) -> DataFrame:
+def _propagate(both: DataFrame, labels: DataFrame, hot_nodes: DataFrame) -> DataFrame:
     """One round.  Every edge (u, v) offers u's label to v and, hooking, to
     the node that is v's label; each node keeps the least offer; then each
     node takes the label of its label (pointer jumping).  Offers only travel
-    between nodes of one component, so labels never leave it."""
+    between nodes of one component, so labels never leave it.
+
+    Hub nodes (``hot_nodes``, counted once on the edges) and the label of a
+    large component are hot join keys; the lookups split them over tasks."""
     lu = labels.select(F.col("node").alias("u"), F.col("label").alias("lu"))
     lv = labels.select(F.col("node").alias("v"), F.col("label").alias("lv"))
-    pairs = both.join(lu, both["src"] == lu["u"]).join(lv, both["dst"] == lv["v"])
+    pairs = salted_lookup(both, lu, "src", "u", "inner", hot_nodes)
+    pairs = salted_lookup(pairs, lv, "dst", "v", "inner", hot_nodes)
     offers = pairs.select(F.col("dst").alias("node"), F.col("lu").alias("label")).unionByName(
         pairs.select(F.col("lv").alias("node"), F.col("lu").alias("label")))
     propagated = offers.unionByName(labels.select("node", "label")).groupBy("node") \
         .agg(F.min("label").alias("label"))
     hop = propagated.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-    return propagated.join(hop, propagated["label"] == hop["via"], "left").select(
+    return salted_lookup(propagated, hop, "label", "via", "left").select(
         "node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
 
 
@@ -96,6 +101,7 @@ def connected_components(edges: DataFrame, rounds_per_check: int = 1) -> DataFra
     store = _RoundStore(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = store.save(both, "edges", temporary=False)
+    hot_nodes = store.save(hot_keys(both, "src"), "hot-nodes", temporary=False)
     labels = store.save(both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("src"), F.min("dst")).alias("label")), "labels-0")
     checks = 0
@@ -103,7 +109,7 @@ def connected_components(edges: DataFrame, rounds_per_check: int = 1) -> DataFra
         checks += 1
         nxt = labels
         for _ in range(rounds_per_check):
-            nxt = _propagate(both, nxt)
+            nxt = _propagate(both, nxt, hot_nodes)
         old = labels.select(F.col("node").alias("n_old"), F.col("label").alias("old"))
         nxt = store.save(nxt.join(old, nxt["node"] == old["n_old"]).select("node", "label", "old"),
                          f"labels-{checks}")
@@ -119,5 +125,5 @@ def connected_components(edges: DataFrame, rounds_per_check: int = 1) -> DataFra
 def link_components(reports: DataFrame, sure_links: DataFrame, experimental_links: DataFrame) -> DataFrame:
     """(node, component, size) for every node of the link graph."""
     comps = connected_components(link_edges(reports, sure_links, experimental_links))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component").select("node", "component", "size")
+    sizes = comps.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("size"))
+    return salted_lookup(comps, sizes, "component", "c", "inner").select("node", "component", "size")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions import marc as M
 from linkaudit.operators.dedup import first_non_null_per_key, first_per_key
+from linkaudit.operators.joins import hot_keys, salted_lookup
 
 PERSON_CODES = ("a", "b", "c", "d")
 CORPORATE_FIELDS = (("110", "a"), ("110", "b"), ("110", "g"), ("111", "a"), ("111", "c"), ("111", "d"),
@@ -115,26 +116,27 @@ def local_extract(collapsed: DataFrame) -> DataFrame:
         *[c for c in _meeting_lists(F.coalesce(packed, F.lit("")))])
 
 
-def left_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+def left_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                hot: DataFrame | None = None) -> DataFrame:
     """Left join of facts to a dimension unique on ``dim_key``.
 
-    Rows whose key is null can never match; they bypass the join and are
-    added back with null dimension columns, so they cannot pile up in the
-    single shuffle partition that null keys hash to.  A hot non-null key is
-    split by adaptive execution's skew-join handling.
+    A key holding a large share of the facts (a catch-all registry target)
+    is split over several tasks and rows with a null key are spread out, by
+    ``joins.salted_lookup``; the result is that of a plain left join.
+    ``hot`` optionally gives the hot keys, counted on the base rows.
     """
-    key = F.col(fact_key)
-    matched = facts.where(key.isNotNull()).join(dim, key == dim[dim_key], "left")
-    missing = facts.where(key.isNull())
-    return matched.unionByName(missing, allowMissingColumns=True)
+    return salted_lookup(facts, dim, fact_key, dim_key, "left", hot)
 
 
-def attach_records(links: DataFrame, registry: DataFrame, local: DataFrame) -> DataFrame:
+def attach_records(links: DataFrame, registry: DataFrame, local: DataFrame,
+                   hot_targets: DataFrame | None = None) -> DataFrame:
     """Links with their deduplicated registry record (prefix ``t_``) and
-    collapsed local record (prefix ``l_``); misses leave nulls."""
+    collapsed local record (prefix ``l_``); misses leave nulls.  Hot targets
+    and sources are counted on ``links`` (``hot_targets`` may be given)."""
     reg = registry.select(*[F.col(c).alias(f"t_{c}") for c in registry.columns])
     loc = local.select(*[F.col(c).alias(f"l_{c}") for c in local.columns])
-    out = left_lookup(links, reg, "target_id", "t_id")
-    out = left_lookup(out, loc, "source_id", "l_id")
+    hot_targets = hot_targets if hot_targets is not None else hot_keys(links, "target_id")
+    out = left_lookup(links, reg, "target_id", "t_id", hot_targets)
+    out = left_lookup(out, loc, "source_id", "l_id", hot_keys(links, "source_id"))
     return out.withColumns({"has_target_record": F.col("t_id").isNotNull(),
                             "has_local_record": F.col("l_id").isNotNull()})

@@ -11,6 +11,7 @@ from linkaudit.functions.identifiers import instance_of
 from linkaudit.functions.marc import json_has_tag
 from linkaudit.functions.rates import percent_whole
 from linkaudit.functions.text import DISTANCE_LIMIT, min_pair_distance, numbers_overlap
+from linkaudit.operators.joins import hot_keys
 from linkaudit.operators import records as RC
 from linkaudit.operators import rules as RU
 from linkaudit.operators.decisions import AUTO, in_scope
@@ -113,9 +114,11 @@ def attached_links(spark: SparkSession, folder: str, decisions=(AUTO,),
     reports, records, local, responses = tables(
         spark, folder, "link_reports", "authority_records", "local_records", "registry_responses")
     links = reports.where(in_scope(decisions))
-    out = RC.attach_records(links, _registry(records), RC.local_extract(RC.collapse_local_records(local)))
+    hot_targets = hot_keys(links, "target_id")
+    out = RC.attach_records(links, _registry(records), RC.local_extract(RC.collapse_local_records(local)),
+                            hot_targets)
     if with_responses:
-        out = RC.left_lookup(out, _responses(responses), "target_id", "r_target")
+        out = RC.left_lookup(out, _responses(responses), "target_id", "r_target", hot_targets)
     return out
 
 

@@ -24,6 +24,7 @@ from linkaudit.operators import current as CU
 from linkaudit.operators import records as RC
 from linkaudit.operators import rules as RU
 from linkaudit.operators.decisions import auto_links, in_scope
+from linkaudit.operators.joins import hot_keys
 from linkaudit.operators.links import sure_link_set
 from linkaudit.operators.progress import _progress_columns
 from linkaudit.session import checkpoint_dir
@@ -127,19 +128,30 @@ def stream_current_decisions(spark: SparkSession, folder: str, store: str | None
 def stream_validate_links(spark: SparkSession, folder: str, out: str | None = None,
                           settings: RU.RuleSettings = RU.RuleSettings()) -> DataFrame:
     """Automatic links validated as report files arrive, against fixed
-    registry records, local records and registry answers; annotated rows are
-    appended to a table with exactly-once file output."""
+    registry records, local records and registry answers.
+
+    Each micro-batch runs the batch validation plan (with hot targets split
+    over tasks, see ``operators.joins``) and is written under its own batch
+    id, replacing what a replayed batch wrote before, so output is exactly
+    once.
+    """
     from linkaudit.plans.validation import _responses
     state = _state_folder(spark, "validate", folder, out or "")
     out = out or f"{state}/result"
     records = read_table(spark, folder, "authority_records")
     local = read_table(spark, folder, "local_records")
-    responses = read_table(spark, folder, "registry_responses")
+    registry = RC.dedup_registry(RC.registry_extract(records))
+    local_recs = RC.local_extract(RC.collapse_local_records(local))
+    answers = _responses(read_table(spark, folder, "registry_responses"))
+    columns = ["file_name", "line_no", "source_id", "target_id", "verdict", "distance", "score", "findings"]
+
+    def validate_batch(batch: DataFrame, batch_id: int) -> None:
+        hot_targets = hot_keys(batch, "target_id")
+        attached = RC.attach_records(batch, registry, local_recs, hot_targets)
+        attached = RC.left_lookup(attached, answers, "target_id", "r_target", hot_targets)
+        checked = RU.apply_rules(attached, settings).select(*columns)
+        checked.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
     links = _stream(spark, folder, "link_reports").where(in_scope())
-    attached = RC.attach_records(links, RC.dedup_registry(RC.registry_extract(records)),
-                                 RC.local_extract(RC.collapse_local_records(local)))
-    attached = RC.left_lookup(attached, _responses(responses), "target_id", "r_target")
-    checked = RU.apply_rules(attached, settings).select(
-        "file_name", "line_no", "source_id", "target_id", "verdict", "distance", "score", "findings")
-    _run(checked.writeStream.outputMode("append").format("parquet").option("path", out), f"{state}/checkpoint")
-    return spark.read.parquet(out)
+    _run(links.writeStream.foreachBatch(validate_batch), f"{state}/checkpoint")
+    return spark.read.parquet(out).select(*columns)
