@@ -39,25 +39,32 @@ def link_edges(reports: DataFrame, sure_links: DataFrame, experimental_links: Da
     return edges.select(F.concat(F.lit("s:"), "s").alias("src"), F.concat(F.lit("t:"), "t").alias("dst")).distinct()
 
 
-def _propagate(both: DataFrame, labels: DataFrame, hot_nodes: DataFrame) -> DataFrame:
-    """One round.  Every edge (u, v) offers u's label to v and, hooking, to
-    the node that is v's label; each node keeps the least offer; then each
-    node takes the label of its label (pointer jumping).  Offers only travel
-    between nodes of one component, so labels never leave it.
-
-    Hub nodes (``hot_nodes``, counted once on the edges) and the label of a
-    large component are hot join keys; the lookups split them over tasks."""
+def _hook(both: DataFrame, labels: DataFrame, hot_nodes: DataFrame) -> DataFrame:
+    """First half of a round: every edge (u, v) offers u's label to v and,
+    hooking, to the node that is v's label; each node keeps the least offer
+    (its own label included) and also carries its label before the round as
+    ``old``.  Offers only travel between nodes of one component, so labels
+    never leave it.  Hub nodes (``hot_nodes``, counted once on the edges) are
+    split over tasks by the lookups."""
     lu = labels.select(F.col("node").alias("u"), F.col("label").alias("lu"))
     lv = labels.select(F.col("node").alias("v"), F.col("label").alias("lv"))
     pairs = salted_lookup(both, lu, "src", "u", "inner", hot_nodes)
     pairs = salted_lookup(pairs, lv, "dst", "v", "inner", hot_nodes)
-    offers = pairs.select(F.col("dst").alias("node"), F.col("lu").alias("label")).unionByName(
-        pairs.select(F.col("lv").alias("node"), F.col("lu").alias("label")))
-    propagated = offers.unionByName(labels.select("node", "label")).groupBy("node") \
-        .agg(F.min("label").alias("label"))
-    hop = propagated.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-    return salted_lookup(propagated, hop, "label", "via", "left").select(
-        "node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
+    offer = F.explode(F.array(
+        F.struct(F.col("dst").alias("node"), F.col("lu").alias("label"), F.lit(None).cast("string").alias("old")),
+        F.struct(F.col("lv").alias("node"), F.col("lu").alias("label"), F.lit(None).cast("string").alias("old"))))
+    offers = pairs.select(offer.alias("o")).select("o.*")
+    own = labels.select("node", "label", F.col("label").alias("old"))
+    return offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+
+
+def _jump(hooked: DataFrame) -> DataFrame:
+    """Second half of a round (pointer jumping): every node takes the label
+    of its label.  The label of a large component is a hot key, split over
+    tasks by the lookup."""
+    hop = hooked.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+    return salted_lookup(hooked, hop, "label", "via", "left").select(
+        "node", F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
 
 
 class _RoundStore:
@@ -90,13 +97,14 @@ class _RoundStore:
         self.written = self.written[-keep:]
 
 
-def connected_components(edges: DataFrame, rounds_per_check: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list; the
     component is the least node name reachable from the node.
 
-    Labels only decrease, so when ``rounds_per_check`` rounds in a row leave
-    every label unchanged the labels are final.  Each check reads the stored
-    labels of the round, which also cuts the lineage.
+    Labels only decrease, so when a round leaves every label unchanged, the
+    labels agree along every edge and are final.  Both halves of a round are
+    stored, which cuts the lineage and lets the hot-label count and the
+    pointer jump read the hooked labels without computing them again.
     """
     store = _RoundStore(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -107,16 +115,12 @@ def connected_components(edges: DataFrame, rounds_per_check: int = 1) -> DataFra
     checks = 0
     while True:
         checks += 1
-        nxt = labels
-        for _ in range(rounds_per_check):
-            nxt = _propagate(both, nxt, hot_nodes)
-        old = labels.select(F.col("node").alias("n_old"), F.col("label").alias("old"))
-        nxt = store.save(nxt.join(old, nxt["node"] == old["n_old"]).select("node", "label", "old"),
-                         f"labels-{checks}")
+        hooked = store.save(_hook(both, labels, hot_nodes), f"hooked-{checks}")
+        nxt = store.save(_jump(hooked), f"labels-{checks}")
         changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
         labels = nxt.select("node", "label")
         store.drop_before(keep=1)
-        log.info("connected components: check %d, labels changed: %s", checks, bool(changed))
+        log.info("connected components: round %d, labels changed: %s", checks, bool(changed))
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

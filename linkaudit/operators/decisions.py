@@ -64,9 +64,11 @@ def nolinks_to_review(reports: DataFrame) -> DataFrame:
 
 def in_scope(decisions: Iterable[str] = (AUTO,), repo: str = REGISTRY_REPO) -> Column:
     """Whether the link checks apply: a chosen decision pointing into the
-    registry.  Never null."""
-    return F.coalesce(F.col("decision").isin(list(decisions)) & (F.col("target_repo") == repo),
-                      F.lit(False))
+    registry.  Never null, and written as plain conjuncts (null checks,
+    ``IN`` and equality) so that a filter on it reaches the Parquet scan."""
+    decision, target_repo = F.col("decision"), F.col("target_repo")
+    return (decision.isNotNull() & target_repo.isNotNull()
+            & decision.isin(list(decisions)) & (target_repo == repo))
 
 
 def validation_scope(reports: DataFrame, decisions: Iterable[str] = (AUTO,),
