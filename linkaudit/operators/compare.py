@@ -5,7 +5,8 @@ or ``non_auto``) and pending rows (``pending``).  The partner side stacks its
 links (``link``) and refusals (``nolink``).  A single left join on the source
 id pairs every partner row with every matcher row of the same non-null source
 (repeats multiply), and a partner row without any pair is kept once as
-``absent``.  Each pair then falls into one cell of the matrix below; the
+``absent``.  A source holding a large share of the matcher rows is split
+over tasks (see ``operators.joins``).  Each pair then falls into one cell of the matrix below; the
 benchmark buckets are filters on that one result.
 
 ======================  =========================  =====================
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.rates import percent_one_decimal
 from linkaudit.operators.decisions import decision_class
+from linkaudit.operators.joins import salted_lookup
 
 REPORT_CLASSES = ("auto_link", "auto_nolink", "non_auto")
 
@@ -83,8 +85,9 @@ def pair(partner: DataFrame, matcher: DataFrame, keep_absent: bool = True) -> Da
     matcher ``absent``.  ``answer`` is 'same_target', 'other_target' or
     'nolink' from the partner's side of the pair.
     """
-    how = "left" if keep_absent else "inner"
-    joined = partner.join(matcher, partner["partner_source"] == matcher["source_id"], how)
+    how = "right" if keep_absent else "inner"
+    joined = salted_lookup(matcher, partner, "source_id", "partner_source", how).select(
+        *partner.columns, *matcher.columns)
     answer = (F.when(F.col("partner") == "nolink", F.lit("nolink"))
               .when(F.col("matcher").isin(list(REPORT_CLASSES)) & same_target(), F.lit("same_target"))
               .otherwise(F.lit("other_target")))

@@ -16,9 +16,9 @@ nodes.  A plain shuffle join sends every row of such a key to one task.
    salt 0.  Rows with a null key can never match; their salt comes from the
    row hash as well, so they spread over tasks rather than pile up in the one
    partition that null keys hash to.
-3. The dimension, unique on its key, is repeated once per salt of each hot
-   key (at most ``rows / rows_per_split`` extra rows in total) and joined on
-   (key, salt).
+3. The other side, usually a dimension unique on its key, is repeated once
+   per salt of each hot key (for a unique dimension at most
+   ``rows / rows_per_split`` extra rows in total) and joined on (key, salt).
 
 Every fact row meets exactly the dimension rows of its key, so results equal
 those of a plain join; only the work is spread.  Settings come from the
@@ -68,17 +68,25 @@ def hot_keys(df: DataFrame, key: str, rows_per_split: int | None = None,
 
 def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
                   hot: DataFrame | None = None) -> DataFrame:
-    """Join ``facts`` to ``dim`` (unique on ``dim_key``) on
-    ``facts[fact_key] == dim[dim_key]``, with hot keys split over several
-    tasks.  ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'; the
-    result has the columns a plain join of that kind would have.
+    """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``, with
+    the hot keys of ``facts`` split over several tasks.
+
+    ``dim`` is usually unique on its key, but need not be: every fact row
+    meets each ``dim`` row of its key exactly once (in the fact row's salt),
+    so repeats multiply as in a plain join.  ``how`` is 'left', 'inner',
+    'left_semi', 'left_anti' or 'right'.  For 'right' (every ``dim`` row
+    kept), the copies of a ``dim`` row that meet no fact row in their salt
+    are dropped when the key is hot: a hot key always has fact rows, so the
+    row is paired elsewhere.  ``dim`` rows with a null key are spread over
+    tasks by a row hash, like null-key fact rows.  The result has the
+    columns a plain join of that kind would have.
 
     ``hot`` is the result of ``hot_keys`` for this key.  When ``facts`` is
     itself the output of joins, pass the hot table of the base rows (the same
     keys with the same counts), so that the joins are not run twice just to
     count keys.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
+    if how not in ("left", "inner", "left_semi", "left_anti", "right"):
         raise ValueError(f"unsupported join kind {how!r}")
     hot = F.broadcast(hot if hot is not None else hot_keys(facts, fact_key))
     row_hash = F.xxhash64(*_hashable(facts))
@@ -87,8 +95,15 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
             .when(F.col("_salts").isNull(), F.lit(0))
             .otherwise(F.pmod(row_hash, F.col("_salts").cast("long"))))
     salted = salted.withColumn("_fact_salt", salt.cast("int")).drop("_hot_key", "_salts")
+    dim_hash = F.xxhash64(*_hashable(dim))
+    copies = (F.when(F.col(dim_key).isNull(), F.array(F.pmod(dim_hash, F.lit(NULL_KEY_SALTS)).cast("int")))
+              .otherwise(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
     spread = (dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
-              .withColumn("_dim_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+              .withColumn("_dim_salt", F.explode(copies))
+              .withColumn("_dim_hot", F.col("_salts").isNotNull())
               .drop("_hot_key", "_salts"))
     cond = (salted[fact_key] == spread[dim_key]) & (salted["_fact_salt"] == spread["_dim_salt"])
-    return salted.join(spread, cond, how).drop("_fact_salt", "_dim_salt")
+    joined = salted.join(spread, cond, how)
+    if how == "right":
+        joined = joined.where(~(F.col("_dim_hot") & F.col("_fact_salt").isNull()))
+    return joined.drop("_fact_salt", "_dim_salt", "_dim_hot")

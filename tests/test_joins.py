@@ -37,7 +37,21 @@ def test_hot_keys_are_bounded_and_sized(spark, tiny_splits):
     assert got == {"hot": 16}          # 400 rows / 25 per split; 'warm' is beyond the one-key bound
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def _repeating_dim(spark):
+    return spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("warm", "W"), ("cold", "C1"), ("cold", "C1"),
+                                  ("lonely", "L"), (None, "N1"), (None, "N2")], "dk string, value string")
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti", "right"])
+def test_salted_equals_plain_join_with_repeating_keys(spark, tiny_splits, how):
+    facts, dim = _facts(spark), _repeating_dim(spark)
+    plain = facts.join(dim, facts["k"] == dim["dk"], how)
+    salted = salted_lookup(facts, dim, "k", "dk", how)
+    assert salted.columns == plain.columns
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti", "right"])
 def test_salted_equals_plain_join(spark, tiny_splits, how):
     facts, dim = _facts(spark), _dim(spark)
     plain = facts.join(dim, facts["k"] == dim["dk"], how)
