@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from linkaudit.operators import doubt as DO
 from linkaudit.operators.decisions import auto_links
 from linkaudit.plans.common import tables
 from linkaudit.plans.validation import checked_links
+from linkaudit.session import checkpoint_dir
 
 
 def link_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +30,12 @@ def learned_link_doubt(spark: SparkSession, folder: str, reg: float = 0.01) -> D
     reports, review = tables(spark, folder, "link_reports", "review_decisions")
     features = DO.link_features(checked_links(spark, folder)).where(F.col("candidates").isNull()
                                                                     | (F.col("candidates") != "0"))
+    # Training and scoring both read the features: store them once in the
+    # shared checkpoint folder rather than validating every link twice.
+    stored = f"{checkpoint_dir(spark)}/linkaudit/doubt/{uuid.uuid4().hex}/features"
+    features.select("file_name", "line_no", "source_id", "target_id", "verdict", *DO.FEATURES) \
+        .write.parquet(stored)
+    features = spark.read.parquet(stored)
     labels = DO.review_labels(auto_links(reports), review)
     train = DO.training_set(features, labels)
     model = DO.fit_doubt_model(train, reg)

@@ -85,3 +85,13 @@ def test_components_with_split_hub(spark, tiny_splits):
     assert {got[f"s:{i:03d}"] for i in range(80)} == {"s:000"} and got["t:hub"] == "s:000"
     assert got["s:900"] == got["s:901"] == got["t:a"] == got["t:b"] == "s:900"
     assert got["s:950"] == got["t:z"] == "s:950"
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti", "right"])
+def test_join_without_hot_keys_equals_plain_join(spark, how):
+    facts, dim = _facts(spark), _repeating_dim(spark)
+    assert hot_keys(facts, "k").isEmpty()
+    plain = facts.join(dim, facts["k"] == dim["dk"], how)
+    salted = salted_lookup(facts, dim, "k", "dk", how)
+    assert salted.columns == plain.columns
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
