@@ -60,11 +60,12 @@ def review_rates(pairs: DataFrame, review: DataFrame) -> DataFrame:
     nolinks = split_review_set(review).agg(F.count_if(F.col("part") == "nolink").alias("nolinks"),
                                            F.lit(0).alias("k"))
     both = pair_counts.join(nolinks, "k")
-    rows = F.array(
-        F.struct(F.lit("confirmed").alias("metric"), F.col("confirmed").alias("n"),
-                 (F.col("confirmed") + F.col("divergent")).alias("base")),
-        F.struct(F.lit("divergent"), F.col("divergent"), F.col("confirmed") + F.col("divergent")),
-        F.struct(F.lit("nolink_contradicted"), F.col("contradicted"), F.col("nolinks")))
+    def row(metric: str, n, base):
+        return F.struct(F.lit(metric).alias("metric"), n.alias("n"), base.alias("base"))
+
+    links = F.col("confirmed") + F.col("divergent")
+    rows = F.array(row("confirmed", F.col("confirmed"), links), row("divergent", F.col("divergent"), links),
+                   row("nolink_contradicted", F.col("contradicted"), F.col("nolinks")))
     return both.select(F.inline(rows)).withColumn("pct", percent_one_decimal("n", "base"))
 
 

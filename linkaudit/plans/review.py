@@ -70,7 +70,6 @@ def review_against_auto(spark: SparkSession, folder: str, out: str | None = None
 
 
 def _write_review(result: DataFrame, rates: DataFrame, out: str) -> None:
-    result = result.persist()
     sinks.write_categories(result, f"{out}/buckets", [R.CONFIRMED, R.DIVERGENT, R.CONTRADICTED], "bucket")
     rates.write.mode("overwrite").option("header", True).csv(f"{out}/rates")
 

@@ -314,8 +314,8 @@ def validate_links(spark: SparkSession, folder: str, out: str | None = None,
     annotated = annotate_report(spark, folder, settings).select(
         *reports.columns, "in_scope", "verdict", "distance", "score", "findings", "trace")
     if out is not None:
-        annotated = annotated.persist()
         annotated.write.mode("overwrite").parquet(f"{out}/annotated")
+        annotated = spark.read.parquet(f"{out}/annotated")
         rows = annotated.where(F.col("in_scope")).select(
             F.explode(RU.suspect_categories()).alias("category"), *_KEY, "source_id", "target_id", "verdict")
         sinks.write_categories(rows, f"{out}/suspects", RU.SUSPECT_CATEGORIES)

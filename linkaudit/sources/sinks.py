@@ -3,11 +3,14 @@ stored tables reused across runs."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkaudit.session import checkpoint_dir
+
 CSV_OPTIONS = {
     "header": "true", "escape": '"', "emptyValue": "", "nullValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
@@ -45,9 +48,22 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet")
 
 def write_categories(rows: DataFrame, path: str, categories: Iterable[str],
                      column: str = "category") -> None:
-    """One table per category, every category written even when empty."""
+    """One table per category (``path/<category>``), every category written
+    even when empty.
+
+    The rows are computed once: they are first stored under the shared
+    checkpoint folder, partitioned by category, and each category table is
+    copied from its own partition.  The staging folder is removed at the end.
+    """
+    spark = rows.sparkSession
+    staging = f"{checkpoint_dir(spark)}/linkaudit/categories/{uuid.uuid4().hex}"
+    rows.write.partitionBy(column).parquet(staging)
+    stored = spark.read.schema(rows.schema).parquet(staging)
     for cat in categories:
-        rows.where(F.col(column) == cat).drop(column).write.mode("overwrite").parquet(f"{path}/{cat}")
+        stored.where(F.col(column) == cat).drop(column).write.mode("overwrite").parquet(f"{path}/{cat}")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(staging)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
