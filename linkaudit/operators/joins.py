@@ -28,7 +28,7 @@ cluster can size them to its executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,21 +66,6 @@ def hot_keys(df: DataFrame, key: str, rows_per_split: int | None = None,
             .select("_hot_key", F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_salts")))
 
 
-def _null_salt(df: DataFrame, key: str) -> Column:
-    """0 for rows with a key; a row-hash salt for rows without one."""
-    return F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*_hashable(df)), F.lit(NULL_KEY_SALTS))) \
-        .otherwise(F.lit(0)).cast("int")
-
-
-def _null_spread_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str) -> DataFrame:
-    """The join when no key is hot: on (key, salt), where only rows with a
-    null key get a nonzero salt, so that they spread over tasks."""
-    left = facts.withColumn("_fact_salt", _null_salt(facts, fact_key))
-    right = dim.withColumn("_dim_salt", _null_salt(dim, dim_key))
-    cond = (left[fact_key] == right[dim_key]) & (left["_fact_salt"] == right["_dim_salt"])
-    return left.join(right, cond, how).drop("_fact_salt", "_dim_salt")
-
-
 def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
                   hot: DataFrame | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``, with
@@ -96,8 +81,9 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     tasks by a row hash, like null-key fact rows.  The result has the
     columns a plain join of that kind would have.
 
-    When no key is hot (checked on the bounded hot table), the join runs on
-    (key, salt) with salts only for null keys, and nothing is copied.
+    The hot table is computed inside the query, as a broadcast that runs
+    alongside the other scans; when it is empty every key has salt 0 and
+    nothing is copied.
 
     ``hot`` is the result of ``hot_keys`` for this key.  When ``facts`` is
     itself the output of joins, pass the hot table of the base rows (the same
@@ -106,10 +92,7 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     if how not in ("left", "inner", "left_semi", "left_anti", "right"):
         raise ValueError(f"unsupported join kind {how!r}")
-    hot = hot if hot is not None else hot_keys(facts, fact_key)
-    if hot.isEmpty():
-        return _null_spread_join(facts, dim, fact_key, dim_key, how)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot if hot is not None else hot_keys(facts, fact_key))
     row_hash = F.xxhash64(*_hashable(facts))
     salted = facts.join(hot, F.col(fact_key) == hot["_hot_key"], "left")
     salt = (F.when(F.col(fact_key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
