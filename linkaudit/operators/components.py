@@ -1,30 +1,22 @@
 """Connected components of the graph that all link sets draw between local
 records and registry targets.
 
-Minimum-label propagation with hooking and pointer jumping: every node
-starts with its own name as label; each round a node takes the least label
-offered by itself and its neighbours, a node that is some node's label also
-takes the offers made to that node, and then every node takes the label of
-its label.  Labels only move along edges,
-so they stay inside a component, and at the fixed point every node carries
-the least node name of its component.  Rounds are bounded by the graph's
-diameter (pointer jumping shortens chains), each round is a join and a
-grouped ``min`` that combines map-side, and the labels are checkpointed to
-the shared checkpoint folder so the lineage stays one round long.
+Contraction: every round each node is merged into the neighbour that comes
+first in a pseudo-random order, edges are drawn anew between the merged nodes,
+and loops and repeats are dropped.  The number of nodes falls by a constant
+factor a round whatever the shape of the graph, so later rounds are cheap.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import PLACEHOLDER_TARGET, embedded_source_id, strip_space
 from linkaudit.operators.decisions import is_nolink
-from linkaudit.operators.joins import hot_keys, salted_lookup
-from linkaudit.session import checkpoint_dir
+from linkaudit.sources.stored import StoredTables
 
 log = logging.getLogger(__name__)
 
@@ -39,95 +31,55 @@ def link_edges(reports: DataFrame, sure_links: DataFrame, experimental_links: Da
     return edges.select(F.concat(F.lit("s:"), "s").alias("src"), F.concat(F.lit("t:"), "t").alias("dst")).distinct()
 
 
-def _hook(both: DataFrame, labels: DataFrame, hot_nodes: DataFrame) -> DataFrame:
-    """First half of a round: every edge (u, v) offers u's label to v and,
-    hooking, to the node that is v's label; each node keeps the least offer
-    (its own label included) and also carries its label before the round as
-    ``old``.  Offers only travel between nodes of one component, so labels
-    never leave it.  Hub nodes (``hot_nodes``, counted once on the edges) are
-    split over tasks by the lookups."""
-    lu = labels.select(F.col("node").alias("u"), F.col("label").alias("lu"))
-    lv = labels.select(F.col("node").alias("v"), F.col("label").alias("lv"))
-    pairs = salted_lookup(both, lu, "src", "u", "inner", hot_nodes)
-    pairs = salted_lookup(pairs, lv, "dst", "v", "inner", hot_nodes)
-    offer = F.explode(F.array(
-        F.struct(F.col("dst").alias("node"), F.col("lu").alias("label"), F.lit(None).cast("string").alias("old")),
-        F.struct(F.col("lv").alias("node"), F.col("lu").alias("label"), F.lit(None).cast("string").alias("old"))))
-    offers = pairs.select(offer.alias("o")).select("o.*")
-    own = labels.select("node", "label", F.col("label").alias("old"))
-    return offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-
-
-def _jump(hooked: DataFrame) -> DataFrame:
-    """Second half of a round (pointer jumping): every node takes the label
-    of its label.  The label of a large component is a hot key, split over
-    tasks by the lookup."""
-    hop = hooked.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-    return salted_lookup(hooked, hop, "label", "via", "left").select(
-        "node", F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
-
-
-class _RoundStore:
-    """Per-round label tables written under the shared checkpoint folder.
-
-    Writing each round as Parquet cuts the lineage after one computation
-    (an RDD checkpoint would compute the round twice).  Rounds older than
-    the previous one are removed as soon as they are no longer read; all of
-    them were made by this run.
-    """
-
-    def __init__(self, spark):
-        self.spark = spark
-        self.root = f"{checkpoint_dir(spark)}/linkaudit/components/{uuid.uuid4().hex}"
-        self.written: list[str] = []
+def _neighbour_labels(edges: DataFrame) -> DataFrame:
+    """(node, label): for every node the one of itself and its neighbours
+    that comes first in a pseudo-random order."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    rank = lambda c: F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("node"))
+    first = both.groupBy("src").agg(F.min(rank("dst")).alias("best"))
+    return first.select(F.col("src").alias("node"), F.least(rank("src"), "best")["node"].alias("label"))
 
-    def save(self, df: DataFrame, name: str, temporary: bool = True) -> DataFrame:
-        path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        if temporary:
-            self.written.append(path)
-        return self.spark.read.parquet(path)
 
-    def drop_before(self, keep: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for path in self.written[:-keep]:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
-        self.written = self.written[-keep:]
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Edges between the labels of their ends, without loops and repeats."""
+    for end in ("src", "dst"):
+        edges = edges.join(labels.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
+    return edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of an undirected edge list; the
-    component is the least node name reachable from the node.
+    """(node, component) for every node of an undirected edge list of columns
+    ``src`` and ``dst``; the component is the least node reachable.
 
-    Labels only decrease, so when a round leaves every label unchanged, the
-    labels agree along every edge and are final.  Both halves of a round are
-    stored, which cuts the lineage and lets the hot-label count and the
-    pointer jump read the hooked labels without computing them again.
+    Every round merges each node into a neighbour, so the edge list shrinks
+    until no edge is left; the labels of the rounds are then chained.  An edge
+    from a node to itself only lists the node.  Null ends are ignored.
     """
-    store = _RoundStore(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = store.save(both, "edges", temporary=False)
-    hot_nodes = store.save(hot_keys(both, "src"), "hot-nodes", temporary=False)
-    labels = store.save(both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")), "labels-0")
-    checks = 0
+    store = StoredTables(edges.sparkSession, "components")
+    edges = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    rounds = []
     while True:
-        checks += 1
-        hooked = store.save(_hook(both, labels, hot_nodes), f"hooked-{checks}")
-        nxt = store.save(_jump(hooked), f"labels-{checks}")
-        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("node", "label")
-        store.drop_before(keep=1)
-        log.info("connected components: round %d, labels changed: %s", checks, bool(changed))
-        if changed == 0:
+        k = len(rounds)
+        edges = store.save(edges.distinct() if k == 0 else _relabel(edges, rounds[-1]), f"edges-{k}")
+        if k:
+            store.drop(f"edges-{k - 1}")
+        if edges.isEmpty():
             break
-    return labels.withColumnRenamed("label", "component")
+        rounds.append(store.save(_neighbour_labels(edges), f"labels-{k}"))
+        log.info("connected components: round %d", k + 1)
+    if not rounds:
+        return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    chained = rounds.pop()
+    while rounds:
+        later = chained.select(F.col("node").alias("label"), F.col("label").alias("later"))
+        chained = rounds.pop().join(later, "label", "left").select("node", F.coalesce("later", "label").alias("label"))
+    least = chained.groupBy("label").agg(F.min("node").alias("component"))
+    return chained.join(least, "label").select("node", "component")
 
 
 def link_components(reports: DataFrame, sure_links: DataFrame, experimental_links: DataFrame) -> DataFrame:
     """(node, component, size) for every node of the link graph."""
     comps = connected_components(link_edges(reports, sure_links, experimental_links))
     sizes = comps.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("size"))
-    return salted_lookup(comps, sizes, "component", "c", "inner").select("node", "component", "size")
+    return comps.join(sizes, comps["component"] == sizes["c"]).select("node", "component", "size")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at scale: adaptive execution re-plans
@@ -40,12 +42,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress store it there, so that
-    every executor sees it and it survives lost executors.  When the setting
-    is absent, a ``_checkpoints`` folder in the session's warehouse location
-    is used and recorded in the setting.
+    every executor sees it and it survives lost executors.  A session on one
+    machine may leave the setting out; a folder in its warehouse location is
+    then used and recorded in the setting.  On a cluster the setting is
+    required, since the default location is a local path there.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[[^]]*\])?$", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", folder)
