@@ -47,12 +47,33 @@ def read_ranks(path: str) -> tuple[bytes, ...]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Unsigned 32-bit values, compressed by planes of bytes."""
-    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+    """Unsigned 32-bit values, most of them small, in compressed form: one
+    byte each holds a small value or the upper part of a larger one, whose
+    lower bytes stand apart."""
+    values = np.asarray(values, np.int64)
+    head = np.where(values < 192, values, np.where(values < _ONE, 192 + (values - 192 >> 8), np.where(
+        values < _TWO, 248 + (values - _ONE >> 16), 255))).astype(np.uint8)
+    one = (values[(head >= 192) & (head < 248)] - 192).astype(np.uint8)
+    two = (values[(head >= 248) & (head < 255)] - _ONE).astype("<u2")
+    four = values[head == 255].astype("<u4")
+    parts = [zstandard.compress(x.tobytes(), 3) for x in (head, one, two, four)]
+    return np.array([*map(len, parts)], "<u4").tobytes() + b"".join(parts)
+
+
+_ONE = 192 + (56 << 8)
+_TWO = _ONE + (7 << 16)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    ends = 16 + np.cumsum(np.frombuffer(data[:16], "<u4")).astype(int)
+    head, one, two, four = (np.frombuffer(zstandard.decompress(data[a:b]), kind) for a, b, kind in zip(
+        [16, *ends], ends, ("u1", "u1", "<u2", "<u4")))
+    values = head.astype(np.uint32)
+    for low, high, base, bits, rest in ((192, 248, 192, 8, one), (248, 255, _ONE, 16, two)):
+        found = (head >= low) & (head < high)
+        values[found] = base + (values[found] - low << bits) + rest
+    values[head == 255] = four
+    return values
 
 
 _BLOCK = "block long, shard int, keys array<long>, counts binary, sequence binary, words binary"
@@ -90,9 +111,13 @@ def _encode_words(lines: tuple[bytes, ...]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(lines), special_tokens={})
         known: dict[str, list[int]] = {}
+        shard = None
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
+                if row["shard"] != shard:
+                    shard = row["shard"]
+                    known.clear()
                 ends = np.cumsum(_unpacked(row["counts"])).tolist()
                 joined = zstandard.decompress(row["words"]).decode("utf-8", "surrogatepass")
                 ids = []
@@ -144,8 +169,8 @@ def encode(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id", text:
     store = StoredTables(spark, "bpe")
     blocks = store.save(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
                         .mapInArrow(_blocks(shards), _BLOCK), "blocks")
-    words = blocks.where("shard >= 0").select("block", "shard", "counts", "words").repartition("shard").mapInArrow(
-        _encode_words(ranks), "block long, shard int, lengths binary, ids binary")
+    words = blocks.where("shard >= 0").select("block", "shard", "counts", "words").repartition("shard") \
+        .sortWithinPartitions("shard").mapInArrow(_encode_words(ranks), "block long, shard int, lengths binary, ids binary")
     joined = blocks.where("shard < 0").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _assemble, "key long, ids binary")
     return joined.withColumnRenamed("key", key)
