@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.llm import pretokens
+from linkaudit.llm.textarrays import chunks
 from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
-#: Texts of about this many characters are handled and decoded at once.
+#: Characters of text in a block; a longer text forms a block of its own.
+BLOCK_CHARS = 12_000_000
+#: Texts of about this many characters are put together at once.
 _PIECE = 2_000_000
 
 
@@ -76,20 +79,30 @@ def _unpacked(data: bytes) -> np.ndarray:
     return values
 
 
+#: Gives the token ids of every word of a list.
+Encoder = Callable[[list[str]], list[list[int]]]
+
 _BLOCK = "block long, shard int, keys array<long>, counts binary, sequence binary, words binary"
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """(keys, texts) of one block after the other."""
+    for batch in batches:
+        for first, texts in chunks(batch.column(1).to_pylist(), BLOCK_CHARS):
+            yield batch.column(0).slice(first, len(texts)).to_pylist(), texts
+
+
 def _blocks(shards: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         schema = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.list_(pa.int64())),
                             ("counts", pa.binary()), ("sequence", pa.binary()), ("words", pa.binary())])
-        for k, batch in enumerate(batches):
+        for k, (keys, texts) in enumerate(_runs(batches)):
             block = task << 32 | k
-            words, sequence, counts = pretokens.distinct(batch.column(1).to_pylist())
+            words, sequence, counts = pretokens.distinct(texts)
             dealt = np.array([hash_of(w) for w in words], np.uint64) % np.uint64(shards)
             yield pa.RecordBatch.from_pylist([{
-                "block": block, "shard": -1, "keys": batch.column(0).to_pylist(), "counts": _packed(counts),
+                "block": block, "shard": -1, "keys": keys, "counts": _packed(counts),
                 "sequence": _packed(sequence), "words": _packed(dealt)}], schema)
             order = np.argsort(dealt, kind="stable")
             bounds = np.searchsorted(dealt[order], np.arange(shards + 1))
@@ -107,31 +120,35 @@ def hash_of(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
-def _encode_words(lines: tuple[bytes, ...]):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def rank_encoder(lines: tuple[bytes, ...]) -> Encoder:
+    """Encodes words by a rank file with the tiktoken library."""
+    def encode(words: list[str]) -> list[list[int]]:
         encoding = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(lines), special_tokens={})
-        known: dict[str, list[int]] = {}
+        return [encoding.encode_ordinary(word) for word in words]
+    return encode
+
+
+def _encode_words(encoder: Encoder):
+    """Each distinct word of a shard is encoded once."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, np.ndarray] = {}
         shard = None
         for batch in batches:
-            rows = []
             for row in batch.to_pylist():
                 if row["shard"] != shard:
                     shard = row["shard"]
                     known.clear()
                 ends = np.cumsum(_unpacked(row["counts"])).tolist()
                 joined = zstandard.decompress(row["words"]).decode("utf-8", "surrogatepass")
-                ids = []
-                for a, b in zip([0, *ends], ends):
-                    word = joined[a:b]
-                    found = known.get(word)
-                    if found is None:
-                        found = known[word] = encoding.encode_ordinary(word)
-                    ids.append(found)
-                rows.append({"block": row["block"], "shard": row["shard"],
-                             "lengths": _packed(np.fromiter(map(len, ids), np.uint32, len(ids))),
-                             "ids": _packed(np.array([i for one in ids for i in one], np.uint32))})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("block", pa.int64()), ("shard", pa.int32()), ("lengths", pa.binary()), ("ids", pa.binary())]))
+                words = [joined[a:b] for a, b in zip([0, *ends], ends)]
+                new = [word for word in words if word not in known]
+                known.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, encoder(new)))
+                ids = [known[word] for word in words]
+                yield pa.RecordBatch.from_pylist([{
+                    "block": row["block"], "shard": shard,
+                    "lengths": _packed(np.fromiter(map(len, ids), np.uint32, len(ids)) // 4),
+                    "ids": _packed(np.frombuffer(b"".join(ids), "<u4"))}], pa.schema([
+                        ("block", pa.int64()), ("shard", pa.int32()), ("lengths", pa.binary()), ("ids", pa.binary())]))
     return encode
 
 
@@ -161,16 +178,16 @@ def _assemble(left: pa.Table, right: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(block["keys"], pa.int64()), "ids": pa.array(encoded, pa.binary())})
 
 
-def encode(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids): the token ids of every text as little-endian unsigned
-    32-bit integers, as the tiktoken library gives them for these ranks."""
+    32-bit integers."""
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = StoredTables(spark, "bpe")
     blocks = store.save(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
                         .mapInArrow(_blocks(shards), _BLOCK), "blocks")
     words = blocks.where("shard >= 0").select("block", "shard", "counts", "words").repartition("shard") \
-        .sortWithinPartitions("shard").mapInArrow(_encode_words(ranks), "block long, shard int, lengths binary, ids binary")
+        .sortWithinPartitions("shard").mapInArrow(_encode_words(encoder), "block long, shard int, lengths binary, ids binary")
     joined = blocks.where("shard < 0").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _assemble, "key long, ids binary")
     return joined.withColumnRenamed("key", key)
@@ -190,6 +207,6 @@ def decode(encoded: DataFrame, ranks: tuple[bytes, ...], ids: str = "ids", into:
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded again."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    found = decode(encode(read_table(spark, folder, "documents"), ranks), ranks)
+    found = decode(encode(read_table(spark, folder, "documents"), rank_encoder(ranks)), ranks)
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

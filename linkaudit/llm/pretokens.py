@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import regex
 
 from linkaudit.llm.textarrays import Texts, chunks
@@ -68,25 +69,31 @@ def split(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def distinct(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct matches in all texts, most frequent first; the texts as
     one sequence of numbers into that list; matches per text."""
-    words, hashes, numbers, counts = [], [], [], []
+    joined, places, hashes, numbers, counts = [], [], [], [], []
     for _, run in chunks(texts):
         block = Texts(run)
         starts, ends, first = split(block)
-        own, at, number = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        joined = "\n".join(run)
-        words += [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+        number, own = pd.factorize(block.hashes(starts, ends))
+        at = np.empty(len(own), np.int64)
+        at[number[::-1]] = np.arange(len(number) - 1, -1, -1)
+        joined.append("\n".join(run))
+        places.append(np.stack([np.full(len(at), len(places)), starts[at], ends[at]]))
         hashes.append(own)
-        numbers.append(number.astype(np.uint32))
+        numbers.append(number)
         counts.append(np.diff(first))
     if not hashes:
         return [], np.empty(0, np.uint32), np.empty(0, np.int64)
-    _, at, merged = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    merged, every = pd.factorize(np.concatenate(hashes))
+    at = np.empty(len(every), np.int64)
+    at[merged] = np.arange(len(merged))
+    merged = merged.astype(np.uint32)
     base = np.cumsum([0] + [len(h) for h in hashes])
-    sequence = np.concatenate([merged[b:][n] for b, n in zip(base, numbers)])
+    sequence = np.concatenate([merged[b:b + len(h)][n] for b, h, n in zip(base, hashes, numbers)])
     order = np.argsort(-np.bincount(sequence, minlength=len(at)), kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    return [words[i] for i in at[order].tolist()], rank[sequence], np.concatenate(counts)
+    words = [joined[k][a:b] for k, a, b in np.concatenate(places, axis=1)[:, at[order]].T.tolist()]
+    return words, rank[sequence], np.concatenate(counts)
 
 
 def expand(sequence: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -97,3 +104,11 @@ def expand(sequence: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.
     ends = np.cumsum(size)
     total = int(ends[-1]) if len(ends) else 0
     return values[np.arange(total) + np.repeat(begins[sequence] - (ends - size), size)]
+
+
+def letters(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of letters, and the number of the first run
+    of every text, the total last."""
+    edges = np.flatnonzero(np.diff((_classes()[texts.codes] == LETTER).astype(np.int8), prepend=0))
+    starts, ends = edges[::2], edges[1::2]
+    return starts, ends, np.append(np.searchsorted(starts, texts.starts), len(starts))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from linkaudit.llm import pretokens, rans
+from linkaudit.llm import bpe, rans
 from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
@@ -48,55 +48,46 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _tokenize(definition: str, end_id: int):
-    """Token ids by text.  The tokenizer sees each distinct pre-token of a
-    batch once; byte-level BPE never merges across pre-tokens."""
+def tokenizer_encoder(definition: str) -> bpe.Encoder:
+    """Encodes words with the tokenizers library.  Byte-level BPE never merges
+    across pre-tokens, so they give the ids of whole texts."""
+    def encode(words: list[str]) -> list[list[int]]:
+        return [found.ids for found in _tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
+    return encode
+
+
+def _count(kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        counts = np.zeros(0, np.int64)
         for batch in batches:
-            words, sequence, counts = pretokens.distinct(batch.column(1).to_pylist())
-            ids = [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            values = np.array([i for one in ids for i in one], np.uint32)
-            ends = np.cumsum(counts)
-            packed = []
-            for a, b in zip((ends - counts).tolist(), ends.tolist()):
-                own = pretokens.expand(sequence[a:b], sizes, values) if b > a else values[:0]
-                packed.append(np.append(own, np.uint32(end_id)).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["key", "ids"])
+            for data in batch.column(0).to_pylist():
+                own = np.bincount(np.frombuffer(data, kind))
+                if len(own) > len(counts):
+                    counts = np.pad(counts, (0, len(own) - len(counts)))
+                counts[:len(own)] += own
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for data in batch.column(0).to_pylist():
-            own = np.bincount(np.frombuffer(data, "<u4"))
-            if len(own) > len(counts):
-                counts = np.pad(counts, (0, len(own) - len(counts)))
-            counts[:len(own)] += own
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
-
-
-def _encode_blocks(counts: np.ndarray):
+def _encode_blocks(counts: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rans.scaled(counts)
         number, keys, parts, size = 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            symbols = np.frombuffer(b"".join(parts), "<u4")
+            symbols = np.concatenate(parts).astype("<u4")
             stream, checkpoints = rans.encode(symbols, table)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "number": number, "keys": keys, "counts": [len(p) // 4 for p in parts],
+                "part": part, "number": number, "keys": keys, "counts": [*map(len, parts)],
                 "n_tokens": len(symbols), "stream": stream, "checkpoints": checkpoints,
                 "crc32": zlib.crc32(symbols.tobytes())}], _ARROW_BLOCK)
 
         for batch in batches:
             for part, key, data in zip(*(column.to_pylist() for column in batch.columns)):
                 keys.append(key)
-                parts.append(data)
-                size += len(data) // 4
+                parts.append(np.frombuffer(data, kind))
+                size += len(parts[-1])
                 if size >= BLOCK_TOKENS:
                     yield block()
                     number, keys, parts, size = number + 1, [], [], 0
@@ -110,17 +101,25 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     """Encode all texts with the tokenizer of this definition (JSON text) and
     write the token file set to ``path``."""
     store = StoredTables(docs.sparkSession, "tokens")
-    tokens = store.save(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-                        .mapInArrow(_tokenize(definition, end_id), "key long, ids binary"), "tokens")
-    symbols = _tokenizer(definition).get_vocab_size()
-    seen = tokens.select("ids").mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    every = docs.sparkSession.range(max(symbols, end_id + 1)).withColumnRenamed("id", "token")
+    symbols = max(_tokenizer(definition).get_vocab_size(), end_id + 1)
+    kind = "<u2" if symbols <= 1 << 16 else "<u4"
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.append(np.frombuffer(data, "<u4"), end_id).astype(kind).tobytes()
+                   for data in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
+
+    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text)
+    tokens = store.save(encoded.withColumnRenamed(key, "key").mapInArrow(finish, "key long, ids binary"), "tokens")
+    seen = tokens.select("ids").mapInArrow(_count(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    every = docs.sparkSession.range(symbols).withColumnRenamed("id", "token")
     every.join(seen, "token", "left").select("token", F.coalesce("n", F.lit(0)).alias("n")).write.parquet(
         f"{path}/frequencies")
     counts = _counts(docs.sparkSession, path)
     ordered = tokens.repartitionByRange("key").sortWithinPartitions("key").select(
         F.spark_partition_id().alias("part"), "key", "ids")
-    ordered.mapInArrow(_encode_blocks(counts), _BLOCK).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(_encode_blocks(counts, kind), _BLOCK).write.parquet(f"{path}/blocks")
     store.drop("tokens")
 
 

@@ -18,7 +18,7 @@ def test_ids_equal_tiktoken_and_decode(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=bpe._ranks(ranks), special_tokens={})
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    rows = {r["doc_id"]: r for r in bpe.decode(bpe.encode(docs.repartition(3), ranks), ranks).collect()}
+    rows = {r["doc_id"]: r for r in bpe.decode(bpe.encode(docs.repartition(3), bpe.rank_encoder(ranks)), ranks).collect()}
     assert len(rows) == len(TEXTS)
     for i, text in enumerate(TEXTS):
         assert np.frombuffer(rows[i]["ids"], "<u4").tolist() == plain.encode_ordinary(text or ""), repr(text)[:60]
@@ -28,4 +28,4 @@ def test_ids_equal_tiktoken_and_decode(spark):
 def test_empty_table(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert bpe.decode(bpe.encode(docs, ranks), ranks).collect() == []
+    assert bpe.decode(bpe.encode(docs, bpe.rank_encoder(ranks)), ranks).collect() == []
