@@ -140,11 +140,14 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None) -> Data
         "doc_id", "source", "size", "block", slot.alias("slot"))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents themselves, sorted by their place in the mixture."""
+def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
+                   rows: DataFrame | None = None) -> DataFrame:
+    """The documents, or ``rows`` that belong to them by doc_id, sorted by the
+    place of the documents in the mixture."""
     slots = mix(docs, weights).groupBy(F.col("doc_id").alias("id")).agg(F.min("slot").alias("slot"))
-    return docs.join(slots, docs["doc_id"].eqNullSafe(slots["id"])).sort(slots["slot"], F.xxhash64(slots["id"])).select(
-        *(docs[c] for c in docs.columns))
+    rows = docs if rows is None else rows
+    return rows.join(slots, rows["doc_id"].eqNullSafe(slots["id"])).sort(slots["slot"], F.xxhash64(slots["id"])).select(
+        *(rows[c] for c in rows.columns))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

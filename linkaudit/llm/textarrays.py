@@ -47,6 +47,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+class Stretches:
+    """Fingerprints of stretches of a sequence; equal stretches have equal
+    fingerprints wherever they stand."""
+
+    def __init__(self, values: np.ndarray):
+        self.size = len(values)
+        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(values) * _powers("up", self.size), dtype=np.uint64)))
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        found = (self.sums[ends] - self.sums[starts]) * _powers("down", self.size + 1)[starts]
+        return mixed(found + (ends - starts).astype(np.uint64))
+
+
 class Texts:
     """Several texts end to end, each followed by one line feed."""
 
@@ -56,17 +69,13 @@ class Texts:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.ends = np.cumsum(lengths + 1) - 1
         self.starts = self.ends - lengths
-        self._sums = None
+        self._stretches = None
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit fingerprints of the stretches from starts to ends; equal
-        stretches have equal fingerprints wherever they stand."""
-        if self._sums is None:
-            values = mixed(self.codes.astype(np.uint64) + np.uint64(1))
-            values *= _powers("up", len(values))
-            self._sums = np.concatenate(([np.uint64(0)], np.cumsum(values, dtype=np.uint64)))
-        found = (self._sums[ends] - self._sums[starts]) * _powers("down", len(self.codes) + 1)[starts]
-        return mixed(found + (ends - starts).astype(np.uint64))
+        """64-bit fingerprints of the characters from starts to ends."""
+        if self._stretches is None:
+            self._stretches = Stretches(self.codes.astype(np.uint64) + np.uint64(1))
+        return self._stretches.between(starts, ends)
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, that is, runs without ASCII white
