@@ -120,10 +120,15 @@ def hash_of(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
+@lru_cache(maxsize=2)
+def _encoding(lines: tuple[bytes, ...]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(lines), special_tokens={})
+
+
 def rank_encoder(lines: tuple[bytes, ...]) -> Encoder:
     """Encodes words by a rank file with the tiktoken library."""
     def encode(words: list[str]) -> list[list[int]]:
-        encoding = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(lines), special_tokens={})
+        encoding = _encoding(lines)
         return [encoding.encode_ordinary(word) for word in words]
     return encode
 

@@ -67,8 +67,9 @@ def split(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def distinct(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct matches in all texts, most frequent first; the texts as
-    one sequence of numbers into that list; matches per text."""
+    """The distinct matches in all texts, most frequent first, equally frequent
+    ones in alphabetical order, in which they compress well; the texts as one
+    sequence of numbers into that list; matches per text."""
     joined, places, hashes, numbers, counts = [], [], [], [], []
     for _, run in chunks(texts):
         block = Texts(run)
@@ -89,11 +90,12 @@ def distinct(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray
     merged = merged.astype(np.uint32)
     base = np.cumsum([0] + [len(h) for h in hashes])
     sequence = np.concatenate([merged[b:b + len(h)][n] for b, h, n in zip(base, hashes, numbers)])
-    order = np.argsort(-np.bincount(sequence, minlength=len(at)), kind="stable")
+    words = [joined[k][a:b] for k, a, b in np.concatenate(places, axis=1)[:, at].T.tolist()]
+    often = np.bincount(sequence, minlength=len(at)).tolist()
+    order = np.array(sorted(range(len(words)), key=lambda i: (-often[i], words[i])), np.int64)
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    words = [joined[k][a:b] for k, a, b in np.concatenate(places, axis=1)[:, at[order]].T.tolist()]
-    return words, rank[sequence], np.concatenate(counts)
+    return [words[i] for i in order.tolist()], rank[sequence], np.concatenate(counts)
 
 
 def expand(sequence: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
