@@ -147,6 +147,17 @@ def _meet(edits: int):
     return run
 
 
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text."""
+    for batch in batches:
+        found = []
+        for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            own = text.split("\n")
+            found += [(w["line"], own[w["number"]]) for w in wanted]
+        lines, texts = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(texts, pa.string())], ["line", "text"])
+
+
 def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b): different lines within the limit, by fingerprint."""
     pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, line long, letters int, own boolean") \
@@ -155,9 +166,8 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFr
     pairs = store.save(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
     wanted = wanted.groupBy(F.col("first.doc").alias("of")).agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
-    texts = docs.select("doc", "text").join(wanted, F.col("doc") == F.col("of")).select(
-        F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w")).select(
-        F.col("w.line").alias("line"), F.get("lines", "w.number").alias("text")).dropDuplicates(["line"])
+    texts = docs.select("doc", "text").join(wanted, F.col("doc") == F.col("of")).select("text", "wanted").mapInArrow(
+        _wanted_lines, "line long, text string").dropDuplicates(["line"])
     texts = store.save(texts, "texts")
 
     @F.udf("boolean", useArrow=True)
