@@ -166,7 +166,8 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFr
     pairs = store.save(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
     wanted = wanted.groupBy(F.col("first.doc").alias("of")).agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
-    texts = docs.select("doc", "text").join(wanted, F.col("doc") == F.col("of")).select("text", "wanted").mapInArrow(
+    # Both sides grow with the corpus, so the join is a merge at every size.
+    texts = docs.select("doc", "text").join(wanted.hint("merge"), F.col("doc") == F.col("of")).select("text", "wanted").mapInArrow(
         _wanted_lines, "line long, text string").dropDuplicates(["line"])
     texts = store.save(texts, "texts")
 
@@ -194,7 +195,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     gone = places.join(repeated, "line").where(F.coalesce("late", F.lit(False)) | (
         F.struct("doc_id", "doc", "number") != F.col("first")))
     gone = store.save(gone.groupBy(F.col("doc").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("gone")), "gone")
-    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(gone, F.col("_doc") == F.col("of"), "left")
+    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(
+        gone.hint("merge"), F.col("_doc") == F.col("of"), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), docs["text"]).otherwise(kept)
     changed = joined.withColumn("text", text)
