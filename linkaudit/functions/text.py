@@ -110,8 +110,7 @@ def numbers_overlap(sources, targets) -> Column:
     def is_int(x):
         return x.rlike(INTEGER_TEXT)
 
-    pair = F.exists(sources, lambda x: F.exists(
-        targets, lambda y: _integer_canonical(x) == _integer_canonical(y)))
+    pair = F.arrays_overlap(F.transform(sources, _integer_canonical), F.transform(targets, _integer_canonical))
     return F.coalesce(
         (F.size(sources) > 0) & (F.size(targets) > 0)
         & F.forall(sources, is_int) & F.forall(targets, is_int) & pair,

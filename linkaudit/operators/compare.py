@@ -5,8 +5,7 @@ or ``non_auto``) and pending rows (``pending``).  The partner side stacks its
 links (``link``) and refusals (``nolink``).  A single left join on the source
 id pairs every partner row with every matcher row of the same non-null source
 (repeats multiply), and a partner row without any pair is kept once as
-``absent``.  A source holding a large share of the matcher rows is split
-over tasks (see ``operators.joins``).  Each pair then falls into one cell of the matrix below; the
+``absent``.  Each pair then falls into one cell of the matrix below; the
 benchmark buckets are filters on that one result.
 
 ======================  =========================  =====================
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.rates import percent_one_decimal
 from linkaudit.operators.decisions import decision_class
-from linkaudit.operators.joins import salted_lookup
 
 REPORT_CLASSES = ("auto_link", "auto_nolink", "non_auto")
 
@@ -85,9 +83,8 @@ def pair(partner: DataFrame, matcher: DataFrame, keep_absent: bool = True) -> Da
     matcher ``absent``.  ``answer`` is 'same_target', 'other_target' or
     'nolink' from the partner's side of the pair.
     """
-    how = "right" if keep_absent else "inner"
-    joined = salted_lookup(matcher, partner, "source_id", "partner_source", how).select(
-        *partner.columns, *matcher.columns)
+    joined = partner.join(matcher, partner["partner_source"] == matcher["source_id"],
+                          "left" if keep_absent else "inner")
     answer = (F.when(F.col("partner") == "nolink", F.lit("nolink"))
               .when(F.col("matcher").isin(list(REPORT_CLASSES)) & same_target(), F.lit("same_target"))
               .otherwise(F.lit("other_target")))
@@ -174,13 +171,14 @@ def benchmark_counts(pairs: DataFrame, reports: DataFrame | None = None,
             tagged = tagged.unionByName(df.select(F.lit(name).alias("s")))
     names = []
     if reports is not None:
-        tagged = tagged.unionByName(reports.select(F.lit("reports").alias("s"))) \
-            .unionByName(reports.select(decision_class().alias("s")))
+        tagged = tagged.unionByName(reports.select(decision_class().alias("s")))
         names += ["reports"]
     names += [n for n, df in parts if df is not None]
     if reports is not None:
         names += ["auto_link", "auto_nolink", "non_auto"]
     names += list(BENCHMARK_SETS)
     counts = {n: F.count_if(F.col("s") == n) for n in names}
+    if reports is not None:
+        counts["reports"] = F.count_if(F.col("s").isin(list(REPORT_CLASSES)))
     counts["source_overlap"] = F.count_if(F.col("s").isin("agreed_links", "divergent_links"))
     return long_counts(names, counts, tagged)

@@ -7,41 +7,33 @@ nodes.  A plain shuffle join sends every row of such a key to one task.
 
 1. A grouped count over the key column alone (the scan reads that column
    only, and the count combines map-side) finds the keys holding more than
-   ``rows_per_split`` rows.  The ``max_hot_keys`` largest of them form the hot
-   table, so its size is bounded no matter how the data grows, and it is
-   broadcast.  Keys beyond that bound still join correctly, as plain keys.
+   ``rows_per_split`` rows.  There are at most ``rows / rows_per_split`` of
+   them, so this table is small and is broadcast.
 2. Each fact row gets a salt.  Rows of a hot key holding ``n`` rows take one
-   of ``ceil(n / rows_per_split)`` salts from a hash of the whole row, so the
-   salt is the same when a lost task is recomputed.  Rows of other keys take
-   salt 0.  Rows with a null key can never match; their salt comes from the
-   row hash as well, so they spread over tasks rather than pile up in the one
-   partition that null keys hash to.
+   of ``ceil(n / rows_per_split)`` salts from a hash of the columns
+   ``spread_by``, so the salt is the same when a lost task is recomputed, and
+   the scan reads no column for the salt's sake alone.  Rows of other keys
+   take salt 0.  Rows with a null key can never match; the hash itself is
+   their salt, so they spread over all tasks.
 3. The other side, usually a dimension unique on its key, is repeated once
    per salt of each hot key (for a unique dimension at most
    ``rows / rows_per_split`` extra rows in total) and joined on (key, salt).
 
 Every fact row meets exactly the dimension rows of its key, so results equal
-those of a plain join; only the work is spread.  Settings come from the
-session (``linkaudit.skew.rowsPerSplit``, ``linkaudit.skew.maxHotKeys``) so a
-cluster can size them to its executors.
+those of a plain join; only the work is spread.  The session's setting
+``linkaudit.skew.rowsPerSplit`` sizes a split to the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_SPLIT_CONF = "linkaudit.skew.rowsPerSplit"
-MAX_HOT_KEYS_CONF = "linkaudit.skew.maxHotKeys"
 DEFAULT_ROWS_PER_SPLIT = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
-# Salts given to rows with a null key: they only need spreading over tasks.
-NULL_KEY_SALTS = 1024
-
-
-def _setting(df: DataFrame, name: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(name, str(default)))
 
 
 def _hashable(df: DataFrame) -> list:
@@ -52,22 +44,18 @@ def _hashable(df: DataFrame) -> list:
     return atomic or [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_split: int | None = None,
-             max_hot_keys: int | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, rows_per_split: int | None = None) -> DataFrame:
     """(``_hot_key``, ``_salts``): the keys of ``df`` holding more than
-    ``rows_per_split`` rows, largest first, at most ``max_hot_keys`` of them,
-    with the number of salts each key is split into."""
-    rows_per_split = rows_per_split or _setting(df, ROWS_PER_SPLIT_CONF, DEFAULT_ROWS_PER_SPLIT)
-    max_hot_keys = max_hot_keys or _setting(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+    ``rows_per_split`` rows, with the number of salts each is split into."""
+    rows_per_split = rows_per_split or int(df.sparkSession.conf.get(ROWS_PER_SPLIT_CONF, str(DEFAULT_ROWS_PER_SPLIT)))
     counts = (df.where(F.col(key).isNotNull())
               .groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows")))
-    return (counts.where(F.col("_rows") > rows_per_split)
-            .orderBy(F.desc("_rows"), "_hot_key").limit(max_hot_keys)
-            .select("_hot_key", F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_salts")))
+    return counts.where(F.col("_rows") > rows_per_split).select(
+        "_hot_key", F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("long").alias("_salts"))
 
 
 def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
-                  hot: DataFrame | None = None) -> DataFrame:
+                  hot: DataFrame | None = None, spread_by: Sequence[str] = ()) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]``, with
     the hot keys of ``facts`` split over several tasks.
 
@@ -88,20 +76,21 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     ``hot`` is the result of ``hot_keys`` for this key.  When ``facts`` is
     itself the output of joins, pass the hot table of the base rows (the same
     keys with the same counts), so that the joins are not run twice just to
-    count keys.
+    count keys.  ``spread_by`` names narrow columns of ``facts`` that vary
+    within a key; without it every column feeds the salt.
     """
     if how not in ("left", "inner", "left_semi", "left_anti", "right"):
         raise ValueError(f"unsupported join kind {how!r}")
     hot = F.broadcast(hot if hot is not None else hot_keys(facts, fact_key))
-    row_hash = F.xxhash64(*_hashable(facts))
+    row_hash = F.xxhash64(*(spread_by or _hashable(facts)))
     salted = facts.join(hot, F.col(fact_key) == hot["_hot_key"], "left")
-    salt = (F.when(F.col(fact_key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
+    salt = (F.when(F.col(fact_key).isNull(), row_hash)
             .when(F.col("_salts").isNull(), F.lit(0))
-            .otherwise(F.pmod(row_hash, F.col("_salts").cast("long"))))
-    salted = salted.withColumn("_fact_salt", salt.cast("int")).drop("_hot_key", "_salts")
-    dim_hash = F.xxhash64(*_hashable(dim))
-    copies = (F.when(F.col(dim_key).isNull(), F.array(F.pmod(dim_hash, F.lit(NULL_KEY_SALTS)).cast("int")))
-              .otherwise(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+            .otherwise(F.pmod(row_hash, F.col("_salts"))))
+    salted = salted.withColumn("_fact_salt", salt).drop("_hot_key", "_salts")
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1)
+    if how == "right":  # otherwise rows of ``dim`` without a key go before the join
+        copies = F.when(F.col(dim_key).isNull(), F.array(F.xxhash64(*_hashable(dim)))).otherwise(copies)
     spread = (dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
               .withColumn("_dim_salt", F.explode(copies))
               .withColumn("_dim_hot", F.col("_salts").isNotNull())

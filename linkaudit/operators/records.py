@@ -3,6 +3,8 @@ and attachment to the links they describe."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,27 +118,33 @@ def local_extract(collapsed: DataFrame) -> DataFrame:
         *[c for c in _meeting_lists(F.coalesce(packed, F.lit("")))])
 
 
+# Narrow columns that tell the links of one target apart.
+LINK_SPREAD = ("source_id", "line_no")
+
+
 def left_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                hot: DataFrame | None = None) -> DataFrame:
+                hot: DataFrame | None = None, spread_by: Sequence[str] = ()) -> DataFrame:
     """Left join of facts to a dimension unique on ``dim_key``.
 
     A key holding a large share of the facts (a catch-all registry target)
     is split over several tasks and rows with a null key are spread out, by
     ``joins.salted_lookup``; the result is that of a plain left join.
-    ``hot`` optionally gives the hot keys, counted on the base rows.
+    ``hot`` optionally gives the hot keys, counted on the base rows, and
+    ``spread_by`` the columns that tell rows of one key apart.
     """
-    return salted_lookup(facts, dim, fact_key, dim_key, "left", hot)
+    return salted_lookup(facts, dim, fact_key, dim_key, "left", hot, spread_by)
 
 
 def attach_records(links: DataFrame, registry: DataFrame, local: DataFrame,
                    hot_targets: DataFrame | None = None) -> DataFrame:
     """Links with their deduplicated registry record (prefix ``t_``) and
-    collapsed local record (prefix ``l_``); misses leave nulls.  Hot targets
-    and sources are counted on ``links`` (``hot_targets`` may be given)."""
+    collapsed local record (prefix ``l_``); misses leave nulls.  Many links can
+    share a target, so hot targets are split (counted on ``links`` unless
+    given); sources are nearly unique and join as they are."""
     reg = registry.select(*[F.col(c).alias(f"t_{c}") for c in registry.columns])
     loc = local.select(*[F.col(c).alias(f"l_{c}") for c in local.columns])
     hot_targets = hot_targets if hot_targets is not None else hot_keys(links, "target_id")
-    out = left_lookup(links, reg, "target_id", "t_id", hot_targets)
-    out = left_lookup(out, loc, "source_id", "l_id", hot_keys(links, "source_id"))
+    out = left_lookup(links, reg, "target_id", "t_id", hot_targets, LINK_SPREAD)
+    out = out.join(loc, out["source_id"] == loc["l_id"], "left")
     return out.withColumns({"has_target_record": F.col("t_id").isNotNull(),
                             "has_local_record": F.col("l_id").isNotNull()})

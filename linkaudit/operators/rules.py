@@ -1,7 +1,7 @@
 """Link checks on links with attached records (see ``records.attach_records``).
 
-Each check is a set of named columns computed in one projection; a disabled
-check is simply left out of the plan.  Labels are the ones reviewers read in
+Each check is a set of named columns; a disabled check is simply left out of
+the plan.  Labels are the ones reviewers read in
 the annotated report.  Every check except the heading check needs both
 headings present (non-null, non-empty).
 """
@@ -58,12 +58,16 @@ def check_headings_present() -> dict[str, Column]:
     return {"error": error, "heading_label": F.when(error, F.lit(HEADING_ERROR))}
 
 
-def check_profession(limit: float = DISTANCE_LIMIT) -> dict[str, Column]:
-    lc, rc = F.col("l_c100"), F.col("t_c100")
-    cond = headings_present() & lc.isNotNull() & rc.isNotNull() & (F.char_length(lc) > 0)
-    distance = F.when(cond, relative_distance(lc, rc))
-    label = F.when(cond, F.when(distance > limit, F.lit(CHECK_PROFESSION)).otherwise(F.lit(OK_PROFESSION)))
-    return {"profession_distance": distance, "profession_label": label}
+def _distance_label(distance: str, limit: float, doubtful: str, fine: str) -> Column:
+    """Label of a computed distance; none where there is no distance."""
+    return F.when(F.col(distance) > limit, F.lit(doubtful)).when(F.col(distance).isNotNull(), F.lit(fine))
+
+
+def check_profession(links: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:
+    """Add ``profession_distance`` and ``profession_label``."""
+    distance = F.when(headings_present(), relative_distance("l_c100", "t_c100"))
+    return links.withColumn("profession_distance", distance).withColumn(
+        "profession_label", _distance_label("profession_distance", limit, CHECK_PROFESSION, OK_PROFESSION))
 
 
 def _meeting_with_record() -> Column:
@@ -93,19 +97,19 @@ def match_meeting_title(limit: float = DISTANCE_LIMIT, target_set: str = "corpor
     return F.when(_meeting_with_record() & _close("l_titles", "t_titles", limit), 10).otherwise(0)
 
 
-def check_corporate_name(limit: float = DISTANCE_LIMIT, target_set: str = "corporate") -> dict[str, Column]:
+def check_corporate_name(links: DataFrame, limit: float = DISTANCE_LIMIT,
+                         target_set: str = "corporate") -> DataFrame:
+    """Add ``corporate_distance``, ``corporate_label`` and ``corporate_points``."""
     if target_set == PERSONS:
         none = F.lit(None)
-        return {"corporate_label": none.cast("string"), "corporate_distance": none.cast("double"),
-                "corporate_points": F.lit(0)}
+        return links.withColumns({"corporate_distance": none.cast("double"), "corporate_label": none.cast("string"),
+                                  "corporate_points": F.lit(0)})
     pair, names = F.col("l_corp_pair"), F.col("t_names")
     cond = (headings_present() & (F.col("l_kind") == "corporate") & F.col("has_target_record")
             & (F.size(pair) > 0) & (F.size(names) > 0))
-    distance = F.when(cond, min_pair_distance(pair, names))
-    close = distance <= limit
-    label = F.when(close, F.lit(OK_DISTANCE)).when(distance.isNotNull(), F.lit(CHECK_FORM))
-    return {"corporate_label": label, "corporate_distance": distance,
-            "corporate_points": F.when(close, 20).otherwise(0)}
+    return links.withColumn("corporate_distance", F.when(cond, min_pair_distance(pair, names))).withColumns({
+        "corporate_label": _distance_label("corporate_distance", limit, CHECK_FORM, OK_DISTANCE),
+        "corporate_points": F.when(F.col("corporate_distance") <= limit, 20).otherwise(0)})
 
 
 def score_meeting(points: Column) -> Column:
@@ -126,13 +130,15 @@ def heading_terms(target_set: str = PERSONS) -> tuple[Column, Column]:
     return src, tgt
 
 
-def check_heading_similarity(limit: float = DISTANCE_LIMIT, target_set: str = PERSONS) -> dict[str, Column]:
+def check_heading_similarity(links: DataFrame, limit: float = DISTANCE_LIMIT,
+                             target_set: str = PERSONS) -> DataFrame:
+    """Add ``source_term``, ``target_term``, ``similarity_distance`` and
+    ``similarity_label``."""
     src, tgt = heading_terms(target_set)
-    cond = headings_present() & (F.char_length(src) > 0) & (F.char_length(tgt) > 0)
-    distance = F.when(cond, relative_distance(src, tgt))
-    label = F.when(distance > limit, F.lit(CHECK_FORM)).when(distance.isNotNull(), F.lit(OK_DISTANCE))
-    return {"source_term": src, "target_term": tgt, "similarity_distance": distance,
-            "similarity_label": label}
+    cond = headings_present() & (F.char_length("source_term") > 0) & (F.char_length("target_term") > 0)
+    return (links.withColumns({"source_term": src, "target_term": tgt})
+            .withColumn("similarity_distance", F.when(cond, relative_distance("source_term", "target_term")))
+            .withColumn("similarity_label", _distance_label("similarity_distance", limit, CHECK_FORM, OK_DISTANCE)))
 
 
 def _date_text(subfield: str, heading: str) -> Column:
@@ -172,9 +178,6 @@ def apply_rules(attached: DataFrame, settings: RuleSettings = RuleSettings()) ->
     cols: dict[str, Column] = dict(check_headings_present())
     null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     cols["author_label"] = flag_author_title() if "author_title" in rules else null_s
-    sim = check_heading_similarity(t, settings.similarity_set) if "similarity" in rules else {
-        "source_term": null_s, "target_term": null_s, "similarity_distance": null_d, "similarity_label": null_s}
-    cols.update(sim)
     dates = check_life_dates() if "dates" in rules else {
         "source_birth": null_s, "source_death": null_s, "target_birth": null_s, "target_death": null_s,
         "dates_label": null_s}
@@ -183,11 +186,18 @@ def apply_rules(attached: DataFrame, settings: RuleSettings = RuleSettings()) ->
     cols["number_points"] = match_meeting_number() if "numbers" in rules else F.lit(0)
     cols["year_points"] = match_meeting_year() if "years" in rules else F.lit(0)
     cols["title_points"] = match_meeting_title(t, settings.corporate_set) if "titles" in rules else F.lit(0)
-    corp = check_corporate_name(t, settings.corporate_set if "corporate" in rules else PERSONS)
-    cols.update(corp)
-    cols.update(check_profession(t) if "profession" in rules else {
-        "profession_distance": null_d, "profession_label": null_s})
     out = attached.withColumns(cols)
+    # Each distance is a column of its own before labels and points use it, so it is computed once.
+    out = check_corporate_name(out, t, settings.corporate_set if "corporate" in rules else PERSONS)
+    if "similarity" in rules:
+        out = check_heading_similarity(out, t, settings.similarity_set)
+    else:
+        out = out.withColumns({"source_term": null_s, "target_term": null_s, "similarity_distance": null_d,
+                               "similarity_label": null_s})
+    if "profession" in rules:
+        out = check_profession(out, t)
+    else:
+        out = out.withColumns({"profession_distance": null_d, "profession_label": null_s})
 
     meeting = F.col("place_points") + F.col("number_points") + F.col("year_points") + F.col("title_points")
     out = out.withColumns({

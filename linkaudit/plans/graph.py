@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.operators import components as CO
 from linkaudit.operators import doubt as DO
+from linkaudit.operators import rules as RU
 from linkaudit.operators.decisions import auto_links
 from linkaudit.plans.common import tables
-from linkaudit.plans.validation import checked_links
-from linkaudit.session import checkpoint_dir
+from linkaudit.plans.validation import attach_evidence
+from linkaudit.sources.stored import StoredTables
 
 
 def link_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,18 +23,14 @@ def link_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_link_doubt(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFrame:
-    """Every in-scope automatic link with its features, its review label where
+    """Every automatic link with its features, its review label where
     one exists, and ``doubt``, the probability that the link is wrong
     according to a model trained on the reviewed links."""
     reports, review = tables(spark, folder, "link_reports", "review_decisions")
-    features = DO.link_features(checked_links(spark, folder)).where(F.col("candidates").isNull()
-                                                                    | (F.col("candidates") != "0"))
-    # Training and scoring both read the features: store them once in the
-    # shared checkpoint folder rather than validating every link twice.
-    stored = f"{checkpoint_dir(spark)}/linkaudit/doubt/{uuid.uuid4().hex}/features"
-    features.select("file_name", "line_no", "source_id", "target_id", "verdict", *DO.FEATURES) \
-        .write.parquet(stored)
-    features = spark.read.parquet(stored)
+    checked = RU.apply_rules(attach_evidence(spark, folder, auto_links(reports)))
+    # Training and scoring both read the features: store them once rather than checking every link twice.
+    features = StoredTables(spark, "doubt").save(DO.link_features(checked).select(
+        "file_name", "line_no", "source_id", "target_id", "verdict", *DO.FEATURES), "features")
     labels = DO.review_labels(auto_links(reports), review)
     train = DO.training_set(features, labels)
     model = DO.fit_doubt_model(train, reg)

@@ -109,16 +109,20 @@ def _responses(responses: DataFrame) -> DataFrame:
 
 def attached_links(spark: SparkSession, folder: str, decisions=(AUTO,),
                    with_responses: bool = True) -> DataFrame:
-    """In-scope report rows with registry record, local record and stored
-    registry answer attached."""
-    reports, records, local, responses = tables(
-        spark, folder, "link_reports", "authority_records", "local_records", "registry_responses")
-    links = reports.where(in_scope(decisions))
+    """In-scope report rows with everything that the checks compare."""
+    (reports,) = tables(spark, folder, "link_reports")
+    return attach_evidence(spark, folder, reports.where(in_scope(decisions)), with_responses)
+
+
+def attach_evidence(spark: SparkSession, folder: str, links: DataFrame, with_responses: bool = True) -> DataFrame:
+    """Report rows with registry record, local record and stored registry
+    answer attached."""
+    records, local, responses = tables(spark, folder, "authority_records", "local_records", "registry_responses")
     hot_targets = hot_keys(links, "target_id")
     out = RC.attach_records(links, _registry(records), RC.local_extract(RC.collapse_local_records(local)),
                             hot_targets)
     if with_responses:
-        out = RC.left_lookup(out, _responses(responses), "target_id", "r_target", hot_targets)
+        out = RC.left_lookup(out, _responses(responses), "target_id", "r_target", hot_targets, RC.LINK_SPREAD)
     return out
 
 
@@ -166,8 +170,8 @@ FROM link_reports WHERE decision = 'auto' AND target_repo = 'idref'
 def check_profession(spark: SparkSession, folder: str, limit: float = DISTANCE_LIMIT) -> DataFrame:
     """Profession subfields of local and registry person records compared."""
     out = _present(attached_links(spark, folder, with_responses=False))
-    cols = RU.check_profession(limit)
-    return out.select(*_KEY, cols["profession_label"].alias("label"), cols["profession_distance"].alias("distance"))
+    return RU.check_profession(out, limit).select(
+        *_KEY, F.col("profession_label").alias("label"), F.col("profession_distance").alias("distance"))
 
 
 def _meeting_rows(spark, folder) -> DataFrame:
@@ -202,9 +206,9 @@ def check_corporate_name(spark: SparkSession, folder: str, limit: float = DISTAN
     """Local corporate name and subdivision against registry corporate names."""
     out = _present(attached_links(spark, folder, with_responses=False))
     out = out.where((F.col("l_kind") == "corporate") & F.col("has_target_record"))
-    cols = RU.check_corporate_name(limit, target_set)
-    return out.select(*_KEY, cols["corporate_label"].alias("label"), cols["corporate_distance"].alias("distance"),
-                      cols["corporate_points"].cast("bigint").alias("points"))
+    return RU.check_corporate_name(out, limit, target_set).select(
+        *_KEY, F.col("corporate_label").alias("label"), F.col("corporate_distance").alias("distance"),
+        F.col("corporate_points").cast("bigint").alias("points"))
 
 
 def score_meeting(spark: SparkSession, folder: str, limit: float = DISTANCE_LIMIT) -> DataFrame:
@@ -219,9 +223,9 @@ def check_heading_similarity(spark: SparkSession, folder: str, limit: float = DI
                              target_set: str = RU.PERSONS) -> DataFrame:
     """Relative edit distance of the compared name terms of each link."""
     out = _present(attached_links(spark, folder, with_responses=False))
-    cols = RU.check_heading_similarity(limit, target_set)
-    return out.select(*_KEY, cols["source_term"].alias("source_term"), cols["target_term"].alias("target_term"),
-                      cols["similarity_distance"].alias("distance"), cols["similarity_label"].alias("label"))
+    return RU.check_heading_similarity(out, limit, target_set).select(
+        *_KEY, "source_term", "target_term", F.col("similarity_distance").alias("distance"),
+        F.col("similarity_label").alias("label"))
 
 
 def check_life_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,9 +340,12 @@ def _registry_ids(records: DataFrame) -> DataFrame:
 def lookup_share(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope links whose target has no registry record at hand."""
     reports, records = tables(spark, folder, "link_reports", "authority_records")
-    links = reports.where(in_scope() & RU.headings_present())
-    out = RC.left_lookup(links, _registry_ids(records), "target_id", "t_id")
-    agg = out.agg(F.count_if(F.col("t_id").isNull()).alias("lookups"), F.count(F.lit(1)).alias("rows"))
+    per_target = reports.where(in_scope() & RU.headings_present()).groupBy("target_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    ids = _registry_ids(records)
+    out = per_target.join(ids, per_target["target_id"] == ids["t_id"], "left")
+    agg = out.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for name, n in
+                    (("lookups", F.when(F.col("t_id").isNull(), F.col("n"))), ("rows", F.col("n")))])
     return agg.withColumn("pct", percent_whole("lookups", "rows"))
 
 

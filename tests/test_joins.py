@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from linkaudit.operators import components as CC
-from linkaudit.operators.joins import MAX_HOT_KEYS_CONF, ROWS_PER_SPLIT_CONF, hot_keys, salted_lookup
+from linkaudit.operators.joins import ROWS_PER_SPLIT_CONF, hot_keys, salted_lookup
 from linkaudit.operators.records import left_lookup
 
 
@@ -26,15 +26,13 @@ def _dim(spark):
 @pytest.fixture
 def tiny_splits(spark):
     spark.conf.set(ROWS_PER_SPLIT_CONF, "25")
-    spark.conf.set(MAX_HOT_KEYS_CONF, "1")
     yield
     spark.conf.unset(ROWS_PER_SPLIT_CONF)
-    spark.conf.unset(MAX_HOT_KEYS_CONF)
 
 
-def test_hot_keys_are_bounded_and_sized(spark, tiny_splits):
+def test_every_hot_key_is_found_and_sized(spark, tiny_splits):
     got = {r["_hot_key"]: r["_salts"] for r in hot_keys(_facts(spark), "k").collect()}
-    assert got == {"hot": 16}          # 400 rows / 25 per split; 'warm' is beyond the one-key bound
+    assert got == {"hot": 16, "warm": 3}          # 400 and 60 rows, 25 per split
 
 
 def _repeating_dim(spark):
