@@ -43,14 +43,6 @@ def current_decisions(reports: DataFrame) -> DataFrame:
     return reduce_current(keyed_decisions(reports))
 
 
-def merge_current(existing: DataFrame | None, reports: DataFrame) -> DataFrame:
-    """Insert or update by key: the stored table merged with new report rows."""
-    new = current_decisions(reports)
-    if existing is None:
-        return new
-    return reduce_current(existing.select(*new.columns).unionByName(new))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,20 +62,43 @@ def _versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(found)
 
 
+def _newest_parts(spark: SparkSession, store: str) -> list[str]:
+    """The folder of every instance in the newest version that holds it."""
+    newest = {}
+    for version in _versions(spark, store):
+        fs, folder, _ = _fs(spark, f"{store}/version={version}")
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("instance="):
+                newest[name] = f"{store}/version={version}/{name}"
+    return sorted(newest.values())
+
+
 def read_current(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest completed version of the stored current-decision table."""
-    versions = _versions(spark, store)
-    return spark.read.parquet(f"{store}/version={versions[-1]}") if versions else None
+    """The stored current-decision table, or None before the first row."""
+    parts = _newest_parts(spark, store)
+    if not parts:
+        return None
+    found = spark.read.option("basePath", store).parquet(*parts).drop("version")
+    return found.withColumn("instance", F.col("instance").cast("string"))
 
 
 def upsert_current(spark: SparkSession, store: str, reports: DataFrame) -> DataFrame:
-    """Merge report rows into the stored table and write the result as the
-    next version.  A run stopped half-way leaves an incomplete folder that is
-    ignored and overwritten by the rerun; rerunning a finished merge changes
-    no row."""
-    versions = _versions(spark, store)
-    existing = spark.read.parquet(f"{store}/version={versions[-1]}") if versions else None
-    merged = merge_current(existing, reports)
-    target = f"{store}/version={(versions[-1] + 1) if versions else 1}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Merge report rows into the stored table, for batches and streams alike.
+
+    A merge writes a new version that holds only the instances of these
+    reports; the others stay where they are.  A run stopped half-way leaves
+    an incomplete version, which readers ignore and the rerun overwrites;
+    merging the same reports again changes no row.  Older versions are left
+    in place for jobs that still read them.
+    """
+    new = current_decisions(reports)
+    existing = read_current(spark, store)
+    merged = new
+    if existing is not None:
+        touched = keyed_decisions(reports).select("instance").distinct()
+        merged = reduce_current(existing.join(touched, "instance", "left_semi").unionByName(new))
+    target = f"{store}/version={max(_versions(spark, store), default=0) + 1}"
+    merged.repartition("instance", "source_id").write.mode("overwrite").partitionBy("instance").parquet(target)
+    stored = read_current(spark, store)
+    return new if stored is None else stored

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import partner_key
 from linkaudit.operators.decisions import manual_decisions
-from linkaudit.sources.sinks import write_csv
+from linkaudit.sources.sinks import path_exists, write_csv
 
 EXPORT_HEADER = ("id rero", "id idref", "type")
 
@@ -25,15 +25,15 @@ def export_manual_links(reports: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def write_partner_export(export: DataFrame, path: str, combined: bool = False) -> None:
     """Tab-separated export with header 'id rero', 'id idref', 'type'.
 
-    Separate mode writes one folder per report file (``report=<name>``);
-    combined mode writes all rows to one folder, and nothing when empty.
-    Reruns overwrite.
+    Separate mode writes one file per report (``report=<name>``), combined
+    mode one file with all rows; the rows are decisions made by hand, so a
+    file stays small.  Nothing is written for an empty result, but a rerun
+    always replaces what an earlier one wrote.
     """
     named = export.select("report", *[F.col(c).alias(h) for c, h in
                                       zip(["id_rero", "id_idref", "type"], EXPORT_HEADER)])
     if combined:
-        if named.isEmpty():
-            return
-        write_csv(named.drop("report").coalesce(1), path, sep="\t")
+        if path_exists(named.sparkSession, path) or not named.isEmpty():
+            write_csv(named.drop("report").repartition(1), path, sep="\t")
     else:
-        write_csv(named, path, sep="\t", partition_by="report")
+        write_csv(named.repartition("report"), path, sep="\t", partition_by="report")

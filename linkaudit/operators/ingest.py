@@ -29,6 +29,5 @@ def report_table(established: DataFrame, pending: DataFrame) -> DataFrame:
 def store_report_table(table: DataFrame, path: str) -> None:
     """Write valid rows partitioned by instance and invalid rows to a side
     table (``path/quarantine``)."""
-    table = table.persist()
     table.where(F.col("valid")).write.mode("overwrite").partitionBy("instance").parquet(f"{path}/reports")
     table.where(~F.col("valid")).write.mode("overwrite").parquet(f"{path}/quarantine")

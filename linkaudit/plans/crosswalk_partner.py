@@ -31,6 +31,7 @@ def _write_outputs(pairs: DataFrame, buckets: DataFrame, out: str, inputs: dict[
     sizes = {name: df.count() for name, df in inputs.items()}
     sizes.update({r["bucket"]: r["n"] for r in buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()})
     log.info("input and bucket counts: %s", sizes)
+    pairs.unpersist()
 
 
 def benchmark_crosswalk_partner(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

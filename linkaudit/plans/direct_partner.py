@@ -291,11 +291,12 @@ FROM r
 
 
 def benchmark_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: partner links against the buckets they land in."""
+    """One row: partner links against the buckets they land in.  The row is
+    computed at once, and an alert is logged when links are unaccounted for."""
     sure, reports, pending = tables(spark, folder, "sure_links", "link_reports", "pending_reports")
     pairs = direct_pairs(sure, None, reports, pending)
-    counts = C.benchmark_counts(pairs, partner_links=sure)
-    return reconciliation_row(counts)
+    found = reconciliation_row(C.benchmark_counts(pairs, partner_links=sure))
+    return spark.createDataFrame([check_reconciliation(found)], found.schema)
 
 
 def reconciliation_row(counts: DataFrame) -> DataFrame:
@@ -374,6 +375,8 @@ def benchmark_direct_partner(spark: SparkSession, folder: str, out: str | None =
         counts.write.mode("overwrite").option("header", True).csv(f"{out}/counts")
         check_reconciliation(reconciliation_row(counts))
         log.info("benchmark counts: %s", {r["set_name"]: r["n"] for r in counts.collect()})
+        counts.unpersist()
+        pairs.unpersist()
     return buckets
 
 

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkaudit.operators import compare as C
 from linkaudit.operators import review as R
 from linkaudit.operators.decisions import auto_links
-from linkaudit.operators.links import priority_union
+from linkaudit.operators.links import nolink_set, priority_union
 from linkaudit.plans.common import SQL_AUTO_LINK, tables, with_views
 from linkaudit.sources import sinks
 
@@ -176,14 +177,27 @@ GROUP BY rv.reviewer
 """
 
 
+def merged_partner_pairs(sure: DataFrame, exp: DataFrame, nolinks: DataFrame, reports: DataFrame) -> DataFrame:
+    """The merged partner links and the partner's refusals paired with the
+    matcher's decisions on the same source."""
+    links = priority_union(sure, exp).withColumnRenamed("target_id", "partner_target")
+    return C.pair(C.partner_side(links, nolink_set(nolinks)), C.matcher_side(reports), keep_absent=False)
+
+
 def consensus_audit(spark: SparkSession, folder: str, out: str | None = None,
                     refresh: bool = False) -> DataFrame:
-    """Both review comparisons in one table (``against`` is 'auto' or
-    'consensus').  With ``out`` the consensus is stored under ``out`` and
-    reused on later runs unless ``refresh``; bucket tables and rates of both
-    comparisons are written beside it."""
-    review, sure, exp, reports = tables(
-        spark, folder, "review_decisions", "sure_links", "experimental_links", "link_reports")
+    """Three comparisons in one table.
+
+    ``comparison`` is 'partner' (matcher against the merged partner, refusals
+    included, in the buckets of the partner benchmarks), 'review_auto'
+    (reviews against automatic links) or 'review_consensus' (reviews against
+    links that matcher and partner agree on).  Columns of a side that takes
+    no part are null.  With ``out`` the consensus is stored under ``out`` and
+    reused on later runs unless ``refresh``; bucket tables and rates of each
+    comparison are written beside it.
+    """
+    review, sure, exp, nolinks, reports = tables(
+        spark, folder, "review_decisions", "sure_links", "experimental_links", "partner_nolinks", "link_reports")
     if out is not None:
         consensus = sinks.materialize(spark, f"{out}/consensus", lambda: consensus_of(sure, exp, reports), refresh)
     else:
@@ -191,11 +205,21 @@ def consensus_audit(spark: SparkSession, folder: str, out: str | None = None,
     against_auto = R.review_pairs(_auto_reference(reports), review)
     against_cons = R.review_pairs(
         consensus.select("source_id", F.col("target_id").alias("ref_target"), "nomcandidat"), review)
-    cols = ["bucket", "source_id", "ref_target", "review_target", "review_decision", "reviewer"]
-    result = against_auto.select(F.lit("auto").alias("against"), *cols).unionByName(
-        against_cons.select(F.lit("consensus").alias("against"), *cols)) \
-        .withColumnRenamed("ref_target", "reference_target")
+    pairs = merged_partner_pairs(sure, exp, nolinks, reports)
+    against_partner = pairs.withColumn("bucket", C.bucket_of()).where(F.col("bucket").isNotNull()).select(
+        "bucket", "source_id", "matcher_target", "partner_target")
+    reviewed = ["review_target", "review_decision", "reviewer"]
+    matcher_target = F.col("ref_target").alias("matcher_target")
+    result = (against_partner.select(F.lit("partner").alias("comparison"), "*")
+              .unionByName(against_auto.select(F.lit("review_auto").alias("comparison"), "bucket", "source_id",
+                                               matcher_target, *reviewed), allowMissingColumns=True)
+              .unionByName(against_cons.select(F.lit("review_consensus").alias("comparison"), "bucket", "source_id",
+                                               matcher_target, F.col("ref_target").alias("partner_target"),
+                                               *reviewed), allowMissingColumns=True))
     if out is not None:
+        sinks.write_buckets(against_partner, f"{out}/against_partner/buckets")
+        C.rate_rows(C.benchmark_counts(pairs, reports), C.DIRECT_RATES).write.mode("overwrite").option(
+            "header", True).csv(f"{out}/against_partner/rates")
         _write_review(against_auto.drop("part"), R.review_rates(against_auto, review), f"{out}/against_auto")
         _write_review(against_cons.drop("part"), R.review_rates(against_cons, review), f"{out}/against_consensus")
     return result

@@ -17,6 +17,11 @@ CSV_OPTIONS = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: str | None = None) -> None:
     """Overwrite ``path`` with ``df`` as UTF-8 CSV (values are not trimmed)."""
     writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep)

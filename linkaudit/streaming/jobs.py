@@ -28,6 +28,7 @@ from linkaudit.operators.joins import hot_keys
 from linkaudit.operators.links import sure_link_set
 from linkaudit.operators.progress import _progress_columns
 from linkaudit.session import checkpoint_dir
+from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
 
@@ -36,8 +37,8 @@ def _state_folder(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{checkpoint_dir(spark)}/linkaudit/{job}/{digest}"
 
 
-def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table read as a file stream, one file per micro-batch.
+def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table read as a file stream, up to ``files_per_batch`` files at once.
 
     The table is either a folder of arriving Parquet files
     (``<folder>/<name>.parquet/``) or a single file of that name, which is
@@ -45,7 +46,7 @@ def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isFile():
@@ -104,21 +105,15 @@ def stream_agreement_counts(spark: SparkSession, folder: str, out: str | None =
 
 def stream_current_decisions(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Current decision per (instance, source), upserted into a stored table
-    as snapshot files arrive in any order.  Each micro-batch emits the keys
-    it changed; they are merged by key into the next version of the store
-    (numbered by batch, so a replayed batch rewrites the same version)."""
+    as snapshot files arrive in any order.  The store can be shared with
+    batch merges; a replayed micro-batch is merged again and changes nothing."""
     state = _state_folder(spark, "current", folder, store or "")
     store = store or f"{state}/table"
-    keyed = CU.keyed_decisions(_stream(spark, folder, "link_reports"))
-    best = CU.reduce_current(keyed)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        versions = [v for v in CU._versions(spark, store) if v <= batch_id]
-        existing = spark.read.parquet(f"{store}/version={versions[-1]}") if versions else None
-        merged = batch if existing is None else CU.reduce_current(existing.unionByName(batch))
-        merged.write.mode("overwrite").parquet(f"{store}/version={batch_id + 1}")
+        CU.upsert_current(spark, store, batch)
 
-    _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{state}/checkpoint")
+    _run(_stream(spark, folder, "link_reports").writeStream.foreachBatch(upsert), f"{state}/checkpoint")
     current = CU.read_current(spark, store)
     if current is None:
         current = CU.current_decisions(read_table(spark, folder, "link_reports").limit(0))
@@ -140,18 +135,21 @@ def stream_validate_links(spark: SparkSession, folder: str, out: str | None = No
     out = out or f"{state}/result"
     records = read_table(spark, folder, "authority_records")
     local = read_table(spark, folder, "local_records")
-    registry = RC.dedup_registry(RC.registry_extract(records))
-    local_recs = RC.local_extract(RC.collapse_local_records(local))
+    # Stored once, so that no micro-batch extracts the records again.
+    extracts = StoredTables(spark, "validate-extracts")
+    registry = extracts.save(RC.dedup_registry(RC.registry_extract(records)), "registry")
+    local_recs = extracts.save(RC.local_extract(RC.collapse_local_records(local)), "local")
     answers = _responses(read_table(spark, folder, "registry_responses"))
     columns = ["file_name", "line_no", "source_id", "target_id", "verdict", "distance", "score", "findings"]
 
     def validate_batch(batch: DataFrame, batch_id: int) -> None:
         hot_targets = hot_keys(batch, "target_id")
         attached = RC.attach_records(batch, registry, local_recs, hot_targets)
-        attached = RC.left_lookup(attached, answers, "target_id", "r_target", hot_targets)
+        attached = RC.left_lookup(attached, answers, "target_id", "r_target", hot_targets, RC.LINK_SPREAD)
         checked = RU.apply_rules(attached, settings).select(*columns)
         checked.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     links = _stream(spark, folder, "link_reports").where(in_scope())
     _run(links.writeStream.foreachBatch(validate_batch), f"{state}/checkpoint")
+    extracts.drop("registry", "local")
     return spark.read.parquet(out).select(*columns)
