@@ -85,19 +85,19 @@ Encoder = Callable[[list[str]], list[list[int]]]
 _BLOCK = "block long, shard int, keys array<long>, counts binary, sequence binary, words binary"
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+def _runs(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[list, list]]:
     """(keys, texts) of one block after the other."""
     for batch in batches:
-        for first, texts in chunks(batch.column(1).to_pylist(), BLOCK_CHARS):
+        for first, texts in chunks(batch.column(1).to_pylist(), chars):
             yield batch.column(0).slice(first, len(texts)).to_pylist(), texts
 
 
-def _blocks(shards: int):
+def _blocks(shards: int, chars: int = BLOCK_CHARS):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         schema = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.list_(pa.int64())),
                             ("counts", pa.binary()), ("sequence", pa.binary()), ("words", pa.binary())])
-        for k, (keys, texts) in enumerate(_runs(batches)):
+        for k, (keys, texts) in enumerate(_runs(batches, chars)):
             block = task << 32 | k
             words, sequence, counts = pretokens.distinct(texts)
             dealt = np.array([hash_of(w) for w in words], np.uint64) % np.uint64(shards)
@@ -183,14 +183,16 @@ def _assemble(left: pa.Table, right: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(block["keys"], pa.int64()), "ids": pa.array(encoded, pa.binary())})
 
 
-def encode(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "text",
+           block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(key, ids): the token ids of every text as little-endian unsigned
-    32-bit integers."""
+    32-bit integers.  Smaller blocks need less memory, but more of the
+    frequent words travel again."""
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = StoredTables(spark, "bpe")
     blocks = store.save(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-                        .mapInArrow(_blocks(shards), _BLOCK), "blocks")
+                        .mapInArrow(_blocks(shards, block_chars), _BLOCK), "blocks")
     words = blocks.where("shard >= 0").select("block", "shard", "counts", "words").repartition("shard") \
         .sortWithinPartitions("shard").mapInArrow(_encode_words(encoder), "block long, shard int, lengths binary, ids binary")
     joined = blocks.where("shard < 0").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(

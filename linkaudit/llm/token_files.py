@@ -32,6 +32,8 @@ from linkaudit.sources.tables import read_table
 
 #: A block is closed once it has this many tokens.
 BLOCK_TOKENS = 1 << 20
+#: Characters of text encoded together; the tokenizer needs memory beside them.
+ENCODED_CHARS = 6_000_000
 
 _BLOCK = ("part int, number int, keys array<long>, counts array<long>, n_tokens long, stream binary, "
           "checkpoints binary, crc32 long")
@@ -110,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
                    for data in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
-    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text)
+    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text, ENCODED_CHARS)
     tokens = store.save(encoded.withColumnRenamed(key, "key").mapInArrow(finish, "key long, ids binary"), "tokens")
     seen = tokens.select("ids").mapInArrow(_count(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     every = docs.sparkSession.range(symbols).withColumnRenamed("id", "token")
