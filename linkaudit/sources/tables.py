@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
-    "link_reports", "pending_reports", "review_decisions", "crosswalk", "partner_links",
+    "link_reports", "pending_reports", "review_decisions", "crosswalk", "crosswalk_update", "partner_links",
     "sure_links", "experimental_links", "partner_nolinks", "authority_records",
     "local_records", "registry_responses",
 )

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("link_reports", "pending_reports", "review_decisions", "crosswalk", "partner_links",
+TABLES = ("link_reports", "pending_reports", "review_decisions", "crosswalk", "crosswalk_update", "partner_links",
           "sure_links", "experimental_links", "partner_nolinks", "authority_records",
           "local_records", "registry_responses")
 

@@ -4,7 +4,9 @@ copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from linkaudit.plans import crosswalk_partner, direct_partner, export, partners, reports, review, validation
+from linkaudit.plans import (
+    crosswalk_partner, direct_partner, export, followup, partners, reports, review, validation,
+)
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -57,6 +59,9 @@ CASES = {
     "export_manual_links": (export.export_manual_links, export.EXPORT_MANUAL_LINKS_SQL),
     "progress_report": (reports.progress_report, reports.PROGRESS_REPORT_SQL),
     "ingest_partner_links": (partners.ingest_partner_links, partners.INGEST_PARTNER_LINKS_SQL),
+    "decision_changes": (followup.decision_changes, followup.DECISION_CHANGES_SQL),
+    "reviewer_workload": (followup.reviewer_workload, followup.REVIEWER_WORKLOAD_SQL),
+    "crosswalk_conflicts": (followup.crosswalk_conflicts, followup.CROSSWALK_CONFLICTS_SQL),
 }
 
 
