@@ -33,7 +33,7 @@ from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
 #: Characters of text in a block; a longer text forms a block of its own.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 #: Texts of about this many characters are put together at once.
 _PIECE = 2_000_000
 
@@ -92,7 +92,7 @@ def _runs(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[list,
             yield batch.column(0).slice(first, len(texts)).to_pylist(), texts
 
 
-def _blocks(shards: int, chars: int = BLOCK_CHARS):
+def _blocks(shards: int, chars: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         schema = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.list_(pa.int64())),
