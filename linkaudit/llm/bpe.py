@@ -16,10 +16,11 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 import zstandard
@@ -33,7 +34,7 @@ from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
 #: Characters of text in a block; a longer text forms a block of its own.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 16_000_000
 #: Texts of about this many characters are put together at once.
 _PIECE = 2_000_000
 
@@ -184,10 +185,15 @@ def _assemble(left: pa.Table, right: pa.Table) -> pa.Table:
 
 
 def encode(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "text",
-           block_chars: int = BLOCK_CHARS) -> DataFrame:
+           block_chars: int = BLOCK_CHARS, then: Callable[[pa.Table], pa.Table] | None = None,
+           added: str = "") -> DataFrame:
     """(key, ids): the token ids of every text as little-endian unsigned
     32-bit integers.  Smaller blocks need less memory, but more of the
-    frequent words travel again."""
+    frequent words travel again.
+
+    ``then`` changes the finished rows of a block while they are still in its
+    task, so that no more than a block is held at once; ``added`` names the
+    columns that it appends, as in a schema."""
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = StoredTables(spark, "bpe")
@@ -195,25 +201,47 @@ def encode(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "
                         .mapInArrow(_blocks(shards, block_chars), _BLOCK), "blocks")
     words = blocks.where("shard >= 0").select("block", "shard", "counts", "words").repartition("shard") \
         .sortWithinPartitions("shard").mapInArrow(_encode_words(encoder), "block long, shard int, lengths binary, ids binary")
+
+    def finished(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = _assemble(left, right)
+        return then(found) if then else found
+
     joined = blocks.where("shard < 0").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        _assemble, "key long, ids binary")
+        finished, ", ".join(filter(None, ["key long, ids binary", added])))
     return joined.withColumnRenamed("key", key)
 
 
+@lru_cache(maxsize=2)
+def _tokens(lines: tuple[bytes, ...]) -> dict[int, bytes]:
+    return {rank: token for token, rank in _ranks(lines).items()}
+
+
+def _decoded(values: Iterable[bytes | None], ranks: tuple[bytes, ...]) -> list[bytes | None]:
+    tokens = _tokens(ranks)
+    return [None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+            for ids in values]
+
+
 def decode(encoded: DataFrame, ranks: tuple[bytes, ...], ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for; null stays null.  The
     table of tokens has a fixed size and goes to every task."""
     @F.pandas_udf("binary")
     def joined(column):
-        tokens = {rank: token for token, rank in _ranks(ranks).items()}
-        return column.map(lambda data: None if data is None else
-                          b"".join(map(tokens.__getitem__, np.frombuffer(data, "<u4").tolist())))
+        return pd.Series(_decoded(column, ranks), dtype=object)
     return encoded.withColumn(into, joined(ids))
 
 
+def with_decoded(ranks: tuple[bytes, ...]) -> Callable[[pa.Table], pa.Table]:
+    """For ``encode``: decodes the ids of a block again into ``decoded``."""
+    def add(found: pa.Table) -> pa.Table:
+        return found.append_column("decoded", pa.array(_decoded(found["ids"].to_pylist(), ranks), pa.binary()))
+    return add
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded again."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    found = decode(encode(read_table(spark, folder, "documents"), rank_encoder(ranks)), ranks)
+    found = encode(read_table(spark, folder, "documents"), rank_encoder(ranks), then=with_decoded(ranks),
+                   added="decoded binary")
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

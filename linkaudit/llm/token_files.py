@@ -104,14 +104,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     symbols = max(_tokenizer(definition).get_vocab_size(), end_id + 1)
     kind = "<u2" if symbols <= 1 << 16 else "<u4"
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.append(np.frombuffer(data, "<u4"), end_id).astype(kind).tobytes()
-                   for data in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
+    def finish(found: pa.Table) -> pa.Table:
+        ids = [np.append(np.frombuffer(data, "<u4"), end_id).astype(kind).tobytes() for data in found["ids"].to_pylist()]
+        return pa.table({"key": found["key"], "ids": pa.array(ids, pa.binary())})
 
-    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text)
-    tokens = store.save(encoded.withColumnRenamed(key, "key").mapInArrow(finish, "key long, ids binary"), "tokens")
+    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text, then=finish)
+    tokens = store.save(encoded.withColumnRenamed(key, "key"), "tokens")
     seen = tokens.select("ids").mapInArrow(_count(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     every = docs.sparkSession.range(symbols).withColumnRenamed("id", "token")
     every.join(seen, "token", "left").select("token", F.coalesce("n", F.lit(0)).alias("n")).write.parquet(

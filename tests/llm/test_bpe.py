@@ -25,6 +25,14 @@ def test_ids_equal_tiktoken_and_decode(spark):
         assert bytes(rows[i]["decoded"]) == (text or "").encode()
 
 
+def test_decoding_beside_encoding(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    found = bpe.encode(docs, bpe.rank_encoder(ranks), block_chars=1000, then=bpe.with_decoded(ranks), added="decoded binary")
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in found.collect()} == {
+        i: (text or "").encode() for i, text in enumerate(TEXTS)}
+
+
 def test_empty_table(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = spark.createDataFrame([], "doc_id long, text string")
