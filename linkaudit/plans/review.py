@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from linkaudit.operators import compare as C
 from linkaudit.operators import review as R
 from linkaudit.operators.decisions import auto_links
-from linkaudit.operators.links import nolink_set, priority_union
-from linkaudit.plans.common import SQL_AUTO_LINK, tables, with_views
+from linkaudit.operators.links import nolink_set, priority_union, sure_link_set
+from linkaudit.plans.common import SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_NOLINK, SQL_SURE, tables, with_views
 from linkaudit.sources import sinks
 
 SQL_CLEAN = ("regexp_replace(regexp_replace({c}, '[\\x{{2000}}-\\x{{206F}}\\x{{2E00}}-\\x{{2E7F}}\\x{{3000}}-\\x{{303F}}]', '', 'g'), "
@@ -184,6 +184,44 @@ def merged_partner_pairs(sure: DataFrame, exp: DataFrame, nolinks: DataFrame, re
     return C.pair(C.partner_side(links, nolink_set(nolinks)), C.matcher_side(reports), keep_absent=False)
 
 
+def benchmark_merged_partner(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Automatic decisions against the direct partner's merged links and
+    refusals, in the buckets of the partner benchmarks.
+
+    Automatic no-links are held against every line of the sure links only,
+    since an experimental link is too weak to call one false.  With ``out``
+    one table per bucket and the rates are written."""
+    sure, exp, nolinks, reports = tables(
+        spark, folder, "sure_links", "experimental_links", "partner_nolinks", "link_reports")
+    merged = priority_union(sure, exp).withColumnRenamed("target_id", "partner_target").where("source_id is not null")
+    columns = ["source_id", "partner_target", "nomcandidat", "prenomcandidat"]
+    links = merged.select(*columns, F.lit("auto_link").alias("against")).unionByName(
+        sure_link_set(sure).select(*columns, F.lit("auto_nolink").alias("against")))
+    pairs = C.pair(C.partner_side(links, nolink_set(nolinks)),
+                   C.matcher_side(reports, classes=("auto_link", "auto_nolink")), keep_absent=False)
+    pairs = pairs.where("against is null or against = matcher")
+    buckets = pairs.select(C.bucket_of().alias("bucket"), "source_id", "matcher_target", "partner_target",
+                           "target_heading", "nomcandidat", "prenomcandidat")
+    if out is not None:
+        sinks.write_buckets(buckets, f"{out}/buckets")
+        sinks.write_csv(C.rate_rows(C.benchmark_counts(pairs, reports), C.DIRECT_RATES), f"{out}/rates")
+    return buckets
+
+
+BENCHMARK_MERGED_PARTNER_SQL = with_views(SQL_SURE, SQL_NOLINK, SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_PRIORITY) + """
+SELECT CASE WHEN r.target_id = p.target_id THEN 'communs' ELSE 'divergences' END AS bucket, r.source_id,
+       r.target_id AS matcher_target, p.target_id AS partner_target, r.target_heading, p.nomcandidat, p.prenomcandidat
+FROM pu p JOIN auto_link r ON p.source_id = r.source_id
+UNION ALL SELECT 'divergences', r.source_id, r.target_id, NULL, r.target_heading, n.nomcandidat, n.prenomcandidat
+FROM nol n JOIN auto_link r ON n.src = r.source_id
+UNION ALL SELECT 'communs-nonalignements', r.source_id, r.target_id, NULL, r.target_heading, n.nomcandidat, n.prenomcandidat
+FROM nol n JOIN auto_nolink r ON n.src = r.source_id
+UNION ALL SELECT 'divergences-nonalignements', r.source_id, r.target_id, s.idref, r.target_heading, s.nomcandidat,
+                 s.prenomcandidat
+FROM sure s JOIN auto_nolink r ON s.src = r.source_id
+"""
+
+
 def consensus_audit(spark: SparkSession, folder: str, out: str | None = None,
                     refresh: bool = False) -> DataFrame:
     """Three comparisons in one table.

@@ -5,7 +5,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from linkaudit.plans import (
-    crosswalk_partner, direct_partner, export, followup, partners, reports, review, validation,
+    crosswalk_partner, direct_partner, export, followup, migration, partners, reports, review, validation,
 )
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
@@ -62,6 +62,10 @@ CASES = {
     "decision_changes": (followup.decision_changes, followup.DECISION_CHANGES_SQL),
     "reviewer_workload": (followup.reviewer_workload, followup.REVIEWER_WORKLOAD_SQL),
     "crosswalk_conflicts": (followup.crosswalk_conflicts, followup.CROSSWALK_CONFLICTS_SQL),
+    "matcher_regressions": (migration.matcher_regressions, migration.MATCHER_REGRESSIONS_SQL),
+    "migration_status": (migration.migration_status, migration.MIGRATION_STATUS_SQL),
+    "partner_export_delta": (migration.partner_export_delta, migration.PARTNER_EXPORT_DELTA_SQL),
+    "benchmark_merged_partner": (review.benchmark_merged_partner, review.BENCHMARK_MERGED_PARTNER_SQL),
 }
 
 
