@@ -38,16 +38,19 @@ def life_dates(c) -> tuple[Column, Column]:
     return birth, death
 
 
-def dates_conflict(a, b) -> Column:
+def dates_conflict(a, b, compare_early_years: bool = False) -> Column:
     """True when two date tokens cannot denote the same year.
 
     Question marks are ignored.  An empty token, or one starting with 0, never
     conflicts.  With a dot on either side only positions held by both, and
-    undotted on both, are compared; otherwise the texts must be equal.
+    undotted on both, are compared; otherwise the texts must be equal.  With
+    ``compare_early_years`` a token starting with 0 is compared like any other.
     """
     a = F.replace(_col(a), F.lit("?"), F.lit(""))
     b = F.replace(_col(b), F.lit("?"), F.lit(""))
-    blank = (a == "") | (b == "") | a.startswith("0") | b.startswith("0")
+    blank = (a == "") | (b == "")
+    if not compare_early_years:
+        blank = blank | a.startswith("0") | b.startswith("0")
     dotted = a.contains(".") | b.contains(".")
 
     def differs(i):
@@ -98,18 +101,21 @@ def _integer_canonical(x: Column) -> Column:
     return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits)
 
 
-def numbers_overlap(sources, targets) -> Column:
+def numbers_overlap(sources, targets, skip_non_numeric: bool = False) -> Column:
     """Whether some pair of the two lists is equal as integers.
 
     Both lists must be non-empty and hold only integers (optional surrounding
     white space and sign, ASCII digits); one other value, an empty string
-    included, makes the answer false.  Never null.
+    included, makes the answer false, unless ``skip_non_numeric`` leaves such
+    values out.  Never null.
     """
     sources, targets = _col(sources), _col(targets)
 
     def is_int(x):
         return x.rlike(INTEGER_TEXT)
 
+    if skip_non_numeric:
+        sources, targets = F.filter(sources, is_int), F.filter(targets, is_int)
     pair = F.arrays_overlap(F.transform(sources, _integer_canonical), F.transform(targets, _integer_canonical))
     return F.coalesce(
         (F.size(sources) > 0) & (F.size(targets) > 0)

@@ -41,11 +41,15 @@ DEFAULT_RULES = ALL_RULES - {"profession"}
 class RuleSettings:
     """Which checks run, the distance limit, and the registry record set the
     name checks assume (``persons`` compares person name subfields; any
-    other set enables the meeting-title and corporate-name checks)."""
+    other set enables the meeting-title and corporate-name checks).  Meeting
+    numbers and years that aren't integers can be skipped instead of ruling a
+    match out, and years before 1000 compared instead of never conflicting."""
     rules: frozenset = field(default=DEFAULT_RULES)
     limit: float = DISTANCE_LIMIT
     similarity_set: str = PERSONS
     corporate_set: str = "corporate"
+    skip_non_numeric: bool = False
+    compare_early_years: bool = False
 
 
 def headings_present() -> Column:
@@ -83,12 +87,12 @@ def match_meeting_place(limit: float = DISTANCE_LIMIT) -> Column:
     return F.when(_meeting_with_record() & _close("l_places", "t_places", limit), 10).otherwise(0)
 
 
-def match_meeting_number() -> Column:
-    return F.when(_meeting_with_record() & numbers_overlap("l_numbers", "t_numbers"), 10).otherwise(0)
+def match_meeting_number(skip_non_numeric: bool = False) -> Column:
+    return F.when(_meeting_with_record() & numbers_overlap("l_numbers", "t_numbers", skip_non_numeric), 10).otherwise(0)
 
 
-def match_meeting_year() -> Column:
-    return F.when(_meeting_with_record() & numbers_overlap("l_years", "t_years"), 10).otherwise(0)
+def match_meeting_year(skip_non_numeric: bool = False) -> Column:
+    return F.when(_meeting_with_record() & numbers_overlap("l_years", "t_years", skip_non_numeric), 10).otherwise(0)
 
 
 def match_meeting_title(limit: float = DISTANCE_LIMIT, target_set: str = "corporate") -> Column:
@@ -146,12 +150,12 @@ def _date_text(subfield: str, heading: str) -> Column:
     return F.when(F.coalesce(sub.rlike(LIFE_DATE_PATTERN), F.lit(False)), sub).otherwise(F.col(heading))
 
 
-def check_life_dates() -> dict[str, Column]:
+def check_life_dates(compare_early_years: bool = False) -> dict[str, Column]:
     sb, sd = life_dates(_date_text("l_d100", "source_heading"))
     tb, td = life_dates(_date_text("t_d100", "target_heading"))
     both = headings_present() & sb.isNotNull() & tb.isNotNull()
-    label = F.when(both, F.when(dates_conflict(sb, tb) | dates_conflict(sd, td), F.lit(CHECK_DATES))
-                   .otherwise(F.lit(OK_DATES)))
+    conflict = dates_conflict(sb, tb, compare_early_years) | dates_conflict(sd, td, compare_early_years)
+    label = F.when(both, F.when(conflict, F.lit(CHECK_DATES)).otherwise(F.lit(OK_DATES)))
     return {"source_birth": sb, "source_death": sd, "target_birth": tb, "target_death": td,
             "dates_label": label}
 
@@ -178,13 +182,13 @@ def apply_rules(attached: DataFrame, settings: RuleSettings = RuleSettings()) ->
     cols: dict[str, Column] = dict(check_headings_present())
     null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     cols["author_label"] = flag_author_title() if "author_title" in rules else null_s
-    dates = check_life_dates() if "dates" in rules else {
+    dates = check_life_dates(settings.compare_early_years) if "dates" in rules else {
         "source_birth": null_s, "source_death": null_s, "target_birth": null_s, "target_death": null_s,
         "dates_label": null_s}
     cols.update(dates)
     cols["place_points"] = match_meeting_place(t) if "places" in rules else F.lit(0)
-    cols["number_points"] = match_meeting_number() if "numbers" in rules else F.lit(0)
-    cols["year_points"] = match_meeting_year() if "years" in rules else F.lit(0)
+    cols["number_points"] = match_meeting_number(settings.skip_non_numeric) if "numbers" in rules else F.lit(0)
+    cols["year_points"] = match_meeting_year(settings.skip_non_numeric) if "years" in rules else F.lit(0)
     cols["title_points"] = match_meeting_title(t, settings.corporate_set) if "titles" in rules else F.lit(0)
     out = attached.withColumns(cols)
     # Each distance is a column of its own before labels and points use it, so it is computed once.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkaudit.functions.identifiers import instance_of
 from linkaudit.functions.marc import json_has_tag
 from linkaudit.functions.rates import percent_whole
-from linkaudit.functions.text import DISTANCE_LIMIT, min_pair_distance, numbers_overlap
+from linkaudit.functions.text import DISTANCE_LIMIT, dates_conflict, life_dates, min_pair_distance, numbers_overlap
 from linkaudit.operators.joins import hot_keys
 from linkaudit.operators import records as RC
 from linkaudit.operators import rules as RU
@@ -265,6 +265,25 @@ def numbers_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*_KEY, numbers_overlap("l_numbers", "t_numbers").alias("overlap"))
 
 
+def rule_option_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Links whose number or date check would change if non-numeric meeting
+    numbers were skipped, or years before 1000 compared, to decide on both
+    settings (see ``RuleSettings``)."""
+    links = attached_links(spark, folder, with_responses=False).where(
+        (F.col("l_kind") == "meeting") & F.col("has_target_record") & F.col("has_local_record"))
+    numbers = links.where(numbers_overlap("l_numbers", "t_numbers") != numbers_overlap("l_numbers", "t_numbers", True))
+    (reports,) = tables(spark, folder, "link_reports")
+    (sb, sd), (tb, td) = life_dates("source_heading"), life_dates("target_heading")
+
+    def conflict(early):
+        return dates_conflict(sb, tb, early) | dates_conflict(sd, td, early)
+
+    dates = reports.where(sb.isNotNull() & tb.isNotNull() & (conflict(False) != conflict(True)))
+    columns = [*_KEY, "source_id", "target_id"]
+    return numbers.select(F.lit("skip_non_numeric").alias("option"), *columns).unionByName(
+        dates.select(F.lit("compare_early_years").alias("option"), *columns))
+
+
 # ---------------------------------------------------------------- verdicts
 
 def resolve_verdict(spark: SparkSession, folder: str, settings: RU.RuleSettings = RU.RuleSettings()) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions import identifiers as I
 from linkaudit.functions import text as T
+from linkaudit.operators.links import find_records
+from linkaudit.operators.rules import RuleSettings
 from linkaudit.plans import validation
 
 REPORT_SCHEMA = ("file_name string, line_no bigint, source_id string, target_id string, candidates string, "
@@ -143,3 +145,58 @@ def test_suspect_tables_all_written(spark, scratch):
     validation.route_suspects(spark, folder, out=f"{scratch}/out")
     import os
     assert sorted(os.listdir(f"{scratch}/out")) == ["author_title", "dates", "errors", "forms"]
+
+
+@pytest.mark.parametrize("a,b,want", [("0950", "0951", True), ("0950", "0950", False), ("095.", "0951", False),
+                                      ("", "0951", False), ("1901", "1902", True)])
+def test_early_years_compared_on_request(spark, a, b, want):
+    assert _one(spark, T.dates_conflict("a", "b", True), "a string, b string", a, b) is want
+
+
+@pytest.mark.parametrize("a,b,want", [(["5"], ["5e", "05"], True), (["", "5"], ["5"], True), (["5e"], ["5e"], False),
+                                      ([], ["5"], False), ([None, "4"], ["5"], False), (None, ["5"], False)])
+def test_non_numeric_values_skipped_on_request(spark, a, b, want):
+    assert _one(spark, T.numbers_overlap("a", "b", True), "a array<string>, b array<string>", a, b) is want
+
+
+def test_rule_option_effects(spark, scratch):
+    records = [_rec(1, "m1", [("111", [("a", "Forum alpin"), ("n", "5e"), ("n", "05")])])]
+    local = [("local-meetings.tsv", 1, "sm", "L1", "111", MEETING)]
+    rows = [_report(1, "sm", "m1", "Forum alpin", "Forum alpin"),
+            _report(2, "s2", "t2", "Morel, Anne (0950-1001)", "Morel, Anne (0951-1001)"),
+            _report(3, "s3", "t3", "Morel, Anne (1950-)", "Morel, Anne (1951-)")]
+    folder = _tables(spark, scratch, rows, records, local)
+    assert sorted(map(tuple, validation.rule_option_effects(spark, folder).collect())) == [
+        ("compare_early_years", rows[1][0], 2, "s2", "t2"), ("skip_non_numeric", rows[0][0], 1, "sm", "m1")]
+    lenient = RuleSettings(skip_non_numeric=True, compare_early_years=True)
+    assert {r["line_no"]: r["score"] for r in validation.resolve_verdict(spark, folder, lenient).collect()}[1] == 20
+    assert {r["line_no"]: r["score"] for r in validation.resolve_verdict(spark, folder).collect()}[1] == 10
+
+
+def test_professions_summary_and_trace(spark, scratch):
+    records = [_rec(n, f"t{n}", [("100", [("a", "Morel, Anne"), ("c", c)])]) for n, c in ((1, "peintres"), (2, "abbe"))]
+    local = [("local-persons.tsv", 1, "s1", "L1", "100", "$$a Morel, Anne $$c peintre"),
+             ("local-persons.tsv", 2, "s2", "L2", "100", "$$a Morel, Anne $$c abbé"),
+             ("local-persons.tsv", 3, "s3", "L3", "100", "$$a Morel, Anne")]
+    rows = [_report(1, "s1", "t1", "Morel, Anne", "Morel, Anne"), _report(2, "s2", "t2", "Morel, Anne", "Morel, Anne"),
+            _report(3, "s3", "t2", "Morel, Anne", "Morel, Anne"), _report(4, "s1", "t1", "Morel, Anne", None)]
+    folder = _tables(spark, scratch, rows, records, local)
+    found = {r["line_no"]: (r["label"], r["distance"]) for r in validation.check_profession(spark, folder).collect()}
+    assert found == {1: ("OK ($$c)", 1 / 7), 2: ("Vérifier professions", 0.25), 3: (None, None)}
+    counts = {r["verdict"]: (r["instance"], r["decision"], r["in_scope"], r["n"])
+              for r in validation.verdict_summary(spark, folder).collect()}
+    assert counts == {"OK (levenshtein)": ("T-1", "auto", True, 3),
+                      "Erreur de validation": ("T-1", "auto", True, 1)}
+    traces = {r["line_no"]: r["trace"] for r in validation.explain_verdict(spark, folder).collect()}
+    assert traces[1] == "terms 'Morel, Anne' against 'Morel, Anne' | distance 0.000" and traces[4] == ""
+
+
+def test_find_records(spark):
+    crosswalk = spark.createDataFrame(
+        [("(RERO)vtls0012", None, "a", "Morel (1840-)"), (None, "A0012", "b", None), ("x12", None, "c", "Favre")],
+        "id_rero string, id_rero_a string, id string, main_form string")
+    links = spark.createDataFrame([("vtls0012", "t1", None), ("13", "t2", "Morel, Anne"), ("14", "t3", "morel")],
+                                  "rero_id string, idref_id string, author_heading string")
+    found = {(r["origin"], r["other_id"]) for r in find_records(crosswalk, links, "0012", "Morel").collect()}
+    assert found == {("crosswalk", "a"), ("crosswalk", "b"), ("partner_links", "t1"), ("partner_links", "t2")}
+    assert [r["other_id"] for r in find_records(crosswalk, links, None, "Favre").collect()] == ["c"]
