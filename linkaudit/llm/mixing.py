@@ -6,10 +6,12 @@ down, and due at slot k / w, rounded up; the released block that is due first
 gets the next slot.  At any slot every source is then less than one block away
 from its share.
 
-Weights are rounded to multiples of 1 / ``PERIOD``, so the schedule repeats
-after that many slots and is worked out once; the position of every block
-follows by arithmetic in a join.  When a source runs out, the others go on
-with their weights in proportion, and a new schedule starts at that slot.
+Release and due times follow from the weights as given, in whole numbers, for
+every block of the corpus, so the bound holds however long the mixture is and
+however small a weight.  When a source runs out, the others go on with their
+weights in proportion, and a new schedule starts at that slot.  The schedule is
+worked out in one place, from the number of blocks alone: a terabyte of text
+has about four million.
 
 All documents stay.  A null source is a source of its own, a null text counts
 as empty, and rows with equal ids stand together.  Sources without a weight
@@ -20,88 +22,64 @@ number of sources is taken to be small, as someone sets or reads their weights.
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkaudit.sources.tables import read_table
 
-#: Slots after which a schedule repeats; weights are multiples of its inverse.
-PERIOD = 1_000
 #: Characters of text in a block.
 BLOCK_CHARS = 1 << 18
 #: Without given weights a source weighs its size to this power, which lifts small sources.
 SIZE_EXPONENT = 0.7
-
-
-def shares(weights: dict[str | None, float]) -> dict[str | None, int]:
-    """Whole slots of a period for every source, at least one each, in
-    proportion to the weights (largest remainders)."""
-    total = sum(weights.values())
-    slots = max(PERIOD, 10 * len(weights))
-    exact = {s: w / total * slots for s, w in weights.items()}
-    found = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (found[s] - exact[s], s is None, s or ""))
-    spare, k = slots - sum(found.values()), 0
-    while spare:
-        source = order[k % len(order)] if spare > 0 else max(found, key=lambda s: (found[s], s is None, s or ""))
-        found[source] += 1 if spare > 0 else -1
-        spare += -1 if spare > 0 else 1
-        k += 1
-    return found
-
-
-def schedule(slots: dict[str | None, int]) -> list[str | None]:
-    """The source of every slot of a period: earliest deadline first among the
-    released blocks."""
-    period = sum(slots.values())
-    names = sorted(slots, key=lambda s: (s is None, s or ""))
-    due = lambda i, k: -(-k * period // slots[names[i]])
-    released: list[tuple[int, int, int]] = []
-    later = [(0, i, 1) for i in range(len(names))]
-    found = []
-    for now in range(period):
-        while later and later[0][0] <= now:
-            _, i, k = heapq.heappop(later)
-            heapq.heappush(released, (due(i, k), i, k))
-        _, i, k = heapq.heappop(released)
-        found.append(names[i])
-        if k < slots[names[i]]:
-            heapq.heappush(later, (k * period // slots[names[i]], i, k + 1))
-    return found
-
-
-def phases(weights: dict[str | None, float], blocks: dict[str | None, int]) -> list[tuple]:
-    """Rows (source, first block, end block, first slot, period, places) that
-    place every block: the i-th block of a row stands ``places[i % n]`` slots
-    into its period, where n is the number of places."""
-    left = {s: n for s, n in blocks.items() if n and weights.get(s, 0) > 0}
-    done = dict.fromkeys(blocks, 0)
-    rows, start = [], 0
+#: Blocks whose slots travel in one row, as a power of two.
+_ROW_BITS = 12
+
+
+def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) -> dict[str | None, array]:
+    """The slots of all blocks of every source: earliest deadline first among
+    the released blocks."""
+    names = sorted(blocks, key=lambda s: (s is None, s or ""))
+    exact = {s: Fraction(weights[s]) for s in names if blocks[s] and weights.get(s, 0) > 0}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    slots = {s: array("q") for s in names}
+    left, start = list(exact), 0
     while left:
-        slots = shares({s: weights[s] for s in left})
-        period = sum(slots.values())
-        order = schedule(slots)
-        places: dict[str | None, list[int]] = {s: [] for s in left}
-        for slot, source in enumerate(order):
-            places[source].append(slot)
-        # The phase ends with the last block of the source that runs out first.
-        length = 1 + min((n - 1) // slots[s] * period + places[s][(n - 1) % slots[s]] for s, n in left.items())
-        whole, part = divmod(length, period)
-        for s in list(left):
-            used = whole * slots[s] + sum(slot < part for slot in places[s])
-            rows.append((s, done[s], done[s] + used, start, period, places[s]))
-            done[s] += used
-            left[s] -= used
-            if not left[s]:
-                del left[s]
-        start += length
-    for s in sorted(blocks, key=lambda s: (s is None, s or "")):
-        if done[s] < blocks[s]:
-            rows.append((s, 0, blocks[s], start, 1, [0]))
+        claims = [int(exact[s] * unit) for s in left]
+        total = sum(claims)
+        released: list[tuple[int, int, int]] = []
+        later = [(0, i, 1) for i in range(len(left))]
+        now, out = 0, False
+        while not out:
+            while later and later[0][0] <= now:
+                _, i, k = heapq.heappop(later)
+                heapq.heappush(released, (-(-k * total // claims[i]), i, k))
+            _, i, k = heapq.heappop(released)
+            own = slots[left[i]]
+            own.append(start + now)
+            heapq.heappush(later, (k * total // claims[i], i, k + 1))
+            now, out = now + 1, len(own) == blocks[left[i]]
+        start += now
+        left = [s for s in left if len(slots[s]) < blocks[s]]
+    for s in names:
+        if s not in exact:
+            slots[s].extend(range(start, start + blocks[s]))
             start += blocks[s]
-    return rows
+    return slots
+
+
+def _slot_table(slots: dict[str | None, array]) -> pa.Table:
+    """(of, range, places): the slots by source and range of blocks."""
+    rows = [(s, k >> _ROW_BITS, np.array(own[k:k + (1 << _ROW_BITS)])) for s, own in slots.items()
+            for k in range(0, len(own), 1 << _ROW_BITS)]
+    return pa.table([pa.array(column, kind) for column, kind in zip(
+        zip(*rows) if rows else ((), (), ()), (pa.string(), pa.int64(), pa.list_(pa.int64())))], ["of", "range", "places"])
 
 
 def _with_blocks(sizes: DataFrame) -> DataFrame:
@@ -129,15 +107,11 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None) -> Data
     totals = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     if weights is None:
         weights = {source: size ** SIZE_EXPONENT for source, size in totals.items()}
-    placed = docs.sparkSession.createDataFrame(
-        phases(weights, {source: (size - 1) // BLOCK_CHARS + 1 for source, size in totals.items()}),
-        "of string, first long, end long, start long, period long, places array<int>")
-    number = F.col("block") - F.col("first")
-    count = F.size("places")
-    slot = F.col("start") + F.floor(number / count) * F.col("period") + F.get("places", (number % count).cast("int"))
+    placed = docs.sparkSession.createDataFrame(_slot_table(schedule(
+        weights, {source: (size - 1) // BLOCK_CHARS + 1 for source, size in totals.items()})))
+    slot = F.get("places", F.col("block").bitwiseAND((1 << _ROW_BITS) - 1).cast("int"))
     return _with_blocks(sizes).join(F.broadcast(placed), F.col("source").eqNullSafe(F.col("of")) & (
-        F.col("block") >= F.col("first")) & (F.col("block") < F.col("end"))).select(
-        "doc_id", "source", "size", "block", slot.alias("slot"))
+        F.shiftright("block", _ROW_BITS) == F.col("range"))).select("doc_id", "source", "size", "block", slot.alias("slot"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,

@@ -1,5 +1,6 @@
 """Deviation of the mixture from its target weights, and odd tables."""
 
+import math
 import random
 
 import pytest
@@ -7,24 +8,34 @@ import pytest
 from linkaudit.llm import mixing
 
 
+def _order(slots):
+    """The source of every slot; each slot is taken once."""
+    placed = sorted((slot, s) for s, own in slots.items() for slot in own)
+    assert [slot for slot, _ in placed] == list(range(len(placed)))
+    return [s for _, s in placed]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_every_source_stays_within_a_block_of_its_share(seed):
     numbers = random.Random(seed)
-    slots = mixing.shares({f"s{i}": numbers.random() ** 4 + 1e-6 for i in range(numbers.randrange(1, 40))})
-    period, seen = sum(slots.values()), dict.fromkeys(slots, 0)
-    for now, source in enumerate(mixing.schedule(slots), 1):
+    weights = {f"s{i}": numbers.random() ** 4 + 1e-6 for i in range(numbers.randrange(2, 40))} | {"rare": 1e-4}
+    total, length = sum(weights.values()), 30_000
+    # The first source to run out does so at about the given length.
+    blocks = {s: math.ceil(length * w / total) + 1 for s, w in weights.items()}
+    seen = dict.fromkeys(weights, 0)
+    for now, source in enumerate(_order(mixing.schedule(weights, blocks)), 1):
         seen[source] += 1
-        assert all(abs(seen[s] - now * n / period) < 1 for s, n in slots.items())
-    assert seen == slots
+        assert all(abs(seen[s] - now * w / total) < 1 + 1e-6 for s, w in weights.items())
+        if seen[source] == blocks[source]:
+            break
+    assert now > length / 2
 
 
-def test_phases_place_every_block_once():
-    blocks = {"a": 5000, "b": 700, None: 13, "d": 1, "unweighted": 4}
-    slots = []
-    for _, first, end, start, period, places in mixing.phases({"a": 1, "b": 2, None: 0.5, "d": 3}, blocks):
-        slots += [start + i // len(places) * period + places[i % len(places)] for i in range(end - first)]
-    assert len(slots) == len(set(slots)) == sum(blocks.values())
-    assert max(slots) == len(slots) - 1
+def test_every_block_has_a_slot_of_its_own():
+    blocks = {"a": 5000, "b": 700, None: 13, "d": 1, "unweighted": 4, "empty": 0}
+    slots = mixing.schedule({"a": 1, "b": 2, None: 0.5, "d": 3, "empty": 1}, blocks)
+    assert {s: len(own) for s, own in slots.items()} == blocks
+    assert _order(slots)[-4:] == ["unweighted"] * 4
 
 
 def test_documents_keep_their_rows(spark, monkeypatch):
