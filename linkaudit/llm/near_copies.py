@@ -155,7 +155,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = store.save(texts.mapInArrow(_choices(runs), "doc_id long, node long, paths array<long>"), "choices")
     items = store.save(_with_buckets(chosen, runs), "items")
-    sets = docs.select("text").mapInArrow(_elements, "node long, payload binary")
+    # Of copies one set goes on, or a large group would meet in one bucket with all of them.
+    sets = docs.select("text").mapInArrow(_elements, "node long, payload binary").dropDuplicates(["node"])
     found = store.save(links_in_buckets(items, sets, alike(similarity)), "links")
     return classes(chosen.select("doc_id", "node"), items, found, "doc_id")
 

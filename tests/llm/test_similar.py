@@ -59,6 +59,20 @@ def test_documents_against_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in got.values())
 
 
+def test_copies_are_compared_as_one_set(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))
+    compared = []
+
+    def links(items, sets, compare):
+        compared.append(sets.where("node != 0").count())
+        return buckets.links_in_buckets(items, sets, compare)
+    monkeypatch.setattr(near_copies, "links_in_buckets", links)
+    docs = spark.createDataFrame([(i, text) for i in range(200)] + [(200, text + " end"), (201, "")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in near_copies.near_copies(docs.repartition(4)).collect()}
+    assert compared == [2]
+    assert all(got[i]["n_links"] == 200 and got[i]["class_id"] == 0 for i in range(201))
+
+
 def test_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(buckets, "CELL", 50)
     monkeypatch.setattr(embeddings, "LEAF", 60)
