@@ -12,6 +12,10 @@ passages, compiles these into an Aho-Corasick automaton over words and streams
 its regions through it, which finds every occurrence.  The places found go back
 to all documents that hold the region.
 
+A passage in very many documents has other words around it in each, and so as
+many different regions with one anchor.  Regions of such an anchor are dealt out
+one by one instead, and their windows are counted over all tasks.
+
 Words are runs without ASCII white space, as they stand; null texts have none.
 Windows are judged on the input.  Rows keep their number; a text that occurs in
 two rows recurs, also under one id.
@@ -34,7 +38,8 @@ from linkaudit.sources.tables import read_table
 
 WINDOW = 35
 _ANCHOR = 8
-#: Words that an automaton is compiled from at once.
+#: Words that an automaton is compiled from at once; an anchor whose regions
+#: have more is frequent.
 _SHARD_WORDS = 400_000
 
 _REGION = "anchor long, region long, doc long, start int, size int, weight int"
@@ -92,11 +97,11 @@ def _region_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = _words(text)
-            rows += [(w["anchor"], w["region"], w["copies"], b" ".join(words[w["start"]:w["start"] + w["size"] + WINDOW - 1]))
+            rows += [(w["anchor"], w["region"], w["copies"], w["frequent"], b" ".join(words[w["start"]:w["start"] + w["size"] + WINDOW - 1]))
                      for w in wanted]
-        columns = zip(*rows) if rows else ((), (), (), ())
+        columns = zip(*rows) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
-            columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["anchor", "region", "copies", "words"])
+            columns, (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()))], ["anchor", "region", "copies", "frequent", "words"])
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,27 +138,57 @@ def _occurrences(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, list
             yield region, starts.tolist(), ends.tolist()
 
 
+def _windows(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, None, None, int, np.ndarray]]:
+    """The fingerprints of all windows of each region."""
+    block = Texts([words.decode("utf-8", "surrogatepass") for _, _, words in rows])
+    starts, ends, first = block.words()
+    stretches = Stretches(block.hashes(starts, ends))
+    for (region, copies, _), a, b in zip(rows, first[:-1], first[1:]):
+        at = np.arange(a, b - WINDOW + 1)
+        yield region, None, None, copies, stretches.between(at, at + WINDOW).view(np.int64)
+
+
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Works through regions sorted by anchor, some whole anchors at a time."""
-    kinds = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    """Works through regions sorted by anchor, some whole anchors at a time.
+    Regions of frequent anchors get their windows instead of places."""
+    kinds = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.int64())]
+
+    def table(rows: list) -> pa.RecordBatch:
+        columns = [*zip(*rows)] or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          ["region", "starts", "ends", "copies", "windows"])
 
     def found(rows: list) -> pa.RecordBatch:
-        columns = [*zip(*_occurrences(rows))] or [(), (), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["region", "starts", "ends"])
+        return table([(*row, None, None) for row in _occurrences(rows)])
 
     rows, size, last = [], 0, None
     for batch in batches:
-        for anchor, region, copies, words in zip(*(column.to_pylist() for column in batch.columns)):
+        apart = []
+        for anchor, region, copies, frequent, words in zip(*(column.to_pylist() for column in batch.columns)):
+            if frequent:
+                apart.append((region, copies, words))
+                continue
             if anchor != last and size > _SHARD_WORDS:
                 yield found(rows)
                 rows, size = [], 0
             rows.append((region, copies, words))
             size += words.count(b" ") + 1
             last = anchor
+        if apart:
+            yield table(list(_windows(apart)))
     if rows:
         yield found(rows)
 
 
+def _recurring_windows(places: DataFrame) -> DataFrame:
+    """(region, starts, ends) of the windows that recur, from regions whose
+    windows are listed."""
+    windows = places.where("windows is not null").select("region", "copies", F.posexplode("windows").alias("at", "window"))
+    recurring = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    return windows.join(recurring, "window").groupBy("region").agg(F.collect_list("at").alias("starts")).select(
+        "region", "starts", F.transform("starts", lambda at: at + WINDOW).alias("ends"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the found stretches of words out of the texts."""
     for batch in batches:
@@ -179,17 +214,20 @@ def without_recurring_passages(docs: DataFrame) -> DataFrame:
     store = StoredTables(docs.sparkSession, "passages")
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("doc"))
     regions = keyed.select("text", "doc").mapInArrow(_regions, _REGION)
-    recurring = regions.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1").select("anchor")
+    recurring = regions.groupBy("anchor").agg(F.sum("weight").alias("n"), F.sum(F.col("size") + WINDOW - 1).alias("words")).where(
+        "n > 1").select("anchor", (F.col("words") > _SHARD_WORDS).alias("frequent"))
     hits = store.save(regions.join(recurring, "anchor"), "regions")
     # One place to read each different region from, by document.
     different = hits.groupBy("region").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(
-        "doc", "start", "size", "anchor")).alias("at"))
+        "doc", "start", "size", "anchor", "frequent")).alias("at"))
     wanted = different.groupBy(F.col("at.doc").alias("of")).agg(F.collect_list(F.struct(
-        "region", F.least("copies", F.lit(2)).cast("int").alias("copies"), "at.start", "at.size", "at.anchor")).alias("wanted"))
+        "region", F.least("copies", F.lit(2)).cast("int").alias("copies"), "at.start", "at.size", "at.anchor", "at.frequent")).alias("wanted"))
     words = keyed.join(wanted, F.col("doc") == F.col("of")).select("text", "wanted").mapInArrow(
-        _region_words, "anchor long, region long, copies int, words binary")
-    places = store.save(words.repartition("anchor").sortWithinPartitions("anchor", "region").mapInArrow(
-        _locate, "region long, starts array<int>, ends array<int>"), "places")
+        _region_words, "anchor long, region long, copies int, frequent boolean, words binary")
+    places = store.save(words.repartition("anchor", F.when(F.col("frequent"), F.col("region"))).sortWithinPartitions(
+        "anchor", "region").mapInArrow(
+        _locate, "region long, starts array<int>, ends array<int>, copies int, windows array<long>"), "places")
+    places = places.where("windows is null").select("region", "starts", "ends").unionByName(_recurring_windows(places))
     spans = hits.join(places, "region").select("doc", F.explode(F.arrays_zip("starts", "ends")).alias("s"), "start").groupBy(
         F.col("doc").alias("of")).agg(F.sort_array(F.collect_set(F.struct(
             (F.col("start") + F.col("s.starts")).alias("start"), (F.col("start") + F.col("s.ends")).alias("end")))).alias("spans"))

@@ -32,5 +32,29 @@ def test_documents_against_all_windows(spark, monkeypatch):
         assert got[i]["text"] == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_regions_of_a_frequent_passage_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_SHARD_WORDS", 500)
+    locate = passages._locate
+
+    def bounded(batches):
+        batches = list(batches)
+        anchors = Counter(anchor for batch in batches for anchor in batch.column(0).to_pylist())
+        assert max(anchors.values(), default=0) < 150
+        yield from locate(iter(batches))
+    monkeypatch.setattr(passages, "_locate", bounded)
+    # Small partitions stay apart, as large ones would.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    shared = " ".join(f"w{i}" for i in range(50))
+    texts = [" ".join([*(f"a{i}-{k}" for k in range(40)), shared, *(f"b{i}-{k}" for k in range(40))]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    try:
+        got = passages.without_recurring_passages(docs).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert [r["n_removed"] for r in got] == [50] * 300
+    assert all("w" not in r["text"] for r in got)
+
+
 def test_empty_table(spark):
     assert passages.without_recurring_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
