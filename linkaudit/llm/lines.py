@@ -8,9 +8,10 @@ compared by a bit-parallel edit distance.
 
 A line goes if it equals an earlier line, or is within the limit of a different
 line that first stands earlier, in the order of doc_id, then line number.
-Lines under ``MIN_CHARS`` characters always stay: they repeat by chance, and
-blank ones carry the layout.  With one edit, copies that differ in a digit of a
-year or in a full stop are found.
+Lines under ``MIN_CHARS`` characters go only if they equal an earlier line, as
+an edit makes another word or number of them; if they are blank, they carry the
+layout and stay.  With one edit, copies that differ in a digit of a year or in
+a full stop are found.
 
 Every row stays, with all its columns; ``n_chars`` follows the text if there is
 such a column.  Null texts stay null.  Rows equal in doc_id and text count as
@@ -31,6 +32,7 @@ from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
 EDITS = 1
+#: Characters from which a line is also held against lines that differ.
 MIN_CHARS = 30
 
 
@@ -70,24 +72,28 @@ def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarr
     return [(sum(sizes[:k], np.zeros_like(length)), sizes[k]) for k in range(count)]
 
 
-def _long_lines(texts: list[str | None]) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _lines(texts: list[str | None], short: bool) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """By chunk: the texts, and starts, ends, fingerprints, text numbers and
-    line numbers of all lines that are long enough."""
+    line numbers of all long lines, with ``short`` also of shorter ones that
+    are not blank."""
     for first, run in chunks(texts):
         block = Texts(run)
         starts, ends, lines = block.lines()
         owner = np.repeat(np.arange(len(run)), np.diff(lines))
         number = np.arange(len(starts)) - lines[owner]
-        long = ends - starts >= MIN_CHARS
-        starts, ends = starts[long], ends[long]
-        yield block, starts, ends, block.hashes(starts, ends).view(np.int64), owner[long] + first, number[long]
+        taken = ends - starts >= MIN_CHARS
+        if short:
+            filled = np.concatenate(([0], np.cumsum((block.codes != 32) & ((block.codes < 9) | (block.codes > 13)))))
+            taken |= filled[ends] > filled[starts]
+        starts, ends = starts[taken], ends[taken]
+        yield block, starts, ends, block.hashes(starts, ends).view(np.int64), owner[taken] + first, number[taken]
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line, doc_id, doc, number) of every long line."""
+    """(line, doc_id, doc, number) of every line but short blank ones."""
     for batch in batches:
         ids = batch.select(["doc_id", "doc"])
-        for _, _, _, line, owner, number in _long_lines(batch.column("text").to_pylist()):
+        for _, _, _, line, owner, number in _lines(batch.column("text").to_pylist(), short=True):
             own = ids.take(pa.array(owner))
             yield pa.RecordBatch.from_arrays([pa.array(line), own.column(0), own.column(1), pa.array(number.astype(np.int32))],
                                              ["line", "doc_id", "doc", "number"])
@@ -98,7 +104,7 @@ def _signatures(edits: int):
     for those of others; each different line of a chunk once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, starts, ends, line, _, _ in _long_lines(batch.column(0).to_pylist()):
+            for block, starts, ends, line, _, _ in _lines(batch.column(0).to_pylist(), short=False):
                 line, at = np.unique(line, return_index=True)
                 starts, length = starts[at], (ends - starts)[at]
                 kinds = np.uint64(1) << (np.uint64(4) * (mixed(block.codes.astype(np.uint64)) & np.uint64(7)))

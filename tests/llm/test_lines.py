@@ -37,19 +37,19 @@ def test_documents_against_all_pairs(spark, edits):
     numbers = random.Random(edits)
     pool = ["".join(numbers.choices("abcdef ", k=numbers.randrange(28, 45))) for _ in range(60)]
     texts = ["\n".join(_edited(numbers, numbers.choice(pool), numbers.randrange(4)) for _ in range(numbers.randrange(1, 8)))
-             for _ in range(80)] + ["", "\n\n", "short\nshort", None]
+             for _ in range(80)] + ["", "\n\n", "short\nshort", None, "shore\n \n\t", "short\n \n\t\nshore"]
     docs = spark.createDataFrame([(i, t, 0, "clash") for i, t in enumerate(texts)], "doc_id long, text string, n_chars long, line string")
     got = {r["doc_id"]: r for r in lines.without_repeated_lines(docs.repartition(4), edits).collect()}
     seen = []
     for i, text in enumerate(texts):
         kept, gone = [], []
         for k, line in enumerate((text or "").split("\n")):
-            if len(line) >= lines.MIN_CHARS and any(_distance(line, other) <= edits for other in seen):
+            near = [other for other in seen if min(len(line), len(other)) >= lines.MIN_CHARS]
+            if line.strip() and (line in seen or any(_distance(line, other) <= edits for other in near)):
                 gone.append(k)
             else:
                 kept.append(line)
-            if len(line) >= lines.MIN_CHARS:
-                seen.append(line)
+            seen.append(line)
         assert got[i]["dropped_lines"] == gone
         assert got[i]["text"] == (None if text is None else "\n".join(kept))
     assert got[0].asDict().keys() == {"doc_id", "text", "n_chars", "line", "dropped_lines"}
