@@ -1,10 +1,15 @@
-"""Line dedup: drop lines that stand, up to ``EDITS`` characters, earlier in the corpus.
+"""Line dedup: drop lines that stand, up to a few characters, earlier in the corpus.
 
-Lines within k edits share one of k + 1 segments, almost in place.  So every
+The limit is ``EDITS`` characters, or one in ``CHARS_PER_EDIT`` of the shorter
+line if that is more.  Lines within k edits share one of k + 1 segments, almost in place.  So every
 line is split into that many segments by its length, and looks for the segments
 of lines that are up to k characters shorter at the few places where they can
-stand.  Lines that meet at a segment, and whose letter counts allow it, are
-compared by a bit-parallel edit distance.
+stand.  With more edits there would be too many such places.  But long lines
+within their limit also have a stretch in common that is longer than half of
+``CHARS_PER_EDIT``, and with it the run of ``_RUN`` characters that has the
+least fingerprint there; so they look for each other by the least runs of all
+their stretches.  Lines that meet, and whose lengths and letter counts allow
+it, are compared by a bit-parallel edit distance.
 
 A line goes if it equals an earlier line, or is within the limit of a different
 line that first stands earlier, in the order of doc_id, then line number.
@@ -27,13 +32,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit.llm.textarrays import Texts, chunks, mixed
+from linkaudit.llm.textarrays import Texts, chunks, least, mixed
 from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
 EDITS = 1
+#: Characters of a long line for each edit that it may have.
+CHARS_PER_EDIT = 100
 #: Characters from which a line is also held against lines that differ.
 MIN_CHARS = 30
+_RUN = 24
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -65,6 +73,29 @@ def within(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
+def allowed(length, edits: int = EDITS):
+    """The limit for lines of which the shorter one has this length."""
+    return np.maximum(length // CHARS_PER_EDIT, edits)
+
+
+def _least_runs(block: Texts, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """(line index, fingerprint) of the least run in every stretch of the
+    lines that may have more than ``edits`` edits.  The stretch is the longest
+    that k edits must leave whole in k * CHARS_PER_EDIT characters."""
+    stretch = -(-(CHARS_PER_EDIT - 1) * (edits + 1) // (edits + 2))
+    long = np.flatnonzero(allowed(ends - starts, edits) > edits)
+    if not len(long):
+        return long, np.empty(0, np.uint64)
+    at = np.arange(len(block.codes) - _RUN + 1)
+    runs = least(block.hashes(at, at + _RUN), stretch - _RUN + 1)
+    count = (ends - starts)[long] - stretch + 1
+    owner = np.repeat(long, count)
+    found = runs[np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]]
+    new = np.ones(len(owner), bool)
+    new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+    return owner[new], found[new]
+
+
 def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of every segment of lines of this length."""
     count = edits + 1
@@ -100,8 +131,14 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signatures(edits: int):
-    """(key, line, letters, own): segments of each line, and where it looks
-    for those of others; each different line of a chunk once."""
+    """(key, line, letters, size, own): segments of each line, and where it
+    looks for those of others, and the least runs of long lines; each different
+    line of a chunk once."""
+    def rows(key, line, letters, size, own) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(line), pa.array(letters),
+            pa.array(size.astype(np.int32)), pa.array(np.full(len(line), own))], ["key", "line", "letters", "size", "own"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, starts, ends, line, _, _ in _lines(batch.column(0).to_pylist(), short=False):
@@ -115,10 +152,9 @@ def _signatures(edits: int):
                         for move in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
                             found = block.hashes(starts + begin + move, starts + begin + move + size)
                             key = mixed(found + ((length - shorter) * (edits + 1) + k).astype(np.uint64))
-                            yield pa.RecordBatch.from_arrays([
-                                pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(line),
-                                pa.array(letters), pa.array(np.full(len(line), shorter == 0 and move == 0))],
-                                ["key", "line", "letters", "own"])
+                            yield rows(key, line, letters, length, shorter == 0 and move == 0)
+                owner, found = _least_runs(block, starts, starts + length, edits)
+                yield rows(mixed(found), line[owner], letters[owner], length[owner], True)
     return run
 
 
@@ -137,19 +173,23 @@ def _meet(edits: int):
     """Pairs of different lines that share a key and may be close."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema([
-            ("key", pa.int32()), ("line", pa.int64()), ("letters", pa.int32()), ("own", pa.bool_())]))
-        key, line, letters, own = (column.to_numpy() for column in table.columns)
-        order = np.lexsort((line, key))
-        key, line, letters, own = key[order], line[order], letters[order], own[order]
+            ("key", pa.int32()), ("line", pa.int64()), ("letters", pa.int32()), ("size", pa.int32()), ("own", pa.bool_())]))
+        key, line, letters, size, own = (column.to_numpy() for column in table.columns)
+        order = np.lexsort((line, size, key))
+        key, line, letters, size, own = key[order], line[order], letters[order], size[order], own[order]
+        limit = allowed(size, edits)
         at, step = np.arange(len(key)), 0
         while len(at):
             step += 1
             at = at[at + step < len(key)]
-            at = at[key[at] == key[at + step]]
+            at = at[(key[at] == key[at + step]) & (size[at + step] - size[at] <= limit[at])]
             found = at[(line[at] != line[at + step]) & (own[at] | own[at + step])]
-            found = found[_letters_apart(letters[found], letters[found + step]) <= 2 * edits]
+            # Counts that differ by eight wrap around, which can add one for every third edit.
+            most = 2 * limit[found] + limit[found] // 3
+            found = found[_letters_apart(letters[found], letters[found + step]) <= most]
             if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(line[found]), pa.array(line[found + step])], ["a", "b"])
+                one, other = line[found], line[found + step]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
     return run
 
 
@@ -166,7 +206,7 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b): different lines within the limit, by fingerprint."""
-    pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, line long, letters int, own boolean") \
+    pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, line long, letters int, size int, own boolean") \
         .repartition("key").mapInArrow(_meet(edits), "a long, b long").distinct()
     store = StoredTables(docs.sparkSession, "near-lines")
     pairs = store.save(pairs, "pairs")
@@ -179,7 +219,7 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFr
 
     @F.udf("boolean", useArrow=True)
     def close(a, b):
-        return within(a, b, edits)
+        return within(a, b, int(allowed(min(len(a), len(b)), edits)))
     return pairs.join(texts.withColumnsRenamed({"line": "a", "text": "text_a"}), "a").join(
         texts.withColumnsRenamed({"line": "b", "text": "text_b"}), "b").where(close("text_a", "text_b")).select("a", "b")
 

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit.llm.textarrays import Stretches, Texts, chunks, rolled
+from linkaudit.llm.textarrays import Stretches, Texts, chunks, least, rolled
 from linkaudit.sources.stored import StoredTables
 from linkaudit.sources.tables import read_table
 
@@ -45,15 +45,6 @@ _SHARD_WORDS = 400_000
 _REGION = "anchor long, region long, doc long, start int, size int, weight int"
 
 
-def _least(values: np.ndarray, size: int) -> np.ndarray:
-    """The least value in every window of ``size``, by doubling."""
-    reach = 1
-    while reach * 2 <= size:
-        values = np.minimum(values[:-reach], values[reach:])
-        reach *= 2
-    return np.minimum(values[:len(values) - (size - reach)], values[size - reach:])
-
-
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchor, fingerprint, place and size (in windows) of every region; the
     weight is 2 if one window occurs twice in it."""
@@ -66,7 +57,7 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             words = block.hashes(starts, ends)
             owner = np.repeat(np.arange(len(run)), np.diff(first))
-            anchors = _least(rolled(words, _ANCHOR), WINDOW - _ANCHOR + 1)
+            anchors = least(rolled(words, _ANCHOR), WINDOW - _ANCHOR + 1)
             at = np.flatnonzero(owner[:len(anchors)] == owner[WINDOW - 1:])
             if not len(at):
                 continue

@@ -103,3 +103,12 @@ def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total += hashes[k:k + n] * factors[k]
     return mixed(total)
+
+
+def least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least value in every window of ``size``, by doubling."""
+    reach = 1
+    while reach * 2 <= size:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:len(values) - (size - reach)], values[size - reach:])

@@ -55,5 +55,18 @@ def test_documents_against_all_pairs(spark, edits):
     assert got[0].asDict().keys() == {"doc_id", "text", "n_chars", "line", "dropped_lines"}
 
 
+def test_long_lines_may_have_more_edits(spark):
+    numbers = random.Random(4)
+    pool = ["".join(numbers.choices("abcdefghij ", k=n)) for n in (150, 197, 200, 203, 299, 301, 450, 820, 1700)]
+    texts = [_edited(numbers, line, numbers.randrange(2 + len(line) // 60)) for line in pool for _ in range(12)]
+    numbers.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: bool(r["dropped_lines"]) for r in lines.without_repeated_lines(docs.repartition(4)).collect()}
+    near = lambda a, b: lines.within(a, b, max(1, min(len(a), len(b)) // 100))
+    want = [any(near(line, other) for other in texts[:i]) for i, line in enumerate(texts)]
+    assert [got[i] for i in range(len(texts))] == want
+    assert any(want[i] and not any(lines.within(line, other, 1) for other in texts[:i]) for i, line in enumerate(texts))
+
+
 def test_empty_table(spark):
     assert lines.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
