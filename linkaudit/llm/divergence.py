@@ -3,9 +3,10 @@ that of its language and of each other source.
 
 Documents are taken in blocks.  A block counts the white-space-separated chunks
 of each of its documents and keeps them as numbers into its own list of
-distinct chunks.  Only these lists are shuffled: each chunk that occurs
-anywhere is split into terms once, and the terms are joined back to the blocks,
-which add up documents and occurrences per source.
+distinct chunks.  These lists are dealt out by chunk, so that equal chunks of
+all blocks meet in one task, which splits each of them into terms once.  The
+terms are joined back to the blocks, which add up documents and occurrences per
+source.
 
 A term is a run of ASCII letters and characters beyond ASCII, with A to Z
 lower-cased.  A language keeps the terms that stand in at least ``MIN_DOCS`` of
@@ -23,12 +24,14 @@ documents of their own, and other columns are left out.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +44,26 @@ from linkaudit.sources.tables import read_table
 #: A term is kept in a language from this number of documents on.
 MIN_DOCS = 10
 #: Bytes of text in a block; a longer text forms a block of its own.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 32_000_000
 #: Kept terms, and sources on one side, that are compared in one group.
 _TERMS, _SOURCES = 4096, 256
 
-_BLOCK = pa.schema([("block", pa.int64()), ("langs", pa.list_(pa.string())), ("sources", pa.list_(pa.string())),
-                    ("groups", pa.binary()), ("sizes", pa.binary()), ("chunks", pa.binary()), ("counts", pa.binary()),
-                    ("words", pa.list_(pa.string()))])
-_BLOCK_DDL = ("block long, langs array<string>, sources array<string>, groups binary, sizes binary, chunks binary, "
-              "counts binary, words array<string>")
+_BLOCK = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("langs", pa.list_(pa.string())), ("sources", pa.list_(pa.string())),
+                    *((c, pa.binary()) for c in ("groups", "sizes", "chunks", "counts", "dealt", "words"))])
+_BLOCK_DDL = ("block long, shard int, langs array<string>, sources array<string>, groups binary, sizes binary, "
+              "chunks binary, counts binary, dealt binary, words binary")
+#: What stands in no term becomes a blank, and A to Z small letters.
+_FOLDED = bytes(c | 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Unsigned 32-bit values; equal bytes of neighbours compress well."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u4").view("u1").reshape(-1, 4).T).tobytes(), 3)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 class _Block:
@@ -70,26 +84,52 @@ class _Block:
         self.counts.append(counts.astype(np.uint32))
         self.bytes += len(text)
 
-    def row(self, number: int) -> pa.RecordBatch:
-        arrays = [np.array(self.groups, np.uint32), np.array(self.sizes, np.uint32), *map(np.concatenate, (self.chunks, self.counts))]
-        return pa.RecordBatch.from_arrays([
-            pa.array([number]), pa.array([[lang for lang, _ in self.sources]], pa.list_(pa.string())),
-            pa.array([[source for _, source in self.sources]], pa.list_(pa.string())),
-            *(pa.array([a.tobytes()], pa.binary()) for a in arrays),
-            pa.ListArray.from_arrays([0, len(self.words)], pa.array(self.words, pa.binary()).cast(pa.string()))], schema=_BLOCK)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, block = TaskContext.get().partitionId() << 32, _Block()
+    def rows(self, number: int, shards: int) -> pa.RecordBatch:
+        """The documents, and the distinct chunks by the shard they are dealt to."""
+        words = list(self.words)
+        dealt = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % shards
+        arrays = {"groups": np.array(self.groups), "sizes": np.array(self.sizes), "chunks": np.concatenate(self.chunks),
+                  "counts": np.concatenate(self.counts), "dealt": dealt}
+        rows = [{"block": number, "shard": -1, "langs": [lang for lang, _ in self.sources],
+                 "sources": [source for _, source in self.sources]} | {name: _packed(a) for name, a in arrays.items()}]
+        order = np.argsort(dealt, kind="stable")
+        bounds = np.searchsorted(dealt[order], np.arange(shards + 1)).tolist()
+        order = order.tolist()
+        rows += [{"block": number, "shard": shard, "words": zstandard.compress(b"\n".join([words[i] for i in order[a:b]]), 3)}
+                 for shard, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        return pa.RecordBatch.from_pylist(rows, _BLOCK)
+
+
+def _blocks(shards: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, block = TaskContext.get().partitionId() << 32, _Block()
+        for batch in batches:
+            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                text = text.as_py()
+                if block.bytes and block.bytes + len(text) > BLOCK_BYTES:
+                    yield block.rows(number, shards)
+                    number, block = number + 1, _Block()
+                block.add(lang, source, text)
+        if block.groups:
+            yield block.rows(number, shards)
+    return run
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of all chunks in the lists of a shard; each distinct chunk is
+    split once."""
+    known: dict[bytes, bytes] = {}
+    shard = None
     for batch in batches:
-        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            text = text.as_py()
-            if block.bytes and block.bytes + len(text) > BLOCK_BYTES:
-                yield block.row(number)
-                number, block = number + 1, _Block()
-            block.add(lang, source, text)
-    if block.groups:
-        yield block.row(number)
+        for row in batch.to_pylist():
+            if row["shard"] != shard:
+                shard = row["shard"]
+                known.clear()
+            words = zstandard.decompress(row["words"]).split(b"\n")
+            known.update((word, b" ".join(word.translate(_FOLDED).split())) for word in set(words) - known.keys())
+            terms = zstandard.compress(b"\n".join(map(known.__getitem__, words)), 3)
+            yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([shard], pa.int32()), pa.array([terms], pa.binary())],
+                                             ["owner", "shard", "terms"])
 
 
 _COUNTS = "lang string, source string, term string, docs long, n long"
@@ -98,15 +138,19 @@ _COUNTS = "lang string, source string, term string, docs long, n long"
 def _count(left: pa.Table, right: pa.Table) -> pa.Table:
     """Documents and occurrences of every term in the sources of a block."""
     block = left.to_pylist()[0]
-    groups, sizes, chunks, counts = (np.frombuffer(block[c], np.uint32).astype(np.int64)
-                                     for c in ("groups", "sizes", "chunks", "counts"))
-    # The terms of all chunks, end to end by the number of their chunk; most chunks have one.
-    right = right.sort_by("chunk").combine_chunks()
-    lists = pc.split_pattern(right["terms"], " ").combine_chunks()
-    coded = lists.flatten().dictionary_encode()
+    groups, sizes, chunks, counts, dealt = map(_unpacked, (block[c] for c in ("groups", "sizes", "chunks", "counts", "dealt")))
+    # The chunks of this list by shard, as their terms come back; most have one term.
+    found = [zstandard.decompress(row["terms"]) for row in sorted(right.to_pylist(), key=lambda row: row["shard"])]
+    texts = pa.array(b"\n".join(found).split(b"\n") if found else [], pa.binary()).cast(pa.string())
+    lists = pc.split_pattern(texts, " ")
+    per_chunk = np.where(pc.equal(texts, "").to_numpy(zero_copy_only=False), 0,
+                         pc.list_value_length(lists).to_numpy(zero_copy_only=False)).astype(np.int64)
+    flat = lists.flatten()
+    coded = flat.filter(pc.not_equal(flat, "")).dictionary_encode()
     terms, names = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
-    per_chunk = np.zeros(int(chunks.max(initial=-1)) + 1, np.int64)
-    per_chunk[right["chunk"].to_numpy()] = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    place = np.empty(len(dealt), np.int64)
+    place[np.argsort(dealt, kind="stable")] = np.arange(len(dealt))
+    chunks = place[chunks]
     docs = np.repeat(np.repeat(np.arange(len(sizes)), sizes), per_chunk[chunks])
     times = np.repeat(counts, per_chunk[chunks])
     width = max(len(names), 1)
@@ -126,14 +170,12 @@ def term_counts(docs: DataFrame) -> DataFrame:
     its occurrences in them."""
     store = StoredTables(docs.sparkSession, "divergence")
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = store.save(docs.select(text("lang").alias("lang"), text("source").alias("source"),
-                                    text("text").cast("binary").alias("text")).mapInArrow(_blocks, _BLOCK_DDL), "blocks")
-    chunks = blocks.select("block", F.posexplode("words").alias("chunk", "word"))
-    lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    pattern = F.lit(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-    terms = chunks.select("word").distinct().select("word", F.array_join(F.regexp_extract_all(lower, pattern, F.lit(0)), " ").alias("terms"))
-    joined = chunks.join(terms.where("terms != ''"), "word").select(F.col("block").alias("owner"), "chunk", "terms")
-    found = blocks.drop("words").groupBy("block").cogroup(joined.groupBy("owner")).applyInArrow(_count, _COUNTS)
+                                    text("text").cast("binary").alias("text")).mapInArrow(_blocks(shards), _BLOCK_DDL), "blocks")
+    terms = blocks.where("shard >= 0").select("block", "shard", "words").repartition("shard").sortWithinPartitions("shard") \
+        .mapInArrow(_split, "owner long, shard int, terms binary")
+    found = blocks.where("shard < 0").drop("words").groupBy("block").cogroup(terms.groupBy("owner")).applyInArrow(_count, _COUNTS)
     return found.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
 
 
