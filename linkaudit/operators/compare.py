@@ -21,7 +21,9 @@ absent                  restes                     not reported
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.functions.rates import percent_one_decimal
@@ -126,6 +128,23 @@ BENCHMARK_SETS = (
 )
 
 
+def pair_counts() -> dict[str, Column]:
+    """Aggregates of pairs: the size of every benchmark set."""
+    counts = {name: F.count_if(cell_set() == name) for name in BENCHMARK_SETS}
+    counts["source_overlap"] = F.count_if(cell_set().isin("agreed_links", "divergent_links"))
+    return counts
+
+
+def observe_counts(pairs: DataFrame, found: Observation) -> DataFrame:
+    """The same pairs, whose sets are counted as the next write passes them."""
+    return pairs.observe(found, *(count.alias(name) for name, count in pair_counts().items()))
+
+
+def observed_counts(spark: SparkSession, found: Observation) -> DataFrame:
+    """(set_name, n) of the pairs that a finished write has passed."""
+    return spark.createDataFrame([*found.get.items()], "set_name string, n long")
+
+
 def long_counts(names: list[str], counts: dict[str, Column], source: DataFrame) -> DataFrame:
     """One global aggregation of ``source`` turned into (set_name, n) rows,
     so every name gets a row even when its count is 0."""
@@ -155,30 +174,29 @@ DIRECT_RATES = [
 ]
 
 
-def benchmark_counts(pairs: DataFrame, reports: DataFrame | None = None,
+def benchmark_counts(pairs: DataFrame | None, reports: DataFrame | None = None,
                      pending: DataFrame | None = None, partner_links: DataFrame | None = None,
                      partner_nolinks: DataFrame | None = None) -> DataFrame:
     """(set_name, n) for the inputs, matcher classes and benchmark sets.
 
     All counts come from one stacked aggregation: each input contributes
     rows tagged with the set they count in; the pairs contribute their cell.
+    Without pairs only the inputs and matcher classes are counted.
     """
-    tagged = pairs.select(cell_set().alias("s"))
-    parts = [("partner_links", partner_links), ("partner_nolinks", partner_nolinks),
-             ("pending", pending)]
-    for name, df in parts:
-        if df is not None:
-            tagged = tagged.unionByName(df.select(F.lit(name).alias("s")))
+    parts = [("partner_links", partner_links), ("partner_nolinks", partner_nolinks), ("pending", pending)]
+    parts = [(name, df) for name, df in parts if df is not None]
+    tags = [(pairs, cell_set()), (reports, decision_class()), *((df, F.lit(name)) for name, df in parts)]
+    tagged = reduce(DataFrame.unionAll, (df.select(tag.alias("s")) for df, tag in tags if df is not None))
     names = []
     if reports is not None:
-        tagged = tagged.unionByName(reports.select(decision_class().alias("s")))
         names += ["reports"]
-    names += [n for n, df in parts if df is not None]
+    names += [name for name, _ in parts]
     if reports is not None:
         names += ["auto_link", "auto_nolink", "non_auto"]
-    names += list(BENCHMARK_SETS)
+    names += list(BENCHMARK_SETS) if pairs is not None else []
     counts = {n: F.count_if(F.col("s") == n) for n in names}
     if reports is not None:
         counts["reports"] = F.count_if(F.col("s").isin(list(REPORT_CLASSES)))
-    counts["source_overlap"] = F.count_if(F.col("s").isin("agreed_links", "divergent_links"))
+    if pairs is not None:
+        counts["source_overlap"] = F.count_if(F.col("s").isin("agreed_links", "divergent_links"))
     return long_counts(names, counts, tagged)

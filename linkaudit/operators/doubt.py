@@ -66,7 +66,7 @@ def fit_doubt_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
 
 def score_links(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Every feature row with ``doubt``, the modelled probability of a wrong link."""
-    scored = model.transform(features)
-    from pyspark.ml.functions import vector_to_array
-    return scored.withColumn("doubt", vector_to_array("probability")[1]).drop("features", "rawPrediction",
-                                                                              "probability", "prediction")
+    # The formula of the fitted model: the model itself holds its session, which can't be sent to tasks in every state.
+    fitted = model.stages[-1]
+    weighted = (F.lit(float(w)) * F.col(name) for w, name in zip(fitted.coefficients.toArray(), FEATURES))
+    return features.withColumn("doubt", 1 / (1 + F.exp(-sum(weighted, F.lit(float(fitted.intercept))))))

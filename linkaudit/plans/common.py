@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkaudit.plans.delivery import load_delivery
 from linkaudit.sources.tables import read_table
 
 
-def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def tables(spark: SparkSession, folder: str, *names: str, delivery: str | None = None) -> list[DataFrame]:
+    """Stored tables of ``folder``; the files of a delivery, if one is named,
+    are first loaded into them."""
+    if delivery is not None:
+        load_delivery(spark, delivery, folder)
     return [read_table(spark, folder, n) for n in names]
 
 

@@ -3,7 +3,9 @@ and against the direct partner's experimental links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.operators import compare as C
@@ -11,6 +13,8 @@ from linkaudit.operators.links import experimental_link_set, translate_partner_i
 from linkaudit.plans.common import tables
 from linkaudit.sources import sinks
 
+log = logging.getLogger(__name__)
+
 CROSSWALK_RATES = [
     ("agreement", "agreed_links", "source_overlap"),
     ("divergence", "divergent_links", "source_overlap"),
@@ -21,17 +25,14 @@ def _bucket_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("bucket", C.bucket_of()).where(F.col("bucket").isNotNull())
 
 
-def _write_outputs(pairs: DataFrame, buckets: DataFrame, out: str, inputs: dict[str, DataFrame]) -> None:
-    import logging
-    log = logging.getLogger(__name__)
-    pairs = pairs.persist()
-    sinks.write_buckets(buckets, f"{out}/buckets")
-    counts = C.benchmark_counts(pairs)
-    C.rate_rows(counts, CROSSWALK_RATES).write.mode("overwrite").option("header", True).csv(f"{out}/rates")
-    sizes = {name: df.count() for name, df in inputs.items()}
-    sizes.update({r["bucket"]: r["n"] for r in buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()})
-    log.info("input and bucket counts: %s", sizes)
-    pairs.unpersist()
+def _write_outputs(pairs: DataFrame, columns: list[str], out: str, inputs: dict[str, DataFrame]) -> None:
+    """Write the buckets; their rates come from counts taken on the way."""
+    found = Observation()
+    sinks.write_buckets(_bucket_pairs(C.observe_counts(pairs, found)).select(*columns), f"{out}/buckets")
+    counts = C.observed_counts(pairs.sparkSession, found)
+    sinks.write_csv(C.rate_rows(counts, CROSSWALK_RATES), f"{out}/rates")
+    # Stored tables are counted from their footers.
+    log.info("input and set counts: %s", {name: df.count() for name, df in inputs.items()} | found.get)
 
 
 def benchmark_crosswalk_partner(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -44,12 +45,11 @@ def benchmark_crosswalk_partner(spark: SparkSession, folder: str, out: str | Non
         "source_id", F.col("target_id").alias("partner_target"), "main_form")
     matcher = C.matcher_side(reports.where(F.col("decision") == "auto"), pending)
     pairs = C.pair(C.partner_side(partner), matcher, keep_absent=False)
-    buckets = _bucket_pairs(pairs).select(
-        "bucket", "source_id", "matcher_target", "partner_target", "target_heading", "main_form")
+    columns = ["bucket", "source_id", "matcher_target", "partner_target", "target_heading", "main_form"]
     if out is not None:
-        _write_outputs(pairs, buckets, out, {"reports": reports, "pending": pending,
+        _write_outputs(pairs, columns, out, {"reports": reports, "pending": pending,
                                              "partner_links": partner_links, "crosswalk": crosswalk})
-    return buckets
+    return _bucket_pairs(pairs).select(*columns)
 
 
 BENCHMARK_CROSSWALK_PARTNER_SQL = """
@@ -79,12 +79,11 @@ def benchmark_experimental_partner(spark: SparkSession, folder: str, out: str |
     reports, pending, exp = tables(spark, folder, "link_reports", "pending_reports", "experimental_links")
     partner = experimental_link_set(exp).select("source_id", "partner_target", "appellation_idref")
     pairs = C.pair(C.partner_side(partner), C.matcher_side(reports, pending), keep_absent=True)
-    buckets = _bucket_pairs(pairs).select(
-        "bucket", "source_id", "matcher_target", "partner_target", "source_heading", "target_heading",
-        "appellation_idref")
+    columns = ["bucket", "source_id", "matcher_target", "partner_target", "source_heading", "target_heading",
+               "appellation_idref"]
     if out is not None:
-        _write_outputs(pairs, buckets, out, {"reports": reports, "pending": pending, "experimental": exp})
-    return buckets
+        _write_outputs(pairs, columns, out, {"reports": reports, "pending": pending, "experimental": exp})
+    return _bucket_pairs(pairs).select(*columns)
 
 
 BENCHMARK_EXPERIMENTAL_PARTNER_SQL = """

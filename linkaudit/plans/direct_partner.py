@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import embedded_source_id
@@ -364,20 +364,20 @@ def benchmark_direct_partner(spark: SparkSession, folder: str, out: str | None =
         spark, folder, "sure_links", "partner_nolinks", "link_reports", "pending_reports")
     nolinks = nolinks if with_nolinks else None
     pairs = direct_pairs(sure, nolinks, reports, pending)
-    buckets = pairs.withColumn("bucket", C.bucket_of()).where(F.col("bucket").isNotNull()).select(
+    buckets = lambda df: df.withColumn("bucket", C.bucket_of()).where(F.col("bucket").isNotNull()).select(
         "bucket", "source_id", "matcher_target", "partner_target", "target_heading",
         "nomcandidat", "prenomcandidat")
     if out is not None:
-        pairs = pairs.persist()
-        counts = C.benchmark_counts(pairs, reports, pending, sure, nolinks).persist()
-        sinks.write_buckets(buckets, f"{out}/buckets", skip_empty=[C.LEFTOVER])
-        C.rate_rows(counts, C.DIRECT_RATES).write.mode("overwrite").option("header", True).csv(f"{out}/rates")
-        counts.write.mode("overwrite").option("header", True).csv(f"{out}/counts")
+        # The pairs are counted while they are written, so they are joined once; the inputs take one narrow scan.
+        found = Observation()
+        sinks.write_buckets(buckets(C.observe_counts(pairs, found)), f"{out}/buckets", skip_empty=[C.LEFTOVER])
+        sizes = {r["set_name"]: r["n"] for r in C.benchmark_counts(None, reports, pending, sure, nolinks).collect()} | found.get
+        counts = spark.createDataFrame([*sizes.items()], "set_name string, n long")
+        sinks.write_csv(C.rate_rows(counts, C.DIRECT_RATES), f"{out}/rates")
+        sinks.write_csv(counts, f"{out}/counts")
         check_reconciliation(reconciliation_row(counts))
-        log.info("benchmark counts: %s", {r["set_name"]: r["n"] for r in counts.collect()})
-        counts.unpersist()
-        pairs.unpersist()
-    return buckets
+        log.info("benchmark counts: %s", sizes)
+    return buckets(pairs)
 
 
 BENCHMARK_DIRECT_PARTNER_SQL = with_views(SQL_SURE, SQL_NOLINK) + """,

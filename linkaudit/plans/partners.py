@@ -142,11 +142,17 @@ def find_records(spark: SparkSession, folder: str, key: str | None = None,
     return L.find_records(crosswalk, partner_links, key, pattern)
 
 
-def ingest_partner_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Every partner file in one link table, one kind per row."""
+def ingest_partner_links(spark: SparkSession, folder: str, out: str | None = None, delivery: str | None = None) -> DataFrame:
+    """Every partner file in one link table, one kind per row; with ``out`` the
+    table is written there by kind.  ``delivery`` names a folder of delivered
+    files to load into ``folder`` first."""
     partner_links, crosswalk, sure, exp, nolinks = tables(
-        spark, folder, "partner_links", "crosswalk", "sure_links", "experimental_links", "partner_nolinks")
-    return L.partner_link_table(partner_links, crosswalk, sure, exp, nolinks)
+        spark, folder, "partner_links", "crosswalk", "sure_links", "experimental_links", "partner_nolinks",
+        delivery=delivery)
+    links = L.partner_link_table(partner_links, crosswalk, sure, exp, nolinks)
+    if out is not None:
+        links.write.mode("overwrite").partitionBy("kind").parquet(out)
+    return links
 
 
 INGEST_PARTNER_LINKS_SQL = """

@@ -176,12 +176,13 @@ def heading_distance_quantiles(spark: SparkSession, folder: str,
     return agg.select(F.inline(rows), "n").select("q", "value", "n")
 
 
-def ingest_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def ingest_reports(spark: SparkSession, folder: str, out: str | None = None, delivery: str | None = None) -> DataFrame:
     """Established and pending report rows in one table with kind, instance
     and validity; with ``out`` stored partitioned by instance, invalid rows
-    quarantined beside it."""
+    quarantined beside it.  ``delivery`` names a folder of delivered files to
+    load into ``folder`` first."""
     from linkaudit.operators.ingest import report_table, store_report_table
-    reports, pending = tables(spark, folder, "link_reports", "pending_reports")
+    reports, pending = tables(spark, folder, "link_reports", "pending_reports", delivery=delivery)
     table = report_table(reports, pending)
     if out is not None:
         store_report_table(table, out)

@@ -12,6 +12,7 @@ from linkaudit.operators.decisions import auto_links
 from linkaudit.operators.links import nolink_set, priority_union, sure_link_set
 from linkaudit.plans.common import SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_NOLINK, SQL_SURE, tables, with_views
 from linkaudit.sources import sinks
+from linkaudit.sources.tables import table_path
 
 SQL_CLEAN = ("regexp_replace(regexp_replace({c}, '[\\x{{2000}}-\\x{{206F}}\\x{{2E00}}-\\x{{2E7F}}\\x{{3000}}-\\x{{303F}}]', '', 'g'), "
              "'^[\\s\\x{{85}}\\x{{A0}}\\x{{1C}}-\\x{{1F}}]+|[\\s\\x{{85}}\\x{{A0}}\\x{{1C}}-\\x{{1F}}]+$', '', 'g')")
@@ -97,14 +98,18 @@ def consensus_of(sure: DataFrame, exp: DataFrame, reports: DataFrame) -> DataFra
     return joined.select("source_id", "target_id", "target_heading", "nomcandidat", "prenomcandidat")
 
 
+def _consensus_inputs(folder: str) -> list[str]:
+    return [table_path(folder, name) for name in ("sure_links", "experimental_links", "link_reports")]
+
+
 def consensus_links(spark: SparkSession, folder: str, store: str | None = None,
                     refresh: bool = False) -> DataFrame:
     """The consensus link set; with ``store`` it is kept as a table and reused
-    unless ``refresh`` is asked."""
+    while its inputs stay the same, unless ``refresh`` is asked."""
     sure, exp, reports = tables(spark, folder, "sure_links", "experimental_links", "link_reports")
     if store is None:
         return consensus_of(sure, exp, reports)
-    return sinks.materialize(spark, store, lambda: consensus_of(sure, exp, reports), refresh)
+    return sinks.materialize(spark, store, lambda: consensus_of(sure, exp, reports), refresh, inputs=_consensus_inputs(folder))
 
 
 SQL_PRIORITY = """pu AS (
@@ -179,27 +184,26 @@ GROUP BY rv.reviewer
 
 def merged_partner_pairs(sure: DataFrame, exp: DataFrame, nolinks: DataFrame, reports: DataFrame) -> DataFrame:
     """The merged partner links and the partner's refusals paired with the
-    matcher's decisions on the same source."""
-    links = priority_union(sure, exp).withColumnRenamed("target_id", "partner_target")
-    return C.pair(C.partner_side(links, nolink_set(nolinks)), C.matcher_side(reports), keep_absent=False)
-
-
-def benchmark_merged_partner(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Automatic decisions against the direct partner's merged links and
-    refusals, in the buckets of the partner benchmarks.
+    matcher's automatic decisions on the same source.
 
     Automatic no-links are held against every line of the sure links only,
-    since an experimental link is too weak to call one false.  With ``out``
-    one table per bucket and the rates are written."""
-    sure, exp, nolinks, reports = tables(
-        spark, folder, "sure_links", "experimental_links", "partner_nolinks", "link_reports")
+    since an experimental link is too weak to call one false."""
     merged = priority_union(sure, exp).withColumnRenamed("target_id", "partner_target").where("source_id is not null")
     columns = ["source_id", "partner_target", "nomcandidat", "prenomcandidat"]
     links = merged.select(*columns, F.lit("auto_link").alias("against")).unionByName(
         sure_link_set(sure).select(*columns, F.lit("auto_nolink").alias("against")))
     pairs = C.pair(C.partner_side(links, nolink_set(nolinks)),
                    C.matcher_side(reports, classes=("auto_link", "auto_nolink")), keep_absent=False)
-    pairs = pairs.where("against is null or against = matcher")
+    return pairs.where("against is null or against = matcher")
+
+
+def benchmark_merged_partner(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Automatic decisions against the direct partner's merged links and
+    refusals, in the buckets of the partner benchmarks.  With ``out`` one table
+    per bucket and the rates are written."""
+    sure, exp, nolinks, reports = tables(
+        spark, folder, "sure_links", "experimental_links", "partner_nolinks", "link_reports")
+    pairs = merged_partner_pairs(sure, exp, nolinks, reports)
     buckets = pairs.select(C.bucket_of().alias("bucket"), "source_id", "matcher_target", "partner_target",
                            "target_heading", "nomcandidat", "prenomcandidat")
     if out is not None:
@@ -237,7 +241,8 @@ def consensus_audit(spark: SparkSession, folder: str, out: str | None = None,
     review, sure, exp, nolinks, reports = tables(
         spark, folder, "review_decisions", "sure_links", "experimental_links", "partner_nolinks", "link_reports")
     if out is not None:
-        consensus = sinks.materialize(spark, f"{out}/consensus", lambda: consensus_of(sure, exp, reports), refresh)
+        consensus = sinks.materialize(spark, f"{out}/consensus", lambda: consensus_of(sure, exp, reports), refresh,
+                                      inputs=_consensus_inputs(folder))
     else:
         consensus = consensus_of(sure, exp, reports)
     against_auto = R.review_pairs(_auto_reference(reports), review)

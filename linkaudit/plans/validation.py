@@ -17,6 +17,7 @@ from linkaudit.operators import rules as RU
 from linkaudit.operators.decisions import AUTO, in_scope
 from linkaudit.plans.common import tables
 from linkaudit.sources import sinks
+from linkaudit.sources.tables import table_path
 
 ANNOTATED_COLUMNS = ["file_name", "line_no", "source_id", "target_id", "decision", "in_scope",
                      "verdict", "distance", "findings"]
@@ -55,16 +56,19 @@ def _registry(records: DataFrame, count_as: str | None = None) -> DataFrame:
 
 
 def ingest_authority_records(spark: SparkSession, folder: str, store: str | None = None,
-                             refresh: bool = False) -> DataFrame:
+                             refresh: bool = False, delivery: str | None = None) -> DataFrame:
     """The deduplicated registry extract; with ``store`` it is stored and
-    reused unless ``refresh`` is asked."""
-    (records,) = tables(spark, folder, "authority_records")
+    reused while the registry records stay the same, unless ``refresh`` is
+    asked.  ``delivery`` names a folder of delivered files to load into
+    ``folder`` first."""
+    (records,) = tables(spark, folder, "authority_records", delivery=delivery)
 
     def build():
         return _registry(records, count_as="n_copies").select(
             "id", "a100", "b100", "c100", "d100", "tags", "n_copies")
 
-    return build() if store is None else sinks.materialize(spark, store, build, refresh)
+    return build() if store is None else sinks.materialize(
+        spark, store, build, refresh, inputs=[table_path(folder, "authority_records")])
 
 
 # ---------------------------------------------------------------- local records
@@ -88,16 +92,19 @@ def collapse_local_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_local_records(spark: SparkSession, folder: str, store: str | None = None,
-                         refresh: bool = False) -> DataFrame:
+                         refresh: bool = False, delivery: str | None = None) -> DataFrame:
     """Collapsed local records with parsed person subfields; with ``store``
-    written as a table keyed by id and reused unless ``refresh``."""
-    (local,) = tables(spark, folder, "local_records")
+    written as a table keyed by id and reused while the local records stay the
+    same, unless ``refresh``.  ``delivery`` names a folder of delivered files
+    to load into ``folder`` first."""
+    (local,) = tables(spark, folder, "local_records", delivery=delivery)
 
     def build():
         return RC.local_extract(RC.collapse_local_records(local)).select(
             "id", "kind", "repo_id", "tag", "subfields_content_for_tag2", "a100", "b100", "c100", "d100")
 
-    return build() if store is None else sinks.materialize(spark, store, build, refresh)
+    return build() if store is None else sinks.materialize(
+        spark, store, build, refresh, inputs=[table_path(folder, "local_records")])
 
 
 # ---------------------------------------------------------------- attachment

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -73,7 +73,7 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], sep: str = "\t", e
             names.append((rename or {}).get(h, (rename or {}).get(name, name)))
         df = df.toDF(*names)
         df = df.withColumns({
-            "file_name": F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1),
+            "file_name": delivered_name(),
             "_block": F.col("_metadata.file_block_start"),
             "_seq": F.monotonically_increasing_id()})
         parts.append(df)
@@ -88,6 +88,31 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], sep: str = "\t", e
     return with_line_numbers(out)
 
 
+def _decoded(column: str) -> Column:
+    return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))
+
+
+def delivered_name() -> Column:
+    """The name of the file that a row was read from; Spark gives it encoded."""
+    return _decoded("_metadata.file_name")
+
+
+def delivered_path() -> Column:
+    """The path of that file as a reader takes it: characters that would make
+    it a pattern are escaped."""
+    return F.regexp_replace(_decoded("_metadata.file_path"), r"([\[\]{}*?\\])", r"\\$1")
+
+
+def file_position(spark: SparkSession, start: Column, row: Column) -> Column:
+    """A number that grows down a file, from the start of a row's split and
+    the row's ``monotonically_increasing_id``: no two splits of a file start
+    closer to each other than the least size of a split."""
+    size = lambda name: spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    least = max(1, min(size("spark.sql.files.maxPartitionBytes"), size("spark.sql.files.openCostInBytes")))
+    within = row.bitwiseAND(F.lit((1 << 33) - 1))
+    return F.shiftleft(F.floor(start / least).cast("long"), 33).bitwiseOR(within)
+
+
 def with_line_numbers(df: DataFrame) -> DataFrame:
     """Add ``line_no``, the row's position in its file, without sorting a
     whole file in one task.

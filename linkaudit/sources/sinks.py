@@ -4,7 +4,7 @@ stored tables reused across runs."""
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: str | None
     writer.csv(path)
 
 
+def write_nothing(like: DataFrame, path: str) -> None:
+    """Replace what ``path`` holds by no file at all."""
+    # A write by partitions makes files only for rows; a plain one would leave a header.
+    write_csv(like.withColumn("_none", F.lit(0)).limit(0), path, partition_by="_none")
+
+
 def write_buckets(buckets: DataFrame, path: str, column: str = "bucket",
                   skip_empty: Iterable[str] = ()) -> None:
     """One CSV folder per bucket value (``path/bucket=<name>``), in one pass.
@@ -71,16 +77,27 @@ def write_categories(rows: DataFrame, path: str, categories: Iterable[str],
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes with any file under ``paths``: its name, size or
+    time.  The files themselves aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([*paths])
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]} files, {row[1]}"
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                refresh: bool = False, fmt: str = "parquet") -> DataFrame:
-    """Reuse the table stored at ``path`` unless ``refresh`` is asked or it is
-    missing; otherwise build it, store it and read the stored copy back, so
-    that later steps start from the stored table instead of the lineage."""
-    if not refresh:
-        try:
+                refresh: bool = False, fmt: str = "parquet", inputs: Sequence[str] = ()) -> DataFrame:
+    """Reuse the table stored at ``path`` unless ``refresh`` is asked, it is
+    missing, or files under ``inputs`` differ from those it was built from;
+    otherwise build it, store it and read the stored copy back, so that later
+    steps start from the stored table instead of the lineage."""
+    # Readers of the table pass over names with an underscore.  The note is written last: without it, the table is built anew.
+    note = f"{path}/_inputs"
+    now = fingerprint(spark, inputs) if inputs else None
+    if not refresh and path_exists(spark, path):
+        if now is None or (path_exists(spark, note) and [r["value"] for r in spark.read.text(note).collect()] == [now]):
             return spark.read.format(fmt).load(path)
-        except Exception as exc:  # the stored table does not exist yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
     build().write.mode("overwrite").format(fmt).save(path)
+    if now is not None:
+        spark.createDataFrame([(now,)], "value string").coalesce(1).write.mode("overwrite").text(note)
     return spark.read.format(fmt).load(path)

@@ -28,10 +28,11 @@ class StoredTables:
         path = context._jvm.org.apache.hadoop.fs.Path(name)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Store ``df`` under ``name`` and return the stored copy."""
+    def save(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Store ``df`` under ``name``, if asked in parts by a column, and
+        return the stored copy."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").parquet(path, partitionBy=by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 from linkaudit.operators import current as CU
 from linkaudit.operators.export import write_partner_export
 from linkaudit.plans import current, direct_partner, graph, review
-from linkaudit.plans.common import SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_NOLINK, with_views
+from linkaudit.plans.common import SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_NOLINK, SQL_SURE, with_views
 from linkaudit.streaming import jobs
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 SMALL = data_dir() / "sf0.001"
 
-PARTNER_BUCKETS_SQL = with_views(SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_NOLINK, review.SQL_PRIORITY) + """
+PARTNER_BUCKETS_SQL = with_views(SQL_SURE, SQL_AUTO_LINK, SQL_AUTO_NOLINK, SQL_NOLINK, review.SQL_PRIORITY) + """
 SELECT 'communs' AS bucket, a.source_id, a.target_id AS matcher_target, pu.target_id AS partner_target
 FROM auto_link a JOIN pu USING (source_id) WHERE a.target_id = pu.target_id
 UNION ALL SELECT 'divergences', a.source_id, a.target_id, pu.target_id
 FROM auto_link a JOIN pu USING (source_id) WHERE (a.target_id = pu.target_id) IS NOT TRUE
 UNION ALL SELECT 'divergences', a.source_id, a.target_id, NULL FROM auto_link a JOIN nol ON a.source_id = nol.src
-UNION ALL SELECT 'divergences-nonalignements', a.source_id, a.target_id, pu.target_id
-FROM auto_nolink a JOIN pu USING (source_id)
+UNION ALL SELECT 'divergences-nonalignements', a.source_id, a.target_id, s.idref
+FROM auto_nolink a JOIN sure s ON a.source_id = s.src
 UNION ALL SELECT 'communs-nonalignements', a.source_id, a.target_id, NULL
 FROM auto_nolink a JOIN nol ON a.source_id = nol.src
 """
