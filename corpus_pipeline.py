@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkaudit.llm import bpe, lines, mixing, near_copies, quality
 from linkaudit.sources.stored import StoredTables
@@ -44,9 +45,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids (little-endian unsigned 32-bit integers) in the mixed order."""
+    """(doc_id, ids, place): token ids (little-endian unsigned 32-bit integers),
+    and the place of each document in the mixture, to be read in ascending order.
+
+    ``docs`` are the files of the stage before.  Their order is that of the
+    mixture, but Spark doesn't keep it when it reads several files, so the
+    place is taken from the number of the file and of the row in it."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    place = F.shiftleft(part, 40).bitwiseOR(F.col("_metadata.row_index"))
+    places = docs.select(F.col("doc_id").alias("id"), place.alias("place"))
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return mixing.in_mixed_order(docs, rows=bpe.encode(docs, bpe.rank_encoder(ranks)))
+    encoded = bpe.encode(docs, bpe.rank_encoder(ranks))
+    # Rows with equal ids have equal texts by now, or stand side by side.
+    places = places.groupBy("id").agg(F.min("place").alias("place"))
+    return encoded.join(places, encoded["doc_id"].eqNullSafe(places["id"])).drop("id")
 
 
 STAGES = [
