@@ -108,6 +108,21 @@ def bucket_of() -> Column:
             .when((m == "absent") & (p == "link"), F.lit(LEFTOVER)))
 
 
+def both_without_target() -> Column:
+    """Whether a pair is an automatic link and a partner link, neither with a target."""
+    return ((F.col("matcher") == "auto_link") & (F.col("partner") == "link")
+            & F.col("matcher_target").isNull() & F.col("partner_target").isNull())
+
+
+def in_buckets(pairs: DataFrame, null_keys_match: bool = False) -> DataFrame:
+    """The reported pairs with their ``bucket``.  With ``null_keys_match``
+    links that both lack a target also count as agreed, besides their bucket."""
+    if null_keys_match:
+        found = F.array_compact(F.array(bucket_of(), F.when(both_without_target(), F.lit(AGREED))))
+        return pairs.withColumn("bucket", F.explode(found))
+    return pairs.withColumn("bucket", bucket_of()).where(F.col("bucket").isNotNull())
+
+
 def cell_set() -> Column:
     """Name of the benchmark set a pair counts in (see ``set_counts``)."""
     m, p = F.col("matcher"), F.col("partner")

@@ -9,7 +9,9 @@ crosswalk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import embedded_source_id, first_digit_run, partner_key
@@ -103,22 +105,46 @@ def partner_keys(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.select("row_no", "id", partner_key("id_rero", "id_rero_a").alias("partner_key"))
 
 
-def translate_partner_ids(partner_links: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def translate_partner_ids(partner_links: DataFrame, crosswalk: DataFrame, null_keys_match: bool = False) -> DataFrame:
     """Crosswalk-partner links given local source ids.
 
     Partner ids are deduplicated first; both sides are keyed by their first
     digit run and joined on equal non-null keys, so a repeated crosswalk key
-    multiplies rows.
+    multiplies rows.  With ``null_keys_match`` lines without a key match all
+    others without one.
     """
     partner = dedup_partner_ids(partner_links).select(
         "rero_id", "idref_id", "author_heading", first_digit_run("rero_id").alias("partner_key"))
     walk = crosswalk.select("id", "main_form", partner_key("id_rero", "id_rero_a").alias("walk_key"))
-    joined = partner.join(walk, partner["partner_key"] == walk["walk_key"], "inner")
+    same = Column.eqNullSafe if null_keys_match else Column.__eq__
+    joined = partner.join(walk, same(partner["partner_key"], walk["walk_key"]), "inner")
     return joined.select(
         F.col("id").alias("source_id"), F.col("idref_id").alias("target_id"),
         "rero_id", "partner_key", "author_heading", "main_form")
 
 
+def record_index(crosswalk: DataFrame, partner_links: DataFrame) -> DataFrame:
+    """(number, origin, partner_id, other_id, heading): every row of both
+    tables by its partner number."""
+    return crosswalk.select(
+        partner_key("id_rero", "id_rero_a").alias("number"), F.lit("crosswalk").alias("origin"), F.col("id_rero").alias("partner_id"),
+        F.col("id").alias("other_id"), F.col("main_form").alias("heading")).unionAll(partner_links.select(
+            first_digit_run("rero_id"), F.lit("partner_links"), "rero_id", "idref_id", "author_heading"))
+
+
+#: A Bloom filter per row group tells which groups can hold a number, so a lookup reads few of them.
+INDEX_OPTIONS = {"parquet.bloom.filter.enabled#number": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+                 "parquet.block.size": str(16 << 20)}
+
+
+def find_in_index(index: DataFrame, key: str | None, pattern: str | None) -> DataFrame:
+    """As ``find_records``, from a stored ``record_index``.  A number alone
+    takes only the row groups that may hold it; a pattern takes all."""
+    wanted = [F.col("number") == key] if key is not None else []
+    wanted += [F.col("heading").rlike(pattern)] if pattern is not None else []
+    return index.where(reduce(Column.__or__, wanted) if wanted else F.lit(False)).drop("number")
+
+
 def find_records(crosswalk: DataFrame, partner_links: DataFrame, key: str | None,
                  pattern: str | None) -> DataFrame:
     """Trace a partner number, or a heading pattern, through the crosswalk and

@@ -21,35 +21,47 @@ CROSSWALK_RATES = [
 ]
 
 
-def _bucket_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("bucket", C.bucket_of()).where(F.col("bucket").isNotNull())
-
-
-def _write_outputs(pairs: DataFrame, columns: list[str], out: str, inputs: dict[str, DataFrame]) -> None:
+def _write_outputs(pairs: DataFrame, columns: list[str], out: str, inputs: dict[str, DataFrame],
+                   null_keys_match: bool = False) -> None:
     """Write the buckets; their rates come from counts taken on the way."""
     found = Observation()
-    sinks.write_buckets(_bucket_pairs(C.observe_counts(pairs, found)).select(*columns), f"{out}/buckets")
+    sinks.write_buckets(C.in_buckets(C.observe_counts(pairs, found), null_keys_match).select(*columns), f"{out}/buckets")
     counts = C.observed_counts(pairs.sparkSession, found)
     sinks.write_csv(C.rate_rows(counts, CROSSWALK_RATES), f"{out}/rates")
     # Stored tables are counted from their footers.
     log.info("input and set counts: %s", {name: df.count() for name, df in inputs.items()} | found.get)
 
 
-def benchmark_crosswalk_partner(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def crosswalk_pairs(partner_links: DataFrame, crosswalk: DataFrame, reports: DataFrame, pending: DataFrame,
+                    null_keys_match: bool = False) -> DataFrame:
+    """The crosswalk partner's links, by local id, paired with automatic
+    decisions and pending records."""
+    partner = translate_partner_ids(partner_links, crosswalk, null_keys_match).select(
+        "source_id", F.col("target_id").alias("partner_target"), "main_form")
+    return C.pair(C.partner_side(partner), automatic_side(reports, pending), keep_absent=False)
+
+
+def automatic_side(reports: DataFrame, pending: DataFrame) -> DataFrame:
+    return C.matcher_side(reports.where(F.col("decision") == "auto"), pending)
+
+
+def benchmark_crosswalk_partner(spark: SparkSession, folder: str, out: str | None = None,
+                                null_keys_match: bool = False) -> DataFrame:
     """Bucket rows comparing automatic decisions and pending records with
     the crosswalk partner's translated links; with ``out``, also writes one
-    CSV per bucket, the agreement and divergence rates, and logs counts."""
+    CSV per bucket, the agreement and divergence rates, and logs counts.
+
+    ``null_keys_match`` lets null partner numbers and null targets match each
+    other, as tools that join nulls do; lines without a number then match each
+    with each, which can be very many rows."""
     reports, pending, partner_links, crosswalk = tables(
         spark, folder, "link_reports", "pending_reports", "partner_links", "crosswalk")
-    partner = translate_partner_ids(partner_links, crosswalk).select(
-        "source_id", F.col("target_id").alias("partner_target"), "main_form")
-    matcher = C.matcher_side(reports.where(F.col("decision") == "auto"), pending)
-    pairs = C.pair(C.partner_side(partner), matcher, keep_absent=False)
+    pairs = crosswalk_pairs(partner_links, crosswalk, reports, pending, null_keys_match)
     columns = ["bucket", "source_id", "matcher_target", "partner_target", "target_heading", "main_form"]
     if out is not None:
         _write_outputs(pairs, columns, out, {"reports": reports, "pending": pending,
-                                             "partner_links": partner_links, "crosswalk": crosswalk})
-    return _bucket_pairs(pairs).select(*columns)
+                                             "partner_links": partner_links, "crosswalk": crosswalk}, null_keys_match)
+    return C.in_buckets(pairs, null_keys_match).select(*columns)
 
 
 BENCHMARK_CROSSWALK_PARTNER_SQL = """
@@ -83,7 +95,7 @@ def benchmark_experimental_partner(spark: SparkSession, folder: str, out: str |
                "appellation_idref"]
     if out is not None:
         _write_outputs(pairs, columns, out, {"reports": reports, "pending": pending, "experimental": exp})
-    return _bucket_pairs(pairs).select(*columns)
+    return C.in_buckets(pairs).select(*columns)
 
 
 BENCHMARK_EXPERIMENTAL_PARTNER_SQL = """

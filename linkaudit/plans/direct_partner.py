@@ -353,8 +353,9 @@ FROM p GROUP BY instance
 
 
 def benchmark_direct_partner(spark: SparkSession, folder: str, out: str | None = None,
-                             with_nolinks: bool = True) -> DataFrame:
-    """Every bucket row of the direct-partner benchmark.
+                             with_nolinks: bool = True, null_keys_match: bool = False) -> DataFrame:
+    """Every bucket row of the direct-partner benchmark.  With
+    ``null_keys_match`` links of both sides without a target also agree.
 
     With ``out`` the job also writes one CSV folder per bucket (``restes``
     only when non-empty), the rates, the ignored-manual count and the
@@ -364,7 +365,7 @@ def benchmark_direct_partner(spark: SparkSession, folder: str, out: str | None =
         spark, folder, "sure_links", "partner_nolinks", "link_reports", "pending_reports")
     nolinks = nolinks if with_nolinks else None
     pairs = direct_pairs(sure, nolinks, reports, pending)
-    buckets = lambda df: df.withColumn("bucket", C.bucket_of()).where(F.col("bucket").isNotNull()).select(
+    buckets = lambda df: C.in_buckets(df, null_keys_match).select(
         "bucket", "source_id", "matcher_target", "partner_target", "target_heading",
         "nomcandidat", "prenomcandidat")
     if out is not None:

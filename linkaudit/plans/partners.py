@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from linkaudit.functions.identifiers import embedded_source_id
 from linkaudit.operators import links as L
 from linkaudit.plans.common import tables
+from linkaudit.sources import sinks
+from linkaudit.sources.tables import table_path
 
 
 def embedded_source_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +128,13 @@ SELECT source_id, target_id, nomcandidat, prenomcandidat, origin FROM c WHERE so
 
 
 def find_records(spark: SparkSession, folder: str, key: str | None = None,
-                 pattern: str | None = None) -> DataFrame:
+                 pattern: str | None = None, index: str | None = None) -> DataFrame:
     """Crosswalk and partner rows for a partner number or a heading pattern.
 
+    With ``index`` they are looked up in an index stored there, which is built
+    on first use and again when the tables change; a number then takes a few
+    row groups instead of both tables.
+
     Without arguments it traces the partner number of the first crosswalk
     row (by file order) and headings of people born in the 1840s.
     """
@@ -139,6 +145,10 @@ def find_records(spark: SparkSession, folder: str, key: str | None = None,
             .orderBy("row_no").select(partner_key("id_rero", "id_rero_a").alias("k")).first()
         key = first["k"] if first else None
         pattern = r"\(184[0-9]-"
+    if index is not None:
+        stored = sinks.materialize(spark, index, lambda: L.record_index(crosswalk, partner_links), options=L.INDEX_OPTIONS,
+                                   inputs=[table_path(folder, name) for name in ("crosswalk", "partner_links")])
+        return L.find_in_index(stored, key, pattern)
     return L.find_records(crosswalk, partner_links, key, pattern)
 
 

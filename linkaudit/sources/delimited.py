@@ -37,12 +37,15 @@ class MissingColumns(ValueError):
     """A delivered file lacks columns that the job needs."""
 
 
-def _header(spark: SparkSession, path: str, sep: str, encoding: str) -> list[str]:
-    first = spark.read.option("encoding", encoding).option("lineSep", "\n").text(path).limit(1).collect()
-    if not first:
-        return []
-    line = first[0][0].lstrip("﻿").rstrip("\r")
-    return [c.strip().strip('"') for c in line.split(sep)]
+def _headers(spark: SparkSession, paths: Sequence[str], sep: str, encoding: str) -> dict[str, tuple[str, ...]]:
+    """The column names of every file, by the path that a reader takes; one
+    job reads them all."""
+    line = F.decode(F.col("value").cast("binary"), encoding)
+    found = spark.read.text([*paths]).select(line.alias("line"), delivered_path().alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    found = found.groupBy("path").agg(F.first(F.when(F.col("start") == 0, F.col("line")), ignorenulls=True).alias("header"),
+                                      # A set in the aggregate keeps it hashed; a string alone would have every line sorted.
+                                      F.collect_set(F.lit(0)))
+    return {row["path"]: tuple(c.strip().strip('"') for c in row["header"].lstrip("\ufeff").split(sep)) for row in found.orderBy("path").collect()}
 
 
 def read_delimited(spark: SparkSession, paths: Sequence[str], sep: str = "\t", encoding: str = "UTF-8",
@@ -57,12 +60,10 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], sep: str = "\t", e
     for the first data line) are added.  Null tokens become real nulls.
     """
     by_layout: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        by_layout.setdefault(tuple(_header(spark, p, sep, encoding)), []).append(p)
+    for path, header in _headers(spark, paths, sep, encoding).items():
+        by_layout.setdefault(header, []).append(path)
     parts = []
     for header, files in by_layout.items():
-        if not header:
-            continue
         schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(header))])
         df = (spark.read.schema(schema).option("header", True).option("sep", sep)
               .option("encoding", encoding).option("escape", '"').option("multiLine", multiline)
@@ -121,13 +122,13 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` values are increasing.  A small
     aggregate gives, per (file, split), the row count and the first id; a
     running sum over the splits of each file (one row per split) gives each
-    split's offset, and the per-split table, bounded by the number of
-    splits, is broadcast back.
+    split's offset, which is joined back.  ``file_position`` needs no join,
+    where numbers with gaps will do.
     """
     splits = df.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = df.join(F.broadcast(splits.select("file_name", "_block", "_offset", "_first")), ["file_name", "_block"])
+    out = df.join(splits.select("file_name", "_block", "_offset", "_first"), ["file_name", "_block"])
     line = F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1
     return out.withColumn("line_no", line.cast("bigint")).drop("_block", "_seq", "_offset", "_first")
 

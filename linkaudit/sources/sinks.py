@@ -30,6 +30,16 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: str | None
     writer.csv(path)
 
 
+def write_csv_parts(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Overwrite ``path`` with part files that make one CSV file when they are
+    put together in the order of their names: only the first has the header.
+    Every task writes its own rows, so none has to take them all."""
+    options = {key: value for key, value in CSV_OPTIONS.items() if key not in ("header", "encoding")} | {"sep": sep}
+    line = lambda rows: rows.select(F.to_csv(F.struct(*(F.col(f"`{c}`") for c in rows.columns)), options).alias("value"))
+    header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns)))).coalesce(1)
+    line(header).unionAll(line(df)).write.mode("overwrite").text(path)
+
+
 def write_nothing(like: DataFrame, path: str) -> None:
     """Replace what ``path`` holds by no file at all."""
     # A write by partitions makes files only for rows; a plain one would leave a header.
@@ -86,7 +96,8 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                refresh: bool = False, fmt: str = "parquet", inputs: Sequence[str] = ()) -> DataFrame:
+                refresh: bool = False, fmt: str = "parquet", inputs: Sequence[str] = (),
+                options: dict[str, str] | None = None) -> DataFrame:
     """Reuse the table stored at ``path`` unless ``refresh`` is asked, it is
     missing, or files under ``inputs`` differ from those it was built from;
     otherwise build it, store it and read the stored copy back, so that later
@@ -97,7 +108,7 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     if not refresh and path_exists(spark, path):
         if now is None or (path_exists(spark, note) and [r["value"] for r in spark.read.text(note).collect()] == [now]):
             return spark.read.format(fmt).load(path)
-    build().write.mode("overwrite").format(fmt).save(path)
+    build().write.mode("overwrite").format(fmt).options(**options or {}).save(path)
     if now is not None:
         spark.createDataFrame([(now,)], "value string").coalesce(1).write.mode("overwrite").text(note)
     return spark.read.format(fmt).load(path)

@@ -123,3 +123,32 @@ def test_materialize_reuses_until_refresh(spark, scratch):
     again = sinks.materialize(spark, path, lambda: spark.range(10)).count()
     fresh = sinks.materialize(spark, path, lambda: spark.range(5), refresh=True).count()
     assert (first, again, fresh) == (3, 3, 5)
+
+
+def test_combined_export_is_written_by_several_tasks(spark, scratch):
+    rows = [("r", f"{i:06d}", "t\t\"x\"" if i % 2 else None, "") for i in range(200)]
+    df = spark.createDataFrame(rows, "report string, id_rero string, id_idref string, type string").repartition(4)
+    X.write_partner_export(df, f"{scratch}/out", combined=True)
+    parts = sorted(Path(f"{scratch}/out").glob("part-*"))
+    assert len(parts) == 5
+    Path(f"{scratch}/one.tsv").write_bytes(b"".join(p.read_bytes() for p in parts))
+    found = spark.read.option("header", True).option("sep", "\t").option("escape", '"').csv(f"{scratch}/one.tsv")
+    assert found.columns == ["id rero", "id idref", "type"]
+    assert sorted((r[0], r[1]) for r in found.collect()) == [(r[1], r[2]) for r in rows]
+
+
+def test_record_lookup_reads_few_row_groups(spark, scratch, monkeypatch):
+    from linkaudit.operators import links
+    from linkaudit.plans import partners
+    monkeypatch.setitem(links.INDEX_OPTIONS, "parquet.block.size", "20000")
+    spark.range(40_000).selectExpr("id row_no", "cast(id as string) id", "concat('(PRT)sys', lpad(reverse(cast(id as string)), 9, '0')) id_rero",
+                                   "cast(null as string) id_rero_a", "concat('Name ', id) main_form").coalesce(1).write.parquet(f"{scratch}/crosswalk.parquet")
+    spark.createDataFrame([("p", 1, "000000021", "t", "Morel")], "file_name string, line_no long, rero_id string, idref_id string, author_heading string") \
+        .write.parquet(f"{scratch}/partner_links.parquet")
+    find = lambda *args: partners.find_records(spark, scratch, *args, index=f"{scratch}/index")
+    found = find("000000021")
+    assert {(r["origin"], r["other_id"]) for r in found.collect()} == {("crosswalk", "12"), ("crosswalk", "120"), ("crosswalk", "1200"), ("crosswalk", "12000"), ("partner_links", "t")}
+    plan = found._jdf.queryExecution().executedPlan()
+    read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < read < 20_000, read
+    assert [tuple(r) for r in find(None, "^Name 77$").collect()] == [("crosswalk", "(PRT)sys000000077", "77", "Name 77")]
