@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import (
-    PLACEHOLDER_TARGET, embedded_source_id, first_digit_run, snapshot_of, strip_space,
+    PLACEHOLDER_TARGET, embedded_source_id, first_digit_run, partner_key, snapshot_of, strip_space,
 )
+from linkaudit.functions.marc import record_id
+from linkaudit.operators import records as RC
 from linkaudit.operators.current import keyed_decisions
-from linkaudit.operators.decisions import is_auto, is_nolink
-from linkaudit.operators.export import export_manual_links
+from linkaudit.operators.decisions import is_auto, is_nolink, manual_decisions
+from linkaudit.operators.dedup import first_per_key
+from linkaudit.operators.export import export_manual_links, write_partner_export
 from linkaudit.plans.common import SQL_INSTANCE, SQL_SURE, tables, with_views
 from linkaudit.plans.export import EXPORT_MANUAL_LINKS_SQL
 from linkaudit.plans.quality import _sql_strip
@@ -124,3 +127,86 @@ SELECT id_rero, id_idref, CASE WHEN t IS NULL THEN 'new' WHEN list_contains(t, i
          AS status, coalesce(t, []) AS partner_targets
 FROM e LEFT JOIN h ON id_rero = k
 """
+
+
+#: The registry field that holds the name of a record of each kind.
+NAME_FIELDS = {"person": "100", "corporate": "110", "meeting": "111"}
+_PACKED = r"\$\$([a-z0-9]) ([^$]*)"
+
+
+def migration_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, target_id, code, local_values): subfields of linked local records
+    whose registry record has none with that code, to carry them over before
+    the local records go.  Only presence counts, not what a subfield says."""
+    local, records = tables(spark, folder, "local_records", "authority_records")
+    linked = migration_status(spark, folder).where("status = 'linked'").select("id", "target_id")
+    text = F.regexp_replace("part.text", r"[,\s\x{85}\x{A0}]+$", "")
+    parts = F.arrays_zip(F.regexp_extract_all("subfields_content_for_tag2", F.lit(_PACKED), 1).alias("code"),
+                         F.regexp_extract_all("subfields_content_for_tag2", F.lit(_PACKED), 2).alias("text"))
+    own = RC.collapse_local_records(local).where("kind is not null").select("id", "kind", F.posexplode(parts).alias("at", "part")) \
+        .withColumn("text", text).where("text != ''").groupBy("id", "kind", F.col("part.code").alias("code")).agg(
+            F.array_sort(F.collect_list(F.struct("at", "text")))["text"].alias("local_values"))
+    # Of the registry records only the codes that hold something are needed.
+    filled = lambda field: F.transform(F.filter(field["subfield"], lambda s: strip_space(s["value"]) != ""),
+                                       lambda s: F.concat(field["tag"], s["code"]))
+    named = F.filter("datafield", lambda field: field["tag"].isin(*NAME_FIELDS.values()))
+    held = records.where(RC.has_001()).select("file_name", "record_no", record_id().alias("held_id"), F.array_distinct(F.flatten(
+        F.filter(F.transform(named, filled), lambda codes: codes.isNotNull()))).alias("held"))
+    held = first_per_key(held, ["held_id"], ["file_name", "record_no"]).select("held_id", "held")
+    # Very many records can be linked to one target.
+    found = RC.left_lookup(linked, held, "target_id", "held_id", spread_by=["id"]).where("held_id is not null").drop("held_id")
+    kinds = F.create_map(*(F.lit(x) for pair in NAME_FIELDS.items() for x in pair))
+    return found.join(own, "id").where(~F.array_contains(F.coalesce("held", F.array().cast("array<string>")), F.concat(
+        kinds[F.col("kind")], "code"))).select("id", "target_id", "code", "local_values")
+
+
+MIGRATION_LOSSES_SQL = f"""
+WITH l AS (SELECT * FROM ({MIGRATION_STATUS_SQL}) WHERE status = 'linked'),
+k AS (SELECT *, CASE file_name WHEN 'local-persons.tsv' THEN '100' WHEN 'local-corporates.tsv' THEN '110'
+                               WHEN 'local-meetings.tsv' THEN '111' END AS tag_of FROM local_records WHERE id IS NOT NULL),
+c AS (SELECT id, arg_min(tag_of, (file_name, line_no)) FILTER (tag_of IS NOT NULL) AS field,
+             arg_min(subfields_content_for_tag2, (file_name, line_no)) FILTER (subfields_content_for_tag2 IS NOT NULL) AS packed
+      FROM k GROUP BY id),
+s AS (SELECT id, field, unnest(regexp_extract_all(packed, '\\$\\$[a-z0-9] [^$]*')) AS part,
+             generate_subscripts(regexp_extract_all(packed, '\\$\\$[a-z0-9] [^$]*'), 1) AS pos FROM c WHERE field IS NOT NULL),
+v AS (SELECT id, field, part[3] AS code, list(regexp_replace(part[5:], '[,\\s\\x{{85}}\\x{{A0}}]+$', '') ORDER BY pos) AS local_values
+      FROM s WHERE regexp_replace(part[5:], '[,\\s\\x{{85}}\\x{{A0}}]+$', '') <> '' GROUP BY ALL),
+r AS (SELECT {_sql_strip("replace(list_filter(controlfield, lambda f: f.tag = '001')[1].value, '(IDREF)', '')")} AS rid, datafield
+      FROM authority_records WHERE len(list_filter(controlfield, lambda f: f.tag = '001')) > 0
+      QUALIFY row_number() OVER (PARTITION BY rid ORDER BY file_name, record_no) = 1),
+h AS (SELECT rid, d.tag AS tag, unnest(d.subfield) AS sub FROM (SELECT rid, unnest(datafield) AS d FROM r))
+SELECT l.id, l.target_id, code, local_values FROM l JOIN v USING (id) JOIN r ON l.target_id = rid
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.rid = l.target_id AND h.tag = v.field AND h.sub.code = v.code
+                                    AND {_sql_strip('h.sub.value')} <> '')
+"""
+
+
+def export_corrections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(id_rero, id_idref, action, source_ids): manual links in the crosswalk
+    partner's ids that a new delivery of the crosswalk changes.  A pair that no
+    local id gives any more is to be withdrawn, a new one to be sent;
+    ``source_ids`` are the local ids that give it.  With ``out`` one export per
+    action is written."""
+    reports, crosswalk, update = tables(spark, folder, "link_reports", "crosswalk", "crosswalk_update")
+    after = update.unionByName(crosswalk.join(update.select("id").distinct(), "id", "left_anti").select(*update.columns))
+    walk = lambda df, side: df.select("id", partner_key("id_rero", "id_rero_a").alias("id_rero"), F.lit(side).alias("side"))
+    links = manual_decisions(reports).where(F.col("target_id") != PLACEHOLDER_TARGET).select("source_id", F.col("target_id").alias("id_idref"))
+    both = walk(crosswalk, "withdraw").unionAll(walk(after, "send")).where("id_rero is not null").distinct()
+    found = links.distinct().join(both, F.col("source_id") == F.col("id")).groupBy("id_rero", "id_idref").agg(
+        F.min("side").alias("action"), F.max("side").alias("other"), F.array_sort(F.collect_set("source_id")).alias("source_ids"))
+    found = found.where("action = other").select("id_rero", "id_idref", "action", "source_ids")
+    if out is not None:
+        write_partner_export(found.select(F.col("action").alias("report"), "id_rero", "id_idref", F.lit("").alias("type")), out)
+    return found
+
+
+EXPORT_CORRECTIONS_SQL = f"""
+WITH u AS (SELECT id, id_rero, id_rero_a FROM crosswalk_update
+           UNION ALL SELECT id, id_rero, id_rero_a FROM crosswalk WHERE id NOT IN (SELECT id FROM crosswalk_update WHERE id IS NOT NULL)),
+w AS (SELECT 'withdraw' AS side, id, id_rero, id_rero_a FROM crosswalk UNION ALL SELECT 'send', * FROM u),
+p AS (SELECT DISTINCT side, nullif(regexp_extract(coalesce(w.id_rero, w.id_rero_a), '[0-9]+'), '') AS id_rero,
+             r.target_id AS id_idref, r.source_id
+      FROM link_reports r JOIN w ON r.source_id = w.id WHERE r.decision = 'manuel' AND r.target_id <> '{PLACEHOLDER_TARGET}')
+SELECT id_rero, id_idref, min(side) AS action, list_sort(list(DISTINCT source_id)) AS source_ids
+FROM p WHERE id_rero IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT side) = 1
+"""

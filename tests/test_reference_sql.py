@@ -64,6 +64,8 @@ CASES = {
     "crosswalk_conflicts": (followup.crosswalk_conflicts, followup.CROSSWALK_CONFLICTS_SQL),
     "matcher_regressions": (migration.matcher_regressions, migration.MATCHER_REGRESSIONS_SQL),
     "migration_status": (migration.migration_status, migration.MIGRATION_STATUS_SQL),
+    "migration_losses": (migration.migration_losses, migration.MIGRATION_LOSSES_SQL),
+    "export_corrections": (migration.export_corrections, migration.EXPORT_CORRECTIONS_SQL),
     "partner_export_delta": (migration.partner_export_delta, migration.PARTNER_EXPORT_DELTA_SQL),
     "benchmark_merged_partner": (review.benchmark_merged_partner, review.BENCHMARK_MERGED_PARTNER_SQL),
 }
