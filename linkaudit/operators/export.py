@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.identifiers import partner_key
 from linkaudit.operators.decisions import manual_decisions
-from linkaudit.sources.sinks import path_exists, write_csv, write_csv_parts
+from linkaudit.sources.sinks import path_exists, write_csv
 
 EXPORT_HEADER = ("id rero", "id idref", "type")
 
@@ -26,14 +26,14 @@ def write_partner_export(export: DataFrame, path: str, combined: bool = False) -
     """Tab-separated export with header 'id rero', 'id idref', 'type'.
 
     Separate mode writes one file per report (``report=<name>``).  Combined
-    mode writes all rows as part files of one file, which results from putting
-    them together in the order of their names.  Nothing is written for an empty result, but a rerun
+    mode writes one file with all rows, which one task has to write, though it
+    never holds them.  Nothing is written for an empty result, but a rerun
     always replaces what an earlier one wrote.
     """
     named = export.select("report", *[F.col(c).alias(h) for c, h in
                                       zip(["id_rero", "id_idref", "type"], EXPORT_HEADER)])
     if combined:
         if path_exists(named.sparkSession, path) or not named.isEmpty():
-            write_csv_parts(named.drop("report"), path, sep="\t")
+            write_csv(named.drop("report").repartition(1), path, sep="\t")
     else:
         write_csv(named.repartition("report"), path, sep="\t", partition_by="report")

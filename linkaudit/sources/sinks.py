@@ -30,16 +30,6 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: str | None
     writer.csv(path)
 
 
-def write_csv_parts(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Overwrite ``path`` with part files that make one CSV file when they are
-    put together in the order of their names: only the first has the header.
-    Every task writes its own rows, so none has to take them all."""
-    options = {key: value for key, value in CSV_OPTIONS.items() if key not in ("header", "encoding")} | {"sep": sep}
-    line = lambda rows: rows.select(F.to_csv(F.struct(*(F.col(f"`{c}`") for c in rows.columns)), options).alias("value"))
-    header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns)))).coalesce(1)
-    line(header).unionAll(line(df)).write.mode("overwrite").text(path)
-
-
 def write_nothing(like: DataFrame, path: str) -> None:
     """Replace what ``path`` holds by no file at all."""
     # A write by partitions makes files only for rows; a plain one would leave a header.

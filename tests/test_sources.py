@@ -125,18 +125,6 @@ def test_materialize_reuses_until_refresh(spark, scratch):
     assert (first, again, fresh) == (3, 3, 5)
 
 
-def test_combined_export_is_written_by_several_tasks(spark, scratch):
-    rows = [("r", f"{i:06d}", "t\t\"x\"" if i % 2 else None, "") for i in range(200)]
-    df = spark.createDataFrame(rows, "report string, id_rero string, id_idref string, type string").repartition(4)
-    X.write_partner_export(df, f"{scratch}/out", combined=True)
-    parts = sorted(Path(f"{scratch}/out").glob("part-*"))
-    assert len(parts) == 5
-    Path(f"{scratch}/one.tsv").write_bytes(b"".join(p.read_bytes() for p in parts))
-    found = spark.read.option("header", True).option("sep", "\t").option("escape", '"').csv(f"{scratch}/one.tsv")
-    assert found.columns == ["id rero", "id idref", "type"]
-    assert sorted((r[0], r[1]) for r in found.collect()) == [(r[1], r[2]) for r in rows]
-
-
 def test_record_lookup_reads_few_row_groups(spark, scratch, monkeypatch):
     from linkaudit.operators import links
     from linkaudit.plans import partners
