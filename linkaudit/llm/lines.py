@@ -204,11 +204,11 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(texts, pa.string())], ["line", "text"])
 
 
-def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(a, b): different lines within the limit, by fingerprint."""
+def near_lines(docs: DataFrame, firsts: DataFrame, store: StoredTables, edits: int = EDITS) -> DataFrame:
+    """(a, b): different lines within the limit, by fingerprint.  Reads the
+    tables ``pairs`` and ``texts`` that it puts into ``store``."""
     pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, line long, letters int, size int, own boolean") \
         .repartition("key").mapInArrow(_meet(edits), "a long, b long").distinct()
-    store = StoredTables(docs.sparkSession, "near-lines")
     pairs = store.save(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
     wanted = wanted.groupBy(F.col("first.doc").alias("of")).agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
@@ -232,7 +232,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     places = keyed.mapInArrow(_places, "line long, doc_id long, doc long, number int")
     firsts = store.save(places.groupBy("line").agg(F.min(F.struct("doc_id", "doc", "number")).alias("first"),
                                                    F.count(F.lit(1)).alias("n")), "firsts")
-    near = near_lines(keyed, firsts, edits)
+    near = near_lines(keyed, firsts, store, edits)
     one, other = (firsts.select(F.col("line").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab")
     late = near.join(one, "a").join(other, "b").select(
         F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line"),
@@ -241,6 +241,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     gone = places.join(repeated, "line").where(F.coalesce("late", F.lit(False)) | (
         F.struct("doc_id", "doc", "number") != F.col("first")))
     gone = store.save(gone.groupBy(F.col("doc").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("gone")), "gone")
+    store.drop("firsts", "pairs", "texts")
     joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(
         gone.hint("merge"), F.col("_doc") == F.col("of"), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
