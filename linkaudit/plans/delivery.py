@@ -29,7 +29,7 @@ def _store_dumps(records: DataFrame, out: str) -> None:
 def load_registry_dumps(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Store the records of all registry dumps in ``folder``, and return the
     damaged ones, which have to be fetched again: (file_name, position, id)."""
-    records = delivery.read_records(spark, delivery.survey(spark, folder))
+    records = delivery.read_records(spark, delivery.recognise_files(spark, folder))
     if records is None:
         raise FileNotFoundError(f"no registry dump in {folder}")
     _store_dumps(records, out)
@@ -44,7 +44,7 @@ def load_delivery(spark: SparkSession, folder: str, out: str) -> DataFrame:
     distinct ids in it.  A file without rows is listed with zeros.  Nothing is
     stored if a file has no known layout or lacks a required column.
     """
-    files = delivery.survey(spark, folder)
+    files = delivery.recognise_files(spark, folder)
     keys = {layout.table: F.col(layout.key) for layout in delivery.LAYOUTS}
     number = F.filter("controlfield", lambda field: field["tag"] == "001")
     keys[delivery.RECORDS] = strip_space(F.try_element_at(number, F.lit(1))["value"])

@@ -97,7 +97,7 @@ def recognise(file_name: str, line: str, layouts: Sequence[Layout] = LAYOUTS) ->
     return layout, found
 
 
-def survey(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> list[DeliveredFile]:
+def recognise_files(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> list[DeliveredFile]:
     """All files of a delivery with their layouts.  Fails on the first file
     that fits none or lacks a required column, before anything is loaded."""
     lines = spark.read.text(folder).select("value", delivered_name().alias("name"), delivered_path().alias("path"),

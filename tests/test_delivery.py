@@ -94,7 +94,7 @@ def test_order_and_splits(spark, scratch):
         for name, value in settings.items():
             spark.conf.set(name, value)
         from linkaudit.sources import delivery as source
-        table = source.read_tables(spark, source.survey(spark, folder))["link_reports"]
+        table = source.read_tables(spark, source.recognise_files(spark, folder))["link_reports"]
         assert table.rdd.getNumPartitions() > 5
         rows = table.where("file_name = 'a.tsv'").orderBy("line_no").collect()
         plan = table._jdf.queryExecution().executedPlan().toString()
