@@ -8,8 +8,10 @@ stand.  With more edits there would be too many such places.  But long lines
 within their limit also have a stretch in common that is longer than half of
 ``CHARS_PER_EDIT``, and with it the run of ``_RUN`` characters that has the
 least fingerprint there; so they look for each other by the least runs of all
-their stretches.  Lines that meet, and whose lengths and letter counts allow
-it, are compared by a bit-parallel edit distance.
+their stretches.  Of neighbouring runs that two lines share only the first
+brings them together, so near copies meet about once for each edit.  Lines that
+meet, and whose lengths and letter counts allow it, are compared by a banded
+bit-parallel edit distance, many pairs at once.
 
 A line goes if it equals an earlier line, or is within the limit of a different
 line that first stands earlier, in the order of doc_id, then line number.
@@ -19,7 +21,7 @@ layout and stay.  With one edit, copies that differ in a digit of a year or in
 a full stop are found.
 
 Every row stays, with all its columns; ``n_chars`` follows the text if there is
-such a column.  Null texts stay null.  Rows equal in doc_id and text count as
+such a column, and a column ``dropped_lines`` is replaced.  Null texts stay null.  Rows equal in doc_id and text count as
 one document.
 """
 
@@ -28,6 +30,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +45,8 @@ CHARS_PER_EDIT = 100
 #: Characters from which a line is also held against lines that differ.
 MIN_CHARS = 30
 _RUN = 24
+#: Characters of all lines that are compared at once.
+_CELLS = 500_000
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -73,27 +78,79 @@ def within(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
+def _banded(a: list[str], b: list[str], k: int) -> np.ndarray:
+    """Edit distances of pairs whose lengths differ by at most ``k`` < 32; those
+    above ``k`` may come out too high.  One word holds the differences between
+    the rows j - k to j + k of column j, the last row in its top bit."""
+    n = max(map(len, b))
+    rows = np.full((len(a), n + 2 * k), 0xFFFFFFFF, np.uint32)
+    columns = np.empty((len(a), n), np.uint32)
+    for i, (x, y) in enumerate(zip(a, b)):
+        # The same end on both sides gives all columns one length and leaves the distance.
+        end = "\n" * (n - len(y))
+        rows[i, k:k + len(x) + len(end)] = np.frombuffer((x + end).encode("utf-32-le", "surrogatepass"), np.uint32)
+        columns[i] = np.frombuffer((y + end).encode("utf-32-le", "surrogatepass"), np.uint32)
+    same = np.zeros((len(a), n), np.uint64)
+    for t in range(2 * k + 1):
+        same |= (rows[:, t:t + n] == columns).astype(np.uint64) << np.uint64(63 - 2 * k + t)
+    one, top = np.uint64(1), np.uint64(63)
+    more = np.full(len(a), (1 << 64) - (1 << 63 - k), np.uint64)
+    less, distance = np.zeros_like(more), np.full(len(a), k)
+    for match in np.ascontiguousarray(same.T):
+        level = (((match & more) + more) ^ more) | match | less
+        up, down = less | ~(level | more), level & more
+        distance += 1 - (level >> top).astype(np.int64)
+        level >>= one
+        more, less = down | ~(level | up), level & up
+    # From the last row of the band back up to the end of a.
+    below = np.array([k + len(y) - len(x) for x, y in zip(a, b)]).astype(np.uint64)
+    behind = ((one << below) - one) << (top - below)
+    return distance - np.bitwise_count(more & behind).astype(np.int64) + np.bitwise_count(less & behind)
+
+
+def close(a: list[str], b: list[str], edits: int) -> np.ndarray:
+    """Which pairs of lines are within their limit."""
+    sizes = np.array([[len(x), len(y)] for x, y in zip(a, b)]).reshape(-1, 2)
+    limit = allowed(sizes.min(axis=1), edits)
+    found = np.abs(sizes[:, 0] - sizes[:, 1]) <= limit
+    for k in np.unique(limit[found]).tolist():
+        own = np.flatnonzero(found & (limit == k))
+        step = max(1, _CELLS // int(sizes[own].max()))
+        for part in (own[i:i + step] for i in range(0, len(own), step)):
+            one, other = [a[i] for i in part], [b[i] for i in part]
+            found[part] = _banded(one, other, k) <= k if k < 32 else [within(x, y, k) for x, y in zip(one, other)]
+    return found
+
+
 def allowed(length, edits: int = EDITS):
     """The limit for lines of which the shorter one has this length."""
     return np.maximum(length // CHARS_PER_EDIT, edits)
 
 
-def _least_runs(block: Texts, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line index, fingerprint) of the least run in every stretch of the
-    lines that may have more than ``edits`` edits.  The stretch is the longest
-    that k edits must leave whole in k * CHARS_PER_EDIT characters."""
-    stretch = -(-(CHARS_PER_EDIT - 1) * (edits + 1) // (edits + 2))
-    long = np.flatnonzero(allowed(ends - starts, edits) > edits)
-    if not len(long):
-        return long, np.empty(0, np.uint64)
-    at = np.arange(len(block.codes) - _RUN + 1)
-    runs = least(block.hashes(at, at + _RUN), stretch - _RUN + 1)
-    count = (ends - starts)[long] - stretch + 1
-    owner = np.repeat(long, count)
-    found = runs[np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]]
-    new = np.ones(len(owner), bool)
-    new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-    return owner[new], found[new]
+def _least_runs(block: Texts, starts: np.ndarray, ends: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(line index, fingerprint, fingerprint before it in the line or 0) of the
+    least run in every stretch of the lines that may have more than ``edits``
+    edits.  The stretch is the longest that the edits of a line must leave
+    whole, also if the other line is longer; it is rounded down to eights, so
+    that few widths occur."""
+    length = ends - starts
+    limit = allowed(length, edits)
+    stretch = np.where(limit > edits, -(-(length - 2 * limit) // (limit + 1)) // 8 * 8, 0)
+    sizes = np.unique(stretch[stretch > 0])
+    at = np.arange(len(block.codes) - _RUN + 1 if len(sizes) else 0)
+    hashes = block.hashes(at, at + _RUN)
+    for size in sizes.tolist():
+        long = np.flatnonzero(stretch == size)
+        runs = least(hashes, size - _RUN + 1)
+        count = length[long] - size + 1
+        owner = np.repeat(long, count)
+        found = runs[np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]]
+        new = np.ones(len(owner), bool)
+        new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+        owner, found = owner[new], found[new]
+        before = np.zeros_like(found)
+        before[1:] = np.where(owner[1:] == owner[:-1], found[:-1], np.uint64(0))
+        yield owner, found, before
 
 
 def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -131,41 +188,46 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signatures(edits: int):
-    """(key, line, letters, size, own): segments of each line, and where it
-    looks for those of others, and the least runs of long lines; each different
-    line of a chunk once."""
-    def rows(key, line, letters, size, own) -> pa.RecordBatch:
+    """(key, before, line, letters, size, own): segments of each line, and where
+    it looks for those of others, or the least runs of long lines with the run
+    before each; each different line of a chunk once."""
+    def short(keys: np.ndarray) -> pa.Array:
+        return pa.array((keys >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+    def rows(key, before, line, letters, size, own) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
-            pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(line), pa.array(letters),
-            pa.array(size.astype(np.int32)), pa.array(np.full(len(line), own))], ["key", "line", "letters", "size", "own"])
+            short(key), short(before), pa.array(line), pa.array(letters), pa.array(size.astype(np.int32)),
+            pa.array(np.full(len(line), own))], ["key", "before", "line", "letters", "size", "own"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, starts, ends, line, _, _ in _lines(batch.column(0).to_pylist(), short=False):
                 line, at = np.unique(line, return_index=True)
                 starts, length = starts[at], (ends - starts)[at]
-                kinds = np.uint64(1) << (np.uint64(4) * (mixed(block.codes.astype(np.uint64)) & np.uint64(7)))
+                kinds = np.uint64(1) << (np.uint64(4) * (mixed(block.codes.astype(np.uint64)) & np.uint64(15)))
                 sums = np.concatenate(([np.uint64(0)], np.cumsum(kinds, dtype=np.uint64)))
-                letters = (sums[starts + length] - sums[starts]).astype(np.uint32).view(np.int32)
+                letters = (sums[starts + length] - sums[starts]).view(np.int64)
+                for owner, found, before in _least_runs(block, starts, starts + length, edits):
+                    yield rows(mixed(found), before, line[owner], letters[owner], length[owner], True)
+                # Lines with more edits than these find shorter ones only just above the bound.
+                few = allowed(length - edits, edits) <= edits
+                starts, length, line, letters = starts[few], length[few], line[few], letters[few]
                 for shorter in range(edits + 1):
                     for k, (begin, size) in enumerate(_segments(length - shorter, edits)):
                         for move in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
                             found = block.hashes(starts + begin + move, starts + begin + move + size)
                             key = mixed(found + ((length - shorter) * (edits + 1) + k).astype(np.uint64))
-                            yield rows(key, line, letters, length, shorter == 0 and move == 0)
-                owner, found = _least_runs(block, starts, starts + length, edits)
-                yield rows(mixed(found), line[owner], letters[owner], length[owner], True)
+                            yield rows(key, np.zeros_like(key), line, letters, length, shorter == 0 and move == 0)
     return run
 
 
 def _letters_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """By how much the letter counts of two lines differ, if by little."""
-    rest, total = (a.view(np.uint32) - b.view(np.uint32)).astype(np.int64), np.zeros(len(a), np.int64)
-    for _ in range(8):
-        digit = rest & 15
-        digit = np.where(digit > 7, digit - 16, digit)
-        total += np.abs(digit)
-        rest = rest - digit >> 4
+    rest, total = a.view(np.uint64) - b.view(np.uint64), np.zeros(len(a), np.int64)
+    for _ in range(16):
+        digit = (rest & np.uint64(15)).astype(np.int64)
+        total += np.minimum(digit, 16 - digit)
+        rest = (rest >> np.uint64(4)) + (digit > 7)
     return total
 
 
@@ -173,17 +235,22 @@ def _meet(edits: int):
     """Pairs of different lines that share a key and may be close."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema([
-            ("key", pa.int32()), ("line", pa.int64()), ("letters", pa.int32()), ("size", pa.int32()), ("own", pa.bool_())]))
-        key, line, letters, size, own = (column.to_numpy() for column in table.columns)
-        order = np.lexsort((line, size, key))
-        key, line, letters, size, own = key[order], line[order], letters[order], size[order], own[order]
+            ("key", pa.int32()), ("before", pa.int32()), ("line", pa.int64()), ("letters", pa.int64()), ("size", pa.int32()),
+            ("own", pa.bool_())]))
+        key, before, line, letters, size, own = (column.to_numpy() for column in table.columns)
+        order = np.lexsort((size, key))
+        same = key[order][1:] == key[order][:-1]
+        order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+        key, before, line, letters, size, own = (x[order] for x in (key, before, line, letters, size, own))
         limit = allowed(size, edits)
         at, step = np.arange(len(key)), 0
         while len(at):
             step += 1
             at = at[at + step < len(key)]
             at = at[(key[at] == key[at + step]) & (size[at + step] - size[at] <= limit[at])]
-            found = at[(line[at] != line[at + step]) & (own[at] | own[at + step])]
+            # Lines that share the run before, too, have met there.
+            found = at[(line[at] != line[at + step]) & (own[at] | own[at + step]) & (
+                (before[at] != before[at + step]) | (before[at] == 0))]
             # Counts that differ by eight wrap around, which can add one for every third edit.
             most = 2 * limit[found] + limit[found] // 3
             found = found[_letters_apart(letters[found], letters[found + step]) <= most]
@@ -207,7 +274,7 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def near_lines(docs: DataFrame, firsts: DataFrame, store: StoredTables, edits: int = EDITS) -> DataFrame:
     """(a, b): different lines within the limit, by fingerprint.  Reads the
     tables ``pairs`` and ``texts`` that it puts into ``store``."""
-    pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, line long, letters int, size int, own boolean") \
+    pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, before int, line long, letters long, size int, own boolean") \
         .repartition("key").mapInArrow(_meet(edits), "a long, b long").distinct()
     pairs = store.save(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
@@ -217,11 +284,11 @@ def near_lines(docs: DataFrame, firsts: DataFrame, store: StoredTables, edits: i
         _wanted_lines, "line long, text string").dropDuplicates(["line"])
     texts = store.save(texts, "texts")
 
-    @F.udf("boolean", useArrow=True)
-    def close(a, b):
-        return within(a, b, int(allowed(min(len(a), len(b)), edits)))
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(close(a.tolist(), b.tolist(), edits))
     return pairs.join(texts.withColumnsRenamed({"line": "a", "text": "text_a"}), "a").join(
-        texts.withColumnsRenamed({"line": "b", "text": "text_b"}), "b").where(close("text_a", "text_b")).select("a", "b")
+        texts.withColumnsRenamed({"line": "b", "text": "text_b"}), "b").where(near("text_a", "text_b")).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -242,15 +309,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         F.struct("doc_id", "doc", "number") != F.col("first")))
     gone = store.save(gone.groupBy(F.col("doc").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("gone")), "gone")
     store.drop("firsts", "pairs", "texts")
-    joined = docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(
-        gone.hint("merge"), F.col("_doc") == F.col("of"), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("gone").isNull(), docs["text"]).otherwise(kept)
-    changed = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(
-            F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns, F.coalesce("gone", F.array().cast("array<int>")).alias("dropped_lines"))
+    # The columns travel in a struct, so that none can clash with those of the join.
+    joined = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc")).join(
+        gone.hint("merge"), F.col("doc") == F.col("of"), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    changed = {"text": kept, "n_chars": F.length(kept)}
+    own = [F.when(F.col("gone").isNull(), F.col("row")[c]).otherwise(changed[c].cast(docs.schema[c].dataType)).alias(c)
+           if c in changed else F.col("row")[c].alias(c) for c in docs.columns if c != "dropped_lines"]
+    return joined.select(*own, F.coalesce("gone", F.array().cast("array<int>")).alias("dropped_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from linkaudit.llm import lines
@@ -32,6 +33,19 @@ def test_edit_distance():
         assert lines.within(a, b, limit) == (_distance(a, b) <= limit), (a, b, limit)
 
 
+def test_banded_edit_distance():
+    numbers = random.Random(2)
+    a, b = [], []
+    for _ in range(1500):
+        a.append("".join(numbers.choices("abcé", k=numbers.choice((30, 99, 150, 230, 420, 3300)[:5 + (numbers.random() < 0.02)]))))
+        b.append(_edited(numbers, a[-1], numbers.randrange(3 + len(a[-1]) // 60)))
+    near = lambda x, y: lines.within(x, y, max(1, min(len(x), len(y)) // 100))
+    found = lines.close(a, b, 1).tolist()
+    assert found == [near(x, y) for x, y in zip(a, b)]
+    assert 300 < sum(found) < 1200
+    assert lines.close([], [], 1).tolist() == []
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_documents_against_all_pairs(spark, edits):
     numbers = random.Random(edits)
@@ -68,5 +82,23 @@ def test_long_lines_may_have_more_edits(spark):
     assert any(want[i] and not any(lines.within(line, other, 1) for other in texts[:i]) for i, line in enumerate(texts))
 
 
+def test_near_copies_of_a_long_line_meet_a_few_times():
+    numbers = random.Random(6)
+    line = "".join(numbers.choices("abcdefghij ", k=1500))
+    copies = [_edited(numbers, line, 3) for _ in range(20)]
+    keys = pa.Table.from_batches(lines._signatures(1)(iter([pa.record_batch({"text": copies})])))
+    pairs = [tuple(r.values()) for found in lines._meet(1)(iter(keys.to_batches())) for r in found.to_pylist()]
+    assert len(set(pairs)) == 190
+    assert len(pairs) < 10 * 190
+
+
+def test_other_columns_keep_their_values(spark):
+    line = "a line that is long enough to be compared"
+    docs = spark.createDataFrame([(1, line, "x", 5, 7, "l"), (2, line + "\nnew", "y", 6, 8, "m")],
+                                 "doc_id long, text string, gone string, of int, _doc int, row string")
+    got = sorted(lines.without_repeated_lines(docs).collect())
+    assert [tuple(r) for r in got] == [(1, line, "x", 5, 7, "l", []), (2, "new", "y", 6, 8, "m", [0])]
+
+
 def test_empty_table(spark):
     assert lines.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
