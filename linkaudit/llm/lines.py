@@ -47,6 +47,8 @@ MIN_CHARS = 30
 _RUN = 24
 #: Characters of all lines that are compared at once.
 _CELLS = 500_000
+#: Characters handled at once; arrays of this length stay in a processor's cache.
+_CHUNK_CHARS = 250_000
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -137,11 +139,13 @@ def _least_runs(block: Texts, starts: np.ndarray, ends: np.ndarray, edits: int)
     limit = allowed(length, edits)
     stretch = np.where(limit > edits, -(-(length - 2 * limit) // (limit + 1)) // 8 * 8, 0)
     sizes = np.unique(stretch[stretch > 0])
-    at = np.arange(len(block.codes) - _RUN + 1 if len(sizes) else 0)
-    hashes = block.hashes(at, at + _RUN)
+    runs, reach = block.runs(_RUN) if len(sizes) else None, _RUN
     for size in sizes.tolist():
         long = np.flatnonzero(stretch == size)
-        runs = least(hashes, size - _RUN + 1)
+        # Windows a little wider than the last ones consist of two of those.
+        wider = size - reach
+        runs = least(runs, wider + 1) if wider > reach - _RUN + 1 else np.minimum(runs[:len(runs) - wider], runs[wider:])
+        reach = size
         count = length[long] - size + 1
         owner = np.repeat(long, count)
         found = runs[np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]]
@@ -164,7 +168,7 @@ def _lines(texts: list[str | None], short: bool) -> Iterator[tuple[Texts, np.nda
     """By chunk: the texts, and starts, ends, fingerprints, text numbers and
     line numbers of all long lines, with ``short`` also of shorter ones that
     are not blank."""
-    for first, run in chunks(texts):
+    for first, run in chunks(texts, _CHUNK_CHARS):
         block = Texts(run)
         starts, ends, lines = block.lines()
         owner = np.repeat(np.arange(len(run)), np.diff(lines))
@@ -204,7 +208,7 @@ def _signatures(edits: int):
             for block, starts, ends, line, _, _ in _lines(batch.column(0).to_pylist(), short=False):
                 line, at = np.unique(line, return_index=True)
                 starts, length = starts[at], (ends - starts)[at]
-                kinds = np.uint64(1) << (np.uint64(4) * (mixed(block.codes.astype(np.uint64)) & np.uint64(15)))
+                kinds = np.uint64(1) << (block.codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(60) << np.uint64(2))
                 sums = np.concatenate(([np.uint64(0)], np.cumsum(kinds, dtype=np.uint64)))
                 letters = (sums[starts + length] - sums[starts]).view(np.int64)
                 for owner, found, before in _least_runs(block, starts, starts + length, edits):

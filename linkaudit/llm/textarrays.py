@@ -77,6 +77,13 @@ class Texts:
             self._stretches = Stretches(self.codes.astype(np.uint64) + np.uint64(1))
         return self._stretches.between(starts, ends)
 
+    def runs(self, size: int) -> np.ndarray:
+        """64-bit fingerprints of all runs of ``size`` characters, as ``hashes`` gives them."""
+        self.hashes(np.empty(0, np.int64), np.empty(0, np.int64))
+        sums = self._stretches.sums
+        n = max(len(sums) - size, 0)
+        return mixed((sums[size:] - sums[:n]) * _powers("down", self._stretches.size + 1)[:n] + np.uint64(size))
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, that is, runs without ASCII white
         space, and the number of the first word of every text, the total last."""
