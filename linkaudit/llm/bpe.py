@@ -186,17 +186,19 @@ def _assemble(left: pa.Table, right: pa.Table) -> pa.Table:
 
 def encode(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "text",
            block_chars: int = BLOCK_CHARS, then: Callable[[pa.Table], pa.Table] | None = None,
-           added: str = "") -> DataFrame:
+           added: str = "", store: StoredTables | None = None) -> DataFrame:
     """(key, ids): the token ids of every text as little-endian unsigned
     32-bit integers.  Smaller blocks need less memory, but more of the
     frequent words travel again.
 
     ``then`` changes the finished rows of a block while they are still in its
     task, so that no more than a block is held at once; ``added`` names the
-    columns that it appends, as in a schema."""
+    columns that it appends, as in a schema.  The result reads the table
+    ``blocks`` in ``store``; who passes one can drop it once the result is
+    stored."""
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store = StoredTables(spark, "bpe")
+    store = store or StoredTables(spark, "bpe")
     blocks = store.save(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
                         .mapInArrow(_blocks(shards, block_chars), _BLOCK), "blocks")
     words = blocks.where("shard >= 0").select("block", "shard", "counts", "words").repartition("shard") \

@@ -108,8 +108,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         ids = [np.append(np.frombuffer(data, "<u4"), end_id).astype(kind).tobytes() for data in found["ids"].to_pylist()]
         return pa.table({"key": found["key"], "ids": pa.array(ids, pa.binary())})
 
-    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text, then=finish)
+    encoded = bpe.encode(docs, tokenizer_encoder(definition), key, text, then=finish, store=store)
     tokens = store.save(encoded.withColumnRenamed(key, "key"), "tokens")
+    # The texts as word numbers are not needed beside their ids, which the sort below writes once more.
+    store.drop("blocks")
     seen = tokens.select("ids").mapInArrow(_count(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     every = docs.sparkSession.range(symbols).withColumnRenamed("id", "token")
     every.join(seen, "token", "left").select("token", F.coalesce("n", F.lit(0)).alias("n")).write.parquet(

@@ -1,5 +1,6 @@
 """Token files read back against the tokenizer run on whole texts."""
 
+import glob
 import os
 
 import numpy as np
@@ -33,6 +34,14 @@ def test_files_hold_the_ids_of_whole_texts(spark, scratch, definition, monkeypat
         start += len(want[row["doc_id"]])
 
 
+def test_word_numbers_are_gone_before_the_ids_are_sorted(spark, scratch, definition, monkeypatch):
+    stored = lambda: {*glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/linkaudit/*/*/blocks")}
+    before, during, encode = stored(), [], token_files._encode_blocks
+    monkeypatch.setattr(token_files, "_encode_blocks", lambda *args: during.append(stored()) or encode(*args))
+    token_files.write_token_files(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), f"{scratch}/set", definition, 2)
+    assert during == [before]
+
+
 def test_empty_table(spark, scratch, definition):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, f"{scratch}/set", definition, 2)
