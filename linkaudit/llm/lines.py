@@ -13,6 +13,11 @@ brings them together, so near copies meet about once for each edit.  Lines that
 meet, and whose lengths and letter counts allow it, are compared by a banded
 bit-parallel edit distance, many pairs at once.
 
+One earlier line is enough for a line to go.  So every line is first compared
+with the earliest line that it meets, and only if that is not close enough with the
+others that stand before it.  In a group of near copies
+that makes about one comparison for each copy, not one for each pair of copies.
+
 A line goes if it equals an earlier line, or is within the limit of a different
 line that first stands earlier, in the order of doc_id, then line number.
 Lines under ``MIN_CHARS`` characters go only if they equal an earlier line, as
@@ -191,37 +196,45 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["line", "doc_id", "doc", "number"])
 
 
+_KEYS = "key int, before int, line long, first long, letters long, size int, own boolean"
+_ARROW_KEYS = [("key", pa.int32()), ("before", pa.int32()), ("line", pa.int64()), ("first", pa.int64()), ("letters", pa.int64()),
+               ("size", pa.int32()), ("own", pa.bool_())]
+
+
 def _signatures(edits: int):
-    """(key, before, line, letters, size, own): segments of each line, and where
-    it looks for those of others, or the least runs of long lines with the run
-    before each; each different line of a chunk once."""
+    """(key, before, line, first, letters, size, own): segments of each line, and
+    where it looks for those of others, or the least runs of long lines with the
+    run before each; each different line of a chunk once, with the least doc_id."""
     def short(keys: np.ndarray) -> pa.Array:
         return pa.array((keys >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
-    def rows(key, before, line, letters, size, own) -> pa.RecordBatch:
+    def rows(key, before, line, first, letters, size, own) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
-            short(key), short(before), pa.array(line), pa.array(letters), pa.array(size.astype(np.int32)),
-            pa.array(np.full(len(line), own))], ["key", "before", "line", "letters", "size", "own"])
+            short(key), short(before), pa.array(line), pa.array(first), pa.array(letters), pa.array(size.astype(np.int32)),
+            pa.array(np.full(len(line), own))], schema=pa.schema(_ARROW_KEYS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, starts, ends, line, _, _ in _lines(batch.column(0).to_pylist(), short=False):
-                line, at = np.unique(line, return_index=True)
-                starts, length = starts[at], (ends - starts)[at]
+            ids = batch.column("doc_id").to_numpy()
+            for block, starts, ends, line, owner, _ in _lines(batch.column("text").to_pylist(), short=False):
+                order = np.argsort(ids[owner], kind="stable")
+                line, at = np.unique(line[order], return_index=True)
+                at = order[at]
+                starts, length, first = starts[at], (ends - starts)[at], ids[owner[at]]
                 kinds = np.uint64(1) << (block.codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(60) << np.uint64(2))
                 sums = np.concatenate(([np.uint64(0)], np.cumsum(kinds, dtype=np.uint64)))
                 letters = (sums[starts + length] - sums[starts]).view(np.int64)
                 for owner, found, before in _least_runs(block, starts, starts + length, edits):
-                    yield rows(mixed(found), before, line[owner], letters[owner], length[owner], True)
+                    yield rows(mixed(found), before, line[owner], first[owner], letters[owner], length[owner], True)
                 # Lines with more edits than these find shorter ones only just above the bound.
                 few = allowed(length - edits, edits) <= edits
-                starts, length, line, letters = starts[few], length[few], line[few], letters[few]
+                starts, length, line, first, letters = starts[few], length[few], line[few], first[few], letters[few]
                 for shorter in range(edits + 1):
                     for k, (begin, size) in enumerate(_segments(length - shorter, edits)):
                         for move in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
                             found = block.hashes(starts + begin + move, starts + begin + move + size)
                             key = mixed(found + ((length - shorter) * (edits + 1) + k).astype(np.uint64))
-                            yield rows(key, np.zeros_like(key), line, letters, length, shorter == 0 and move == 0)
+                            yield rows(key, np.zeros_like(key), line, first, letters, length, shorter == 0 and move == 0)
     return run
 
 
@@ -235,32 +248,73 @@ def _letters_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def _shared(batches: Iterator[pa.RecordBatch], more: list[tuple[str, pa.DataType]]) -> list[np.ndarray]:
+    """The columns of all rows whose key stands in another row, too, by key and size."""
+    schema = pa.schema(_ARROW_KEYS + more)
+    table = pa.Table.from_batches([pa.RecordBatch.from_arrays(batch.columns, schema=schema) for batch in batches], schema)
+    columns = [c.to_numpy() for c in table.columns]
+    key, size = columns[0], columns[5]
+    order = np.lexsort((size, key))
+    same = key[order][1:] == key[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    return [x[order] for x in columns]
+
+
+def _candidates(key, before, line, letters, size, own, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of different lines that share a key and may be close; in
+    each part no row comes twice on the same side."""
+    limit = allowed(size, edits)
+    at, step = np.arange(len(key)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(key)]
+        at = at[(key[at] == key[at + step]) & (size[at + step] - size[at] <= limit[at])]
+        # Lines that share the run before, too, have met there.
+        found = at[(line[at] != line[at + step]) & (own[at] | own[at + step]) & (
+            (before[at] != before[at + step]) | (before[at] == 0))]
+        # Counts that differ by eight wrap around, which can add one for every third edit.
+        most = 2 * limit[found] + limit[found] // 3
+        found = found[_letters_apart(letters[found], letters[found + step]) <= most]
+        if len(found):
+            yield found, found + step
+
+
 def _meet(edits: int):
-    """Pairs of different lines that share a key and may be close."""
+    """The rows of lines that may be close to a different line with the same
+    key, and ``leader``, the earliest such line, or the line itself if it
+    stands before all of them, with its doc_id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([
-            ("key", pa.int32()), ("before", pa.int32()), ("line", pa.int64()), ("letters", pa.int64()), ("size", pa.int32()),
-            ("own", pa.bool_())]))
-        key, before, line, letters, size, own = (column.to_numpy() for column in table.columns)
-        order = np.lexsort((size, key))
-        same = key[order][1:] == key[order][:-1]
-        order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
-        key, before, line, letters, size, own = (x[order] for x in (key, before, line, letters, size, own))
-        limit = allowed(size, edits)
-        at, step = np.arange(len(key)), 0
-        while len(at):
-            step += 1
-            at = at[at + step < len(key)]
-            at = at[(key[at] == key[at + step]) & (size[at + step] - size[at] <= limit[at])]
-            # Lines that share the run before, too, have met there.
-            found = at[(line[at] != line[at + step]) & (own[at] | own[at + step]) & (
-                (before[at] != before[at + step]) | (before[at] == 0))]
-            # Counts that differ by eight wrap around, which can add one for every third edit.
-            most = 2 * limit[found] + limit[found] // 3
-            found = found[_letters_apart(letters[found], letters[found + step]) <= most]
-            if len(found):
-                one, other = line[found], line[found + step]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
+        columns = _shared(batches, [])
+        key, before, line, first, _, size, own = columns
+        # Chunks that hold the same line give the same rows; the earliest is enough.
+        order = np.lexsort((first, own, before, line, size, key))
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (key, line, before, own)], axis=0)
+        columns = [x[order[new]] for x in columns]
+        key, before, line, first, letters, size, own = columns
+        rank = np.empty(len(line), np.int64)
+        rank[np.lexsort((line, first))] = np.arange(len(line))
+        leader, met = np.arange(len(line)), np.zeros(len(line), bool)
+        for one, other in _candidates(key, before, line, letters, size, own, edits):
+            met[one] = met[other] = True
+            for early, late in ((one, other), (other, one)):
+                better = rank[early] < rank[leader[late]]
+                leader[late[better]] = early[better]
+        yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (*columns, line[leader], first[leader])],
+                                         schema=pa.schema([*_ARROW_KEYS, ("leader", pa.int64()), ("leader_first", pa.int64())]))
+    return run
+
+
+def _others(edits: int):
+    """Pairs of lines that share a key and may be close, without those of a
+    line and its leader, and those whose later line is known to go."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, before, line, first, letters, size, own, leader, late = _shared(batches, [("leader", pa.int64()), ("late", pa.bool_())])
+        for one, other in _candidates(key, before, line, letters, size, own, edits):
+            # Of two lines that begin in the same document either may be the later one.
+            known = (late[one] | (first[one] < first[other])) & (late[other] | (first[other] < first[one]))
+            found = ~known & (leader[one] != line[other]) & (leader[other] != line[one])
+            yield pa.RecordBatch.from_arrays([pa.array(line[one[found]]), pa.array(line[other[found]])], ["a", "b"])
     return run
 
 
@@ -275,24 +329,35 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(texts, pa.string())], ["line", "text"])
 
 
-def near_lines(docs: DataFrame, firsts: DataFrame, store: StoredTables, edits: int = EDITS) -> DataFrame:
-    """(a, b): different lines within the limit, by fingerprint.  Reads the
-    tables ``pairs`` and ``texts`` that it puts into ``store``."""
-    pairs = docs.select("text").mapInArrow(_signatures(edits), "key int, before int, line long, letters long, size int, own boolean") \
-        .repartition("key").mapInArrow(_meet(edits), "a long, b long").distinct()
-    pairs = store.save(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
+def late_lines(docs: DataFrame, firsts: DataFrame, store: StoredTables, edits: int = EDITS) -> DataFrame:
+    """The lines, by fingerprint, that are within the limit of a different line
+    that first stands earlier.  Reads the tables ``met``, ``texts`` and ``late``
+    that it puts into ``store``."""
+    # A document without an id stands before all others.
+    keys = docs.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), "text").mapInArrow(_signatures(edits), _KEYS)
+    met = store.save(keys.repartition("key").mapInArrow(_meet(edits), f"{_KEYS}, leader long, leader_first long"), "met")
+    leaders = met.where("leader != line").groupBy("line").agg(F.min(F.struct("leader_first", "leader"))["leader"].alias("leader"))
+    wanted = met.select("line").distinct().join(firsts, "line")
     wanted = wanted.groupBy(F.col("first.doc").alias("of")).agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
     # Both sides grow with the corpus, so the join is a merge at every size.
     texts = docs.select("doc", "text").join(wanted.hint("merge"), F.col("doc") == F.col("of")).select("text", "wanted").mapInArrow(
         _wanted_lines, "line long, text string").dropDuplicates(["line"])
-    texts = store.save(texts, "texts")
+    texts = store.save(texts.join(firsts.select("line", "first"), "line"), "texts")
+    one, other = (texts.toDF(c, f"text_{c}", f"first_{c}") for c in "ab")
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(close(a.tolist(), b.tolist(), edits))
-    return pairs.join(texts.withColumnsRenamed({"line": "a", "text": "text_a"}), "a").join(
-        texts.withColumnsRenamed({"line": "b", "text": "text_b"}), "b").where(near("text_a", "text_b")).select("a", "b")
+
+    def later(pairs: DataFrame) -> DataFrame:
+        return pairs.join(one, "a").join(other, "b").where(near("text_a", "text_b")).select(
+            F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct()
+
+    late = store.save(later(leaders.toDF("a", "b")), "late")
+    known = leaders.join(late.withColumn("late", F.lit(True)), "line", "left")
+    marked = met.drop("leader", "leader_first").join(known, "line", "left").select(
+        *met.columns[:-2], F.coalesce("leader", "line").alias("leader"), F.coalesce("late", F.lit(False)).alias("late"))
+    return late.union(later(marked.repartition("key").mapInArrow(_others(edits), "a long, b long").distinct())).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -303,16 +368,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     places = keyed.mapInArrow(_places, "line long, doc_id long, doc long, number int")
     firsts = store.save(places.groupBy("line").agg(F.min(F.struct("doc_id", "doc", "number")).alias("first"),
                                                    F.count(F.lit(1)).alias("n")), "firsts")
-    near = near_lines(keyed, firsts, store, edits)
-    one, other = (firsts.select(F.col("line").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab")
-    late = near.join(one, "a").join(other, "b").select(
-        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line"),
-        F.lit(True).alias("late")).distinct()
+    late = late_lines(keyed, firsts, store, edits).withColumn("late", F.lit(True))
     repeated = firsts.join(late, "line", "left").where("n > 1 or late")
     gone = places.join(repeated, "line").where(F.coalesce("late", F.lit(False)) | (
         F.struct("doc_id", "doc", "number") != F.col("first")))
     gone = store.save(gone.groupBy(F.col("doc").alias("of")).agg(F.sort_array(F.collect_set("number")).alias("gone")), "gone")
-    store.drop("firsts", "pairs", "texts")
+    store.drop("firsts", "met", "texts", "late")
     # The columns travel in a struct, so that none can clash with those of the join.
     joined = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc")).join(
         gone.hint("merge"), F.col("doc") == F.col("of"), "left")

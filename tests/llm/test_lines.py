@@ -85,11 +85,26 @@ def test_long_lines_may_have_more_edits(spark):
 def test_near_copies_of_a_long_line_meet_a_few_times():
     numbers = random.Random(6)
     line = "".join(numbers.choices("abcdefghij ", k=1500))
-    copies = [_edited(numbers, line, 3) for _ in range(20)]
-    keys = pa.Table.from_batches(lines._signatures(1)(iter([pa.record_batch({"text": copies})])))
-    pairs = [tuple(r.values()) for found in lines._meet(1)(iter(keys.to_batches())) for r in found.to_pylist()]
-    assert len(set(pairs)) == 190
-    assert len(pairs) < 10 * 190
+    copies = [_edited(numbers, line, 3) for _ in range(80)]
+
+    texts = pa.record_batch({"doc_id": [*range(80)], "text": copies})
+    keys = pa.Table.from_batches(lines._signatures(1)(iter([texts, texts])))
+    found = pa.Table.from_batches(lines._meet(1)(iter(keys.to_batches())))
+    # Equal rows of equal texts are one, and no line meets more others than it has keys.
+    assert found.num_rows <= keys.num_rows / 2
+    leaders = {}
+    for row in found.to_pylist():
+        leaders[row["line"]] = min(leaders.get(row["line"], (80, 0)), (row["leader_first"], row["leader"]))
+    assert len(leaders) == 80 and {number for number, _ in leaders.values()} == {0}
+
+    def others(late):
+        own = [leaders[line][1] for line in found["line"].to_pylist()]
+        marked = found.drop(["leader", "leader_first"]).append_column("leader", pa.array(own)).append_column(
+            "late", pa.array([late and line != leader for line, leader in zip(found["line"].to_pylist(), own)]))
+        return {frozenset(r.values()) for b in lines._others(1)(iter(marked.to_batches())) for r in b.to_pylist()}
+    # Near copies of the first line need no other comparison; if none were near it, all pairs would be compared.
+    assert others(late=True) == set()
+    assert len(others(late=False)) == 80 * 79 // 2 - 79
 
 
 def test_other_columns_keep_their_values(spark):
