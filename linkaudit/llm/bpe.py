@@ -80,8 +80,8 @@ def _unpacked(data: bytes) -> np.ndarray:
     return values
 
 
-#: Gives the token ids of every word of a list.
-Encoder = Callable[[list[str]], list[list[int]]]
+#: Gives the token ids of every word of a list, as little-endian unsigned 32-bit integers.
+Encoder = Callable[[list[str]], list[bytes]]
 
 _BLOCK = "block long, shard int, keys array<long>, counts binary, sequence binary, words binary"
 
@@ -128,16 +128,16 @@ def _encoding(lines: tuple[bytes, ...]) -> tiktoken.Encoding:
 
 def rank_encoder(lines: tuple[bytes, ...]) -> Encoder:
     """Encodes words by a rank file with the tiktoken library."""
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[bytes]:
         encoding = _encoding(lines)
-        return [encoding.encode_ordinary(word) for word in words]
+        return [np.array(encoding.encode_ordinary(word), "<u4").tobytes() for word in words]
     return encode
 
 
 def _encode_words(encoder: Encoder):
     """Each distinct word of a shard is encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, bytes] = {}
         shard = None
         for batch in batches:
             for row in batch.to_pylist():
@@ -148,7 +148,7 @@ def _encode_words(encoder: Encoder):
                 joined = zstandard.decompress(row["words"]).decode("utf-8", "surrogatepass")
                 words = [joined[a:b] for a, b in zip([0, *ends], ends)]
                 new = [word for word in words if word not in known]
-                known.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, encoder(new)))
+                known.update(zip(new, encoder(new)))
                 ids = [known[word] for word in words]
                 yield pa.RecordBatch.from_pylist([{
                     "block": row["block"], "shard": shard,

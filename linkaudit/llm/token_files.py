@@ -48,11 +48,41 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(definition: str) -> np.ndarray:
+    """How many bytes of text every token id stands for: the byte-level
+    alphabet writes each byte as one character."""
+    vocabulary = _tokenizer(definition).get_vocab()
+    sizes = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+    sizes[[*vocabulary.values()]] = [*map(len, vocabulary)]
+    return sizes
+
+
 def tokenizer_encoder(definition: str) -> bpe.Encoder:
     """Encodes words with the tokenizers library.  Byte-level BPE never merges
-    across pre-tokens, so they give the ids of whole texts."""
-    def encode(words: list[str]) -> list[list[int]]:
-        return [found.ids for found in _tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
+    across pre-tokens, so they give the ids of whole texts.
+
+    The library takes longer for many short texts than for a long one.  Words
+    that begin with a blank and go on with other text stay pre-tokens when they
+    stand in a row, so they are encoded as one text, whose ids are cut where
+    the words end."""
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        found = _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4") for one in found]
+
+    def encode(words: list[str]) -> list[bytes]:
+        row = [word for word in words if len(word) > 1 and word[0] == " " and not word[1].isspace()]
+        joined, = ids(["".join(row)])
+        reached = np.append(0, np.cumsum(_token_bytes(definition)[joined]))
+        ends = np.cumsum([len(word.encode()) for word in row], dtype=np.int64)
+        cuts = np.searchsorted(reached, ends)
+        known = {}
+        # A tokenizer that changes texts, say by normalizing them, gives no such places.
+        if (reached[np.minimum(cuts, len(joined))] == ends).all():
+            known = {word: joined[a:b].tobytes() for word, a, b in zip(row, [0, *cuts.tolist()], cuts.tolist())}
+        others = [word for word in words if word not in known]
+        known.update((word, one.tobytes()) for word, one in zip(others, ids(others)))
+        return [known[word] for word in words]
     return encode
 
 

@@ -1,6 +1,7 @@
 """Token files read back against the tokenizer run on whole texts."""
 
 import glob
+import json
 import os
 
 import numpy as np
@@ -34,6 +35,35 @@ def test_files_hold_the_ids_of_whole_texts(spark, scratch, definition, monkeypat
         start += len(want[row["doc_id"]])
 
 
+# Made up for the test: blanks before letters, digits, marks, other white space and nothing.
+WORDS = [" the", " ", " the", "the", " 12", " ½x", "'s", " '", "  ", " \u3000", "\n", " <|endoftext|>", " é", " e\u0301", " 👍🏽", " Ünïcode", "\x1c", " \x1c"]
+
+
+@pytest.mark.parametrize("normalizer", [None, {"type": "NFC"}])
+def test_ids_of_words_in_a_row_are_cut_where_words_end(definition, normalizer):
+    changed = json.dumps(json.loads(definition) | {"normalizer": normalizer})
+    plain = token_files._tokenizer(changed)
+    found = token_files.tokenizer_encoder(changed)(WORDS)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        plain.encode(word, add_special_tokens=False).ids for word in WORDS]
+    assert token_files.tokenizer_encoder(changed)([]) == []
+
+
+def test_words_after_a_blank_go_to_the_library_as_one_text(definition, monkeypatch):
+    given, real = [], token_files._tokenizer(definition)
+
+    class Counted:
+        get_vocab = real.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "_tokenizer", lambda _: Counted())
+    assert len(token_files.tokenizer_encoder(definition)([" one", "\n", " two", " three"])) == 4
+    assert given == [" one two three", "\n"]
+
+
 def test_word_numbers_are_gone_before_the_ids_are_sorted(spark, scratch, definition, monkeypatch):
     stored = lambda: {*glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/linkaudit/*/*/blocks")}
     before, during, encode = stored(), [], token_files._encode_blocks
